@@ -40,12 +40,15 @@ def hourly_steps(staged: DataFrame) -> DataFrame:
     )
 
 
-def with_start_deltas(staged: DataFrame) -> DataFrame:
+def with_start_deltas(
+    staged: DataFrame, series: tuple[str, ...] = ("device_id",)
+) -> DataFrame:
     """Staged rows plus ``step_difference``: start reading minus the previous
-    row's start reading, in date, hour, row-id order per device."""
+    row's start reading, in date, hour, row-id order per series (a device,
+    or one export when each export is cleaned on its own)."""
     month = F.coalesce(F.expr("date div 100"), F.lit(-1))
     d = previous_values(
-        staged, ["device_id"], ["date", "hour", "_id"], month, ["startSteps"]
+        staged, list(series), ["date", "hour", "_id"], month, ["startSteps"]
     )
     return d.withColumn(
         "step_difference", F.col("startSteps") - F.col("prev_startSteps")
@@ -59,14 +62,14 @@ def counter_deltas(staged: DataFrame) -> DataFrame:
     )
 
 
-def flagged_hours(staged: DataFrame) -> DataFrame:
+def flagged_hours(staged: DataFrame, series: tuple[str, ...] = ("device_id",)) -> DataFrame:
     """Raw counter rows whose start reading fell, with their difference."""
-    return with_start_deltas(staged).filter(F.col("step_difference") < 0)
+    return with_start_deltas(staged, series).filter(F.col("step_difference") < 0)
 
 
-def counter_resets(staged: DataFrame) -> DataFrame:
+def counter_resets(staged: DataFrame, series: tuple[str, ...] = ("device_id",)) -> DataFrame:
     """Lost steps: hours whose start reading fell below the previous one."""
-    return flagged_hours(staged).select(
+    return flagged_hours(staged, series).select(
         "subject_id",
         "device_id",
         F.col("_id").alias("source_id"),

@@ -1,41 +1,44 @@
-"""Session helpers shared by the jobs."""
+"""Session helpers shared by the jobs: the reliable checkpoint folder."""
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint folder the cluster names.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` is read from the session.  When it is unset (a
-    local test session) ``fallback`` is used and registered, so later
-    ``DataFrame.checkpoint()`` calls work too.
+    The setting is read from the session.  Only a local-mode session (one
+    machine, where a local folder is shared by every task) without the
+    setting gets a fresh folder of its own; a cluster session without it is
+    an error, because executors need a folder they all see.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir
-    if fallback is None:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; pass a shared folder as fallback"
-        )
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
-
-
-def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
+    sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        conf_dir = tempfile.mkdtemp(prefix="healthspark-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", conf_dir)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(conf_dir)
+    return conf_dir
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job's tables."""
-    return os.path.join(checkpoint_root(spark, fallback), f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint folder.
 
-    Reliable checkpoints survive executor loss, unlike local checkpoints.
+    Reliable checkpoints survive executor loss, unlike local checkpoints,
+    and keep iterative jobs from growing an ever longer plan.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
