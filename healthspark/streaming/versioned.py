@@ -1,0 +1,81 @@
+"""A table kept as immutable versions plus a commit log.
+
+Each micro-batch writes a complete new version folder and then appends one
+commit row.  Readers take the newest committed version, so a crash between
+the two leaves the previous version current, and a replayed micro-batch
+recomputes from the version committed before it and overwrites its own
+uncommitted folder.  No path that is being read is ever overwritten.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.commits = os.path.join(root, "_commits")
+
+    def _commit_log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.commits)
+        except AnalysisException:
+            return None
+
+    def last_commit_before(self, batch_id: int | None = None) -> int | None:
+        """Id of the newest commit (below ``batch_id`` when given)."""
+        log = self._commit_log()
+        if log is None:
+            return None
+        if batch_id is not None:
+            log = log.filter(F.col("batch_id") < batch_id)
+        return log.agg(F.max("batch_id")).first()[0]
+
+    def version_path(self, batch_id: int) -> str:
+        return os.path.join(self.root, f"version={batch_id}")
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The newest committed version (before ``batch_id`` when given)."""
+        last = self.last_commit_before(batch_id)
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.version_path(last))
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        """Write version ``batch_id`` and commit it."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            self.version_path(batch_id)
+        )
+        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
+            self.commits
+        )
+
+
+class AppliedLedger:
+    """Export ids applied per micro-batch, so a replay never applies twice."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = os.path.join(root, "_applied")
+
+    def before(self, batch_id: int) -> DataFrame:
+        try:
+            led = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], "export_id bigint")
+        return led.filter(F.col("batch_id") < batch_id).select("export_id")
+
+    def record(self, batch_id: int, exports: DataFrame) -> None:
+        exports.select("export_id").distinct().withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_id"
+        ).parquet(self.path)

@@ -1,0 +1,77 @@
+"""Streaming load of heart-rate lines from watch files as they land.
+
+Watch lines arrive as Parquet files of ``(path, line_no, line)``; a file may
+be delivered more than once.  Each micro-batch keeps only lines not stored
+yet: it looks up stored keys of just the paths in the batch, so the
+de-duplication cost follows the batch, not the whole table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from healthspark.sources import watch
+from healthspark.streaming.exports import _run
+
+LINE_SCHEMA = "path string, line_no bigint, line string"
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _new_only(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Rows whose (path, line_no) is neither repeated in the batch nor stored.
+
+    Stored tables are partitioned by subject, and the lookup joins on the
+    subject too, so only the batch's subjects' partitions are scanned.
+    """
+    rows = rows.dropDuplicates(["path", "line_no"])
+    if stored is None:
+        return rows
+    seen = stored.select("subject_id", "path", "line_no").join(
+        rows.select("subject_id", "path").distinct(), ["subject_id", "path"], "left_semi"
+    )
+    return rows.join(seen, ["subject_id", "path", "line_no"], "left_anti")
+
+
+def ingest_heart_lines(
+    spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None
+) -> None:
+    """Append each newly seen heart line once to ``heart`` or ``rejects``.
+
+    A replayed micro-batch finds its own rows already stored and appends
+    nothing, so a stop and restart at any point gives the same tables.
+    """
+    heart_path = os.path.join(state_dir, "heart")
+    rejects_path = os.path.join(state_dir, "rejects")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        files = watch.discover_export_files(batch)
+        valid, rejects = watch.split_heart_lines(batch, files)
+        fresh = _new_only(valid, _stored(spark, heart_path))
+        fresh_rejects = _new_only(rejects, _stored(spark, rejects_path))
+        fresh_rejects.write.mode("append").partitionBy("subject_id").parquet(rejects_path)
+        fresh.write.mode("append").partitionBy("subject_id").parquet(heart_path)
+
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    _run(reader.parquet(landing), apply, state_dir)
+
+
+def read_heart(spark: SparkSession, state_dir: str) -> DataFrame:
+    stored = _stored(spark, os.path.join(state_dir, "heart"))
+    if stored is None:
+        return spark.createDataFrame(
+            [], "subject_id bigint, path string, line_no bigint, time bigint, "
+            "heart_rate1 bigint, heart_rate2 bigint"
+        )
+    return stored
