@@ -63,6 +63,22 @@ def import_state(spark: SparkSession, root: str) -> DataFrame:
     return datasets.import_state(t.export_schemas, t.export_batches)
 
 
+def scan_declared_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Each export's declared tables, raw or renamed, bound to stored data."""
+    from healthspark.sources.declared import declared_sources
+
+    t = ExportTables(spark, root)
+    return declared_sources(t.export_schemas, t.export_batches)
+
+
+def migration_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merged table schemas per group with columns added, not rejected."""
+    from healthspark.operators.migration import migrated_schema
+
+    t = ExportTables(spark, root)
+    return migrated_schema(_inventory(t), t.export_batches)
+
+
 def namespace_tables(spark: SparkSession, root: str) -> DataFrame:
     """Source-prefixed stored names of every declared table."""
     return datasets.namespace_tables(ExportTables(spark, root).export_schemas)

@@ -1,0 +1,181 @@
+"""Parallel reader for SQLite export files (a Python data source).
+
+Each export file becomes one input partition, so a thousand executors read
+a thousand files at once; inside a task the file is opened read-only and
+``immutable`` with the standard ``sqlite3`` module and one table is streamed
+out.  Values are coerced to the requested Spark schema the way SQLite's
+own numeric casts read them (leading number of text, truncation for
+integers); values that cannot be read become null.  The export id is taken
+from the file name (``<export_id>.db``).
+
+Usage::
+
+    register(spark)
+    df = (spark.read.format("sqlite_exports")
+          .option("path", "/landing/pedometer")     # folder of *.db files
+          .option("table", "hours")
+          .schema("_id long, date long, hour long, startSteps long, endSteps long")
+          .load())
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+import re
+import sqlite3
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+_INT = re.compile(r"^\s*([+-]?[0-9]+)")
+_REAL = re.compile(r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)")
+
+
+def _to_long(v):
+    if v is None or isinstance(v, int):
+        return v
+    if isinstance(v, float):
+        return int(v)
+    if isinstance(v, bytes):
+        v = v.decode("utf-8", "replace")
+    m = _INT.match(v)
+    return int(m.group(1)) if m else 0
+
+
+def _to_double(v):
+    if v is None or isinstance(v, float):
+        return v
+    if isinstance(v, int):
+        return float(v)
+    if isinstance(v, bytes):
+        v = v.decode("utf-8", "replace")
+    m = _REAL.match(v)
+    return float(m.group(1)) if m else 0.0
+
+
+def _to_text(v):
+    if v is None or isinstance(v, str):
+        return v
+    if isinstance(v, bytes):
+        return v.decode("utf-8", "replace")
+    return str(v)
+
+
+def _coercer(field: StructField):
+    if isinstance(field.dataType, LongType):
+        return _to_long
+    if isinstance(field.dataType, DoubleType):
+        return _to_double
+    if isinstance(field.dataType, StringType):
+        return _to_text
+    raise ValueError(f"unsupported column type {field.dataType} for {field.name}")
+
+
+class ExportFile(InputPartition):
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.path = path
+
+
+class SqliteExportReader(DataSourceReader):
+    def __init__(self, schema: StructType, options: dict):
+        self.schema = schema
+        self.table = options["table"]
+        self.root = options["path"]
+
+    def partitions(self):
+        files = sorted(glob.glob(os.path.join(self.root, "*.db")))
+        return [ExportFile(p) for p in files]
+
+    def read(self, partition: ExportFile):
+        export_id = int(os.path.splitext(os.path.basename(partition.path))[0])
+        data_fields = [f for f in self.schema.fields if f.name != "export_id"]
+        coerce = [_coercer(f) for f in data_fields]
+        uri = f"file:{partition.path}?immutable=1"
+        con = sqlite3.connect(uri, uri=True)
+        try:
+            have = {r[1] for r in con.execute(f'PRAGMA table_info("{self.table}")')}
+            if not have:
+                return
+            cols = ", ".join(f'"{f.name}"' if f.name in have else "NULL" for f in data_fields)
+            for row in con.execute(f'SELECT {cols} FROM "{self.table}"'):
+                values = [c(v) for c, v in zip(coerce, row)]
+                yield (export_id, *values) if "export_id" in self.schema.fieldNames() else tuple(values)
+        finally:
+            con.close()
+
+
+class SqliteExportSource(DataSource):
+    """``format("sqlite_exports")``: one named table from every export file."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite_exports"
+
+    def schema(self):
+        raise ValueError("pass the table's schema with .schema(...)")
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SqliteExportReader(schema, self.options)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(SqliteExportSource)
+
+
+def declared_spark_type(declared: str) -> str:
+    """Spark type for a declared SQLite column type, by SQLite's affinity rules."""
+    t = (declared or "").upper()
+    if "INT" in t:
+        return "bigint"
+    if any(k in t for k in ("CHAR", "CLOB", "TEXT")):
+        return "string"
+    if any(k in t for k in ("REAL", "FLOA", "DOUB")):
+        return "double"
+    return "string"
+
+
+def scan_sqlite_exports(
+    spark: SparkSession, folder: str, table: str, schema: str | StructType
+) -> DataFrame:
+    """Rows of ``table`` from every ``*.db`` file in ``folder``, with export id."""
+    register(spark)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if "export_id" not in schema.fieldNames():
+        schema = StructType([StructField("export_id", LongType()), *schema.fields])
+    return (
+        spark.read.format("sqlite_exports").option("path", folder).option("table", table)
+        .schema(schema).load()
+    )
+
+
+def land_once(rows: DataFrame, target: str) -> DataFrame:
+    """Append rows of exports not landed yet to ``target`` (partitioned by export)."""
+    spark = rows.sparkSession
+    try:
+        landed = spark.read.parquet(target).select("export_id").distinct()
+        rows = rows.join(landed, "export_id", "left_anti")
+    except Exception:
+        pass
+    rows.write.mode("append").partitionBy("export_id").parquet(target)
+    return spark.read.parquet(target)
+
+
+def schema_from_declared(descriptors: DataFrame, table: str) -> str:
+    """DDL of one table from its declared descriptors (first declaration per name).
+
+    The descriptors are reduced by Spark to one row per column before they
+    reach the driver, so this is bounded by the table's width.
+    """
+    cols = (
+        descriptors.filter(F.col("table_name") == table)
+        .groupBy("name")
+        .agg(F.min("cid").alias("cid"), F.first("type").alias("type"))
+        .orderBy("cid")
+        .collect()
+    )
+    return ", ".join(f"`{r['name']}` {declared_spark_type(r['type'])}" for r in cols)
