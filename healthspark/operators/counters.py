@@ -23,6 +23,33 @@ from healthspark.operators.windows import previous_values
 
 # Row ids per chunk for row-id ordered windows.
 ID_BLOCK = 4096
+# Chunk columns a staging step may already have clustered the rows by.
+MONTH = "__month"
+BLOCK = "__block"
+
+
+def month_chunk() -> Column:
+    """Chunk of the date-ordered window: the packed month, -1 for no date."""
+    return F.coalesce(F.expr("date div 100"), F.lit(-1))
+
+
+def id_block() -> Column:
+    """Chunk of the row-id ordered window: a block of row ids."""
+    return F.expr(f"_id div {ID_BLOCK}")
+
+
+def date_clusters() -> dict[str, Column]:
+    """Clustering that lets staging feed the date-ordered window directly."""
+    return {"device_id": F.col("device_id"), MONTH: month_chunk()}
+
+
+def id_clusters() -> dict[str, Column]:
+    """Clustering that lets staging feed the row-id ordered window directly."""
+    return {"device_id": F.col("device_id"), BLOCK: id_block()}
+
+
+def _public(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("__")])
 
 
 def hourly_steps(staged: DataFrame) -> DataFrame:
@@ -41,35 +68,46 @@ def hourly_steps(staged: DataFrame) -> DataFrame:
 
 
 def with_start_deltas(
-    staged: DataFrame, series: tuple[str, ...] = ("device_id",)
+    staged: DataFrame,
+    series: tuple[str, ...] = ("device_id",),
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Staged rows plus ``step_difference``: start reading minus the previous
     row's start reading, in date, hour, row-id order per series (a device,
-    or one export when each export is cleaned on its own)."""
-    month = F.coalesce(F.expr("date div 100"), F.lit(-1))
+    or one export when each export is cleaned on its own).
+
+    ``raw`` may give the staged rows before de-duplication; it feeds the
+    per-chunk summary so only partial aggregates are shuffled for it."""
     d = previous_values(
-        staged, list(series), ["date", "hour", "_id"], month, ["startSteps"]
+        staged, list(series), ["date", "hour", "_id"], month_chunk(), ["startSteps"],
+        chunk_name=MONTH, summary_source=raw,
     )
     return d.withColumn(
         "step_difference", F.col("startSteps") - F.col("prev_startSteps")
     ).drop("prev_startSteps")
 
 
-def counter_deltas(staged: DataFrame) -> DataFrame:
+def counter_deltas(staged: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Change of the start reading since the previous row, per device."""
-    return with_start_deltas(staged).select(
+    return with_start_deltas(staged, raw=raw).select(
         "subject_id", "device_id", "_id", "step_difference"
     )
 
 
-def flagged_hours(staged: DataFrame, series: tuple[str, ...] = ("device_id",)) -> DataFrame:
+def flagged_hours(
+    staged: DataFrame, series: tuple[str, ...] = ("device_id",), raw: DataFrame | None = None
+) -> DataFrame:
     """Raw counter rows whose start reading fell, with their difference."""
-    return with_start_deltas(staged, series).filter(F.col("step_difference") < 0)
+    return _public(
+        with_start_deltas(staged, series, raw).filter(F.col("step_difference") < 0)
+    )
 
 
-def counter_resets(staged: DataFrame, series: tuple[str, ...] = ("device_id",)) -> DataFrame:
+def counter_resets(
+    staged: DataFrame, series: tuple[str, ...] = ("device_id",), raw: DataFrame | None = None
+) -> DataFrame:
     """Lost steps: hours whose start reading fell below the previous one."""
-    return flagged_hours(staged, series).select(
+    return flagged_hours(staged, series, raw).select(
         "subject_id",
         "device_id",
         F.col("_id").alias("source_id"),
@@ -80,14 +118,14 @@ def counter_resets(staged: DataFrame, series: tuple[str, ...] = ("device_id",))
     )
 
 
-def counter_gaps(staged: DataFrame) -> DataFrame:
+def counter_gaps(staged: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Ghost steps: rows whose start differs from the previous row's end.
 
     Rows are in row-id order per device; zero and null differences drop.
     """
-    block = F.expr(f"_id div {ID_BLOCK}")
     d = previous_values(
-        staged, ["device_id"], ["_id"], block, ["endSteps"]
+        staged, ["device_id"], ["_id"], id_block(), ["endSteps"],
+        chunk_name=BLOCK, summary_source=raw,
     )
     return (
         d.withColumn("step_difference", F.col("startSteps") - F.col("prev_endSteps"))
@@ -103,15 +141,21 @@ def counter_gaps(staged: DataFrame) -> DataFrame:
     )
 
 
-def daily_counter_anomalies(staged: DataFrame) -> DataFrame:
-    """Per subject and day: resets, gaps and positive ghost steps."""
-    resets = counter_resets(staged).select(
+def daily_counter_anomalies(
+    staged: DataFrame, staged_by_id: DataFrame | None = None, raw: DataFrame | None = None
+) -> DataFrame:
+    """Per subject and day: resets, gaps and positive ghost steps.
+
+    ``staged_by_id`` may give the same rows clustered for the row-id window
+    and ``raw`` the rows before de-duplication (see ``with_start_deltas``).
+    """
+    resets = counter_resets(staged, raw=raw).select(
         "subject_id",
         F.to_date("start_hour").alias("day_date"),
         F.lit(1).alias("is_reset"),
         F.lit(None).cast("bigint").alias("gap_diff"),
     )
-    gaps = counter_gaps(staged).select(
+    gaps = counter_gaps(staged if staged_by_id is None else staged_by_id, raw).select(
         "subject_id",
         F.to_date("start_hour").alias("day_date"),
         F.lit(0).alias("is_reset"),

@@ -99,19 +99,38 @@ def stage_pedometer(
     batches: DataFrame,
     row_filter: Column | None = None,
     order_by: str = "exported_at",
+    cluster_by: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Raw counter rows of each device's latest export, one row per ``_id``.
 
     ``row_filter`` is applied to the raw rows before de-duplication so a
     filter on stored columns (such as a date range) reaches the Parquet scan.
+
+    ``cluster_by`` names columns (computed from the row) that the next stage
+    partitions by, such as (device, month) for a chunked window or (subject,
+    day) for daily sums.  Rows are then shuffled once, by those columns, and
+    de-duplicated inside that partitioning: copies of a row agree on every
+    column, so they meet in the same partition, and the next stage reuses
+    the partitioning instead of shuffling again.
     """
+    rows = latest_pedometer_rows(hours, batches, row_filter, order_by)
+    if not cluster_by:
+        return rows.dropDuplicates(["export_id", "_id"])
+    rows = rows.withColumns(cluster_by).repartition(*[F.col(c) for c in cluster_by])
+    return rows.dropDuplicates([*cluster_by, "export_id", "_id"])
+
+
+def latest_pedometer_rows(
+    hours: DataFrame,
+    batches: DataFrame,
+    row_filter: Column | None = None,
+    order_by: str = "exported_at",
+) -> DataFrame:
+    """Counter rows of each device's latest export, copies not yet removed."""
     if row_filter is not None:
         hours = hours.filter(row_filter)
     chosen = latest_exports(batches, "paseo", ("device_id",), order_by)
-    return (
-        rows_of_exports(hours.select(*PEDOMETER_COLUMNS), chosen)
-        .dropDuplicates(["export_id", "_id"])
-    )
+    return rows_of_exports(hours.select(*PEDOMETER_COLUMNS), chosen)
 
 
 def stage_phone(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from healthspark.functions.expressions import day_from_local_text, lenient_long
+from healthspark.functions.expressions import day_from_local_text, hour_timestamp, lenient_long
 
 DAILY_STEPS_COLUMNS = ("subject_id", "day_date", "step_count", "src")
 SOURCES = ("paseo", "healthkit", "gfit")
@@ -28,6 +28,29 @@ def pedometer_daily_steps(hourly: DataFrame) -> DataFrame:
     )
 
 
+DAY = "__day"
+
+
+def day_clusters() -> dict:
+    """Clustering of counter rows by subject and local day."""
+    return {"subject_id": F.col("subject_id"), DAY: F.to_date(hour_timestamp("date", "hour"))}
+
+
+def pedometer_daily_steps_clustered(staged: DataFrame) -> DataFrame:
+    """Daily sums of counter rows already clustered by ``day_clusters()``.
+
+    Grouping by exactly the clustering columns lets Spark reuse the
+    partitioning, so the sum adds no exchange.
+    """
+    steps_in_hour = F.col("endSteps") - F.col("startSteps")
+    return (
+        staged.filter(steps_in_hour > 0)
+        .groupBy("subject_id", DAY)
+        .agg(F.sum(steps_in_hour).cast("bigint").alias("step_count"))
+        .select("subject_id", F.col(DAY).alias("day_date"), "step_count", F.lit("paseo").alias("src"))
+    )
+
+
 def phone_daily_steps(step_records: DataFrame) -> DataFrame:
     """Phone step records truncated to integers, positives summed per local
     start day (the offset is ignored, so no record moves to another day)."""

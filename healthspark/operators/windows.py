@@ -24,6 +24,8 @@ def previous_values(
     chunk: Column,
     values: Sequence[str],
     prefix: str = "prev_",
+    chunk_name: str = "__chunk",
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prefix + v``: the value of ``v`` on the previous row.
 
@@ -31,20 +33,28 @@ def previous_values(
     each ``series``; the order must be total.  ``chunk`` must be non-null
     and non-decreasing in that order (a coarse prefix of it).  The first row
     of a series gets null.
+
+    If ``df`` already has a ``chunk_name`` column and is partitioned by
+    ``series`` and that column, the window runs without another shuffle.
+    ``summary_source`` may give the same rows before de-duplication (copies
+    do not change a chunk's last row); the chunk summary is then a map-side
+    partial aggregate of those rows, so only the summary is shuffled.
     """
-    order = [F.col(c).asc_nulls_first() for c in order_columns]
     series = list(series)
-    ck = "__chunk"
-    first = "__first_in_chunk"
-    d = df.withColumn(ck, chunk)
+    ck = chunk_name
+    order = [F.col(c).asc_nulls_first() for c in order_columns]
+    d = df if ck in df.columns else df.withColumn(ck, chunk)
     w = Window.partitionBy(*series, ck).orderBy(*order)
+    first = "__first_in_chunk"
     d = d.withColumn(first, F.lag(F.lit(1)).over(w).isNull())
     for v in values:
         d = d.withColumn(f"__in_{v}", F.lag(v).over(w))
-    # Last row of each chunk: a partial aggregate, no second sort.  Struct
-    # ordering puts nulls first, matching the ascending, nulls-first order.
+    # Last row of each chunk.  Struct ordering puts nulls first, matching the
+    # ascending, nulls-first order of the window.
+    src = df if summary_source is None else summary_source
+    src = src if ck in src.columns else src.withColumn(ck, chunk)
     order_key = F.struct(*[F.col(c) for c in order_columns])
-    summary = df.withColumn(ck, chunk).groupBy(*series, ck).agg(
+    summary = src.groupBy(*series, ck).agg(
         *[F.max_by(v, order_key).alias(f"__last_{v}") for v in values]
     )
     chunk_order = Window.partitionBy(*series).orderBy(ck)
@@ -59,4 +69,7 @@ def previous_values(
             prefix + v,
             F.when(F.col(first), F.col(f"__carry_{v}")).otherwise(F.col(f"__in_{v}")),
         )
-    return d.drop(ck, first, *[f"__in_{v}" for v in values], *[f"__carry_{v}" for v in values])
+    drop = [first, *[f"__in_{v}" for v in values], *[f"__carry_{v}" for v in values]]
+    if ck not in df.columns:
+        drop.append(ck)
+    return d.drop(*drop)

@@ -18,8 +18,13 @@ RANGE_FROM_DAY = "2024-01-08"
 RANGE_TO_DAY = "2024-01-15"
 
 
-def _staged(spark: SparkSession, root: str) -> DataFrame:
-    return models.extract_pedometer(ExportTables(spark, root))
+def _staged(spark: SparkSession, root: str, cluster_by=None) -> DataFrame:
+    return models.extract_pedometer(ExportTables(spark, root), cluster_by=cluster_by)
+
+
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    t = ExportTables(spark, root)
+    return models.staging.latest_pedometer_rows(t.pedometer_hours, t.export_batches)
 
 
 def hourly_steps(spark: SparkSession, root: str) -> DataFrame:
@@ -29,27 +34,37 @@ def hourly_steps(spark: SparkSession, root: str) -> DataFrame:
 
 def counter_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Start-reading change since the previous row in date and hour order."""
-    return counters.counter_deltas(_staged(spark, root))
+    return counters.counter_deltas(
+        _staged(spark, root, counters.date_clusters()), _raw(spark, root)
+    )
 
 
 def counter_resets(spark: SparkSession, root: str) -> DataFrame:
     """Lost steps: hours whose start reading fell (counter resets)."""
-    return counters.counter_resets(_staged(spark, root))
+    return counters.counter_resets(
+        _staged(spark, root, counters.date_clusters()), raw=_raw(spark, root)
+    )
 
 
 def counter_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Ghost steps: start readings that differ from the previous end."""
-    return counters.counter_gaps(_staged(spark, root))
+    return counters.counter_gaps(_staged(spark, root, counters.id_clusters()), _raw(spark, root))
 
 
 def flagged_hours(spark: SparkSession, root: str) -> DataFrame:
     """Raw counter rows of lost-step hours with their difference."""
-    return counters.flagged_hours(_staged(spark, root))
+    return counters.flagged_hours(
+        _staged(spark, root, counters.date_clusters()), raw=_raw(spark, root)
+    )
 
 
 def daily_counter_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Resets, gaps and ghost steps per subject and day."""
-    return counters.daily_counter_anomalies(_staged(spark, root))
+    return counters.daily_counter_anomalies(
+        _staged(spark, root, counters.date_clusters()),
+        _staged(spark, root, counters.id_clusters()),
+        _raw(spark, root),
+    )
 
 
 def range_hourly_steps(

@@ -194,7 +194,9 @@ def layer_models(t) -> dict[str, DataFrame]:
         "cloud_daily_summary": models.cloud_daily_summary(t),
         "cloud_weight_summary": models.cloud_weight_summary(t),
         "hourly_steps": counters.hourly_steps(pedometer),
-        "counter_gaps": counters.counter_gaps(pedometer),
+        "counter_gaps": counters.counter_gaps(
+            models.extract_pedometer(t, cluster_by=counters.id_clusters())
+        ),
         "daily_steps_build": models.daily_steps(t),
         "weight_history_build": models.weight_history(t),
     }

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from healthspark.operators import counters, staging, steps, weight
 
 
-def extract_pedometer(t, order_by: str = "exported_at") -> DataFrame:
-    return staging.stage_pedometer(t.pedometer_hours, t.export_batches, order_by=order_by)
+def extract_pedometer(t, order_by: str = "exported_at", cluster_by=None) -> DataFrame:
+    """Staged counter rows; ``cluster_by`` pre-partitions them for the next stage."""
+    return staging.stage_pedometer(
+        t.pedometer_hours, t.export_batches, order_by=order_by, cluster_by=cluster_by
+    )
 
 
 def extract_phone(t, record_type: str, order_by: str = "exported_at") -> DataFrame:
@@ -45,7 +48,13 @@ def hourly_steps(t) -> DataFrame:
 
 
 def pedometer_daily_steps(t) -> DataFrame:
-    return steps.pedometer_daily_steps(hourly_steps(t))
+    """Pedometer daily steps with one shuffle of the counter rows.
+
+    Staging clusters rows by (subject, day) and de-duplicates inside that
+    partitioning, so the daily sum needs no further exchange.
+    """
+    staged = extract_pedometer(t, cluster_by=steps.day_clusters())
+    return steps.pedometer_daily_steps_clustered(staged)
 
 
 def phone_daily_steps(t) -> DataFrame:

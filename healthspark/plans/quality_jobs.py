@@ -83,7 +83,9 @@ def model_frames(t) -> dict[str, DataFrame]:
         "extract_scale": models.extract_scale(t),
         "extract_pedometer": pedometer,
         "hourly_steps": counters.hourly_steps(pedometer),
-        "counter_gaps": counters.counter_gaps(pedometer),
+        "counter_gaps": counters.counter_gaps(
+            models.extract_pedometer(t, cluster_by=counters.id_clusters())
+        ),
     }
 
 
