@@ -48,7 +48,8 @@ def merge_by_order(
 ) -> DataFrame:
     """Replace (last wins) or ignore (first wins) in one keyed aggregate."""
     cols = rows.columns
-    d = rows.distinct().join(order.select("export_id", "merge_rank"), "export_id")
+    # Copies of a row are identical, so picking among them needs no distinct.
+    d = rows.join(order.select("export_id", "merge_rank"), "export_id")
     pick = F.max_by if policy == "replace" else F.min_by
     if policy not in ("replace", "ignore"):
         raise ValueError(f"unknown policy {policy!r}")
@@ -70,46 +71,87 @@ def merge_abort(
 ) -> tuple[DataFrame, DataFrame]:
     """Abort policy: returns (merged rows, one report row per rejected export).
 
-    The report has ``export_id, table, conflicting_keys``: the keys that
-    were already stored or repeated with different rows in the export.
+    Sequentially, an export is accepted when it holds no key twice with
+    different rows and none of its keys was landed by an accepted earlier
+    export.  That is the first-in-order independent set of the "shares a
+    key" relation, computed here in parallel rounds without listing export
+    pairs: per key, the earliest accepted holder and the earliest holder not
+    yet rejected are two aggregates.  An undecided export is rejected once an
+    earlier holder of one of its keys is accepted, and accepted once it is
+    the earliest non-rejected holder of every key it holds.  Each round
+    decides at least the earliest undecided export of every group, usually
+    far more, so rounds are few.  Only keys held by two or more exports take
+    part; state is checkpointed every round.
+
+    The report has ``export_id, table, conflicting_keys``: keys repeated with
+    different rows in the export, or already landed by an accepted export.
     """
     key = list(key)
     group = list(group)
     cols = rows.columns
-    d = rows.distinct().join(order.select("export_id", "merge_rank"), "export_id")
-    # One row per (export, key) with how many different rows it holds.
+    ranked = rows.join(order.select("export_id", "merge_rank"), "export_id")
+    values = F.struct(*[c for c in cols if c not in ("export_id", *group, *key)])
+    # One row per (export, key); versions differ when the export holds the
+    # key with two different rows (copies compare equal).
     keyed = cut_lineage(
-        d.groupBy("export_id", "merge_rank", *group, *key).agg(F.count("*").alias("versions"))
+        ranked.groupBy("export_id", "merge_rank", *group, *key).agg(
+            (F.min(values) != F.max(values)).alias("clash")
+        )
     )
     internal = (
-        keyed.filter(F.col("versions") > 1)
-        .groupBy("export_id")
-        .agg(F.count("*").alias("conflicting_keys"))
+        keyed.filter("clash").groupBy("export_id").agg(F.count("*").alias("conflicting_keys"))
     )
-    # Only keys held by two or more exports can clash; the loop tracks those.
     shared = (
         keyed.groupBy(*group, *key)
         .agg(F.count("*").alias("holders"))
         .filter(F.col("holders") > 1)
         .drop("holders")
     )
-    contested = cut_lineage(
-        keyed.join(shared, [*group, *key], "left_semi").join(internal, "export_id", "left_anti")
+    holders = cut_lineage(
+        keyed.join(shared, [*group, *key], "left_semi").select(
+            "export_id", "merge_rank", *group, *key
+        )
     )
-    max_rank = contested.agg(F.max("merge_rank")).first()[0] or 0
-    landed = contested.limit(0).select(*group, *key)
-    rejected = internal
-    for r in range(2, max_rank + 1):
-        earlier = contested.filter(F.col("merge_rank") == r - 1).join(
-            rejected.select("export_id"), "export_id", "left_anti"
+    status = cut_lineage(internal.select("export_id", F.lit(False).alias("accepted")))
+    while True:
+        h = holders.join(status, "export_id", "left")
+        per_key = h.groupBy(*group, *key).agg(
+            F.min(F.when(F.col("accepted"), F.col("merge_rank"))).alias("first_accepted"),
+            F.min(F.when(F.coalesce(F.col("accepted"), F.lit(True)), F.col("merge_rank"))).alias(
+                "first_live"
+            ),
+        )
+        undecided = h.filter(F.col("accepted").isNull()).join(per_key, [*group, *key])
+        verdict = undecided.groupBy("export_id").agg(
+            F.count_if(F.col("first_accepted") < F.col("merge_rank")).alias("landed"),
+            F.bool_and(F.col("first_live") == F.col("merge_rank")).alias("earliest"),
         )
-        landed = cut_lineage(landed.unionByName(earlier.select(*group, *key)))
-        clashes = contested.filter(F.col("merge_rank") == r).join(landed, [*group, *key], "left_semi")
-        rejected_r = cut_lineage(
-            clashes.groupBy("export_id").agg(F.count("*").alias("conflicting_keys"))
+        decided = verdict.filter((F.col("landed") > 0) | F.col("earliest")).select(
+            "export_id", (F.col("landed") == 0).alias("accepted"), "landed"
         )
-        rejected = rejected.unionByName(rejected_r)
-    merged = d.join(rejected.select("export_id"), "export_id", "left_anti").select(*cols)
+        decided = cut_lineage(decided)
+        if decided.isEmpty():
+            break
+        status = cut_lineage(status.unionByName(decided.select("export_id", "accepted")))
+    # Conflicting keys of exports rejected for landed keys, counted against
+    # the final set of accepted exports (all earlier ones are decided).
+    h = holders.join(status, "export_id", "left")
+    first_accepted = h.groupBy(*group, *key).agg(
+        F.min(F.when(F.col("accepted"), F.col("merge_rank"))).alias("first_accepted")
+    )
+    landed = (
+        h.filter(~F.col("accepted"))
+        .join(internal.select("export_id"), "export_id", "left_anti")
+        .join(first_accepted, [*group, *key])
+        .groupBy("export_id")
+        .agg(F.count_if(F.col("first_accepted") < F.col("merge_rank")).alias("conflicting_keys"))
+    )
+    rejected = cut_lineage(internal.unionByName(landed))
+    merged = (
+        ranked.select(*cols)
+        .join(rejected.select("export_id"), "export_id", "left_anti")
+        .dropDuplicates(["export_id", *key])
+    )
     report = rejected.select("export_id", F.lit(table).alias("table"), "conflicting_keys")
     return merged, report
 
