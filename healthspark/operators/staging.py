@@ -138,12 +138,21 @@ def stage_phone(
     batches: DataFrame,
     record_type: str | None = None,
     order_by: str = "exported_at",
+    cluster_by: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Distinct phone records of each subject's latest phone export."""
+    """Distinct phone records of each subject's latest phone export.
+
+    ``cluster_by`` works as in :func:`stage_pedometer`: identical records
+    meet in the partition the next stage needs and are removed there.
+    """
     if record_type is not None:
         records = records.filter(F.col("record_type") == F.lit(record_type))
     chosen = latest_exports(batches, "healthkit", ("subject_id",), order_by)
-    return rows_of_exports(records.select(*PHONE_COLUMNS), chosen).distinct()
+    rows = rows_of_exports(records.select(*PHONE_COLUMNS), chosen)
+    if not cluster_by:
+        return rows.distinct()
+    rows = rows.withColumns(cluster_by).repartition(*[F.col(c) for c in cluster_by])
+    return rows.dropDuplicates([*cluster_by, *PHONE_COLUMNS])
 
 
 def stage_scale(

@@ -51,19 +51,25 @@ def pedometer_daily_steps_clustered(staged: DataFrame) -> DataFrame:
     )
 
 
+def phone_day_clusters() -> dict:
+    """Clustering of phone records by subject and local start day."""
+    return {"subject_id": F.col("subject_id"), DAY: day_from_local_text("startDate")}
+
+
 def phone_daily_steps(step_records: DataFrame) -> DataFrame:
     """Phone step records truncated to integers, positives summed per local
-    start day (the offset is ignored, so no record moves to another day)."""
+    start day (the offset is ignored, so no record moves to another day).
+
+    Records already clustered by ``phone_day_clusters()`` are summed without
+    another exchange.
+    """
+    day = F.col(DAY) if DAY in step_records.columns else day_from_local_text("startDate")
     return (
-        step_records.select(
-            "subject_id",
-            day_from_local_text("startDate").alias("day_date"),
-            lenient_long("value").alias("steps"),
-        )
+        step_records.select("subject_id", day.alias(DAY), lenient_long("value").alias("steps"))
         .filter(F.col("steps") > 0)
-        .groupBy("subject_id", "day_date")
+        .groupBy("subject_id", DAY)
         .agg(F.sum("steps").cast("bigint").alias("step_count"))
-        .withColumn("src", F.lit("healthkit"))
+        .select("subject_id", F.col(DAY).alias("day_date"), "step_count", F.lit("healthkit").alias("src"))
     )
 
 

@@ -21,8 +21,10 @@ def extract_pedometer(t, order_by: str = "exported_at", cluster_by=None) -> Data
     )
 
 
-def extract_phone(t, record_type: str, order_by: str = "exported_at") -> DataFrame:
-    return staging.stage_phone(t.phone_records, t.export_batches, record_type, order_by)
+def extract_phone(t, record_type: str, order_by: str = "exported_at", cluster_by=None) -> DataFrame:
+    return staging.stage_phone(
+        t.phone_records, t.export_batches, record_type, order_by, cluster_by
+    )
 
 
 def extract_scale(t, order_by: str = "exported_at") -> DataFrame:
@@ -58,7 +60,11 @@ def pedometer_daily_steps(t) -> DataFrame:
 
 
 def phone_daily_steps(t) -> DataFrame:
-    return steps.phone_daily_steps(extract_phone(t, "StepCount"))
+    """Phone daily steps; records are de-duplicated inside the (subject,
+    day) partitioning the daily sum uses, so they are shuffled once."""
+    return steps.phone_daily_steps(
+        extract_phone(t, "StepCount", cluster_by=steps.phone_day_clusters())
+    )
 
 
 def cloud_daily_steps(t) -> DataFrame:
