@@ -230,3 +230,42 @@ SELECT measure, subject_id, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean,
   quantile_cont(v, 0.75) AS q75, max(v) AS max
 FROM vals WHERE v IS NOT NULL GROUP BY measure, subject_id
 """
+
+TYPED_OUTPUTS_SQL = rf"""
+SELECT subject_id, dt,
+  CASE WHEN regexp_matches(dt,
+      '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?$')
+    THEN TRY_CAST(CASE WHEN regexp_matches(dt, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN dt ELSE dt || 'Z' END
+                  AS TIMESTAMPTZ) END AS instant,
+  weight_kg, src
+FROM ({WEIGHT_HISTORY_SQL})
+"""
+
+SERIES_BY_SOURCE_SQL = f"""
+SELECT subject_id, src,
+  list({{'day_date': day_date, 'step_count': step_count}} ORDER BY day_date NULLS FIRST, step_count)
+    AS points
+FROM ({DAILY_STEPS_SQL}) GROUP BY subject_id, src
+"""
+
+OUTPUT_ROW_IDS_SQL = f"""
+SELECT subject_id, row_number() OVER (
+    PARTITION BY subject_id ORDER BY dt NULLS FIRST, src NULLS FIRST, weight_kg NULLS FIRST) AS rowid,
+  dt, weight_kg, src
+FROM ({WEIGHT_HISTORY_SQL})
+"""
+
+PROFILE_COUNTS_SQL = f"""
+WITH d AS ({DAILY_STEPS_SQL}), w AS ({TYPED_OUTPUTS_SQL})
+SELECT 'daily_steps' AS output, subject_id, 'day_date' AS column_name,
+  CAST(count(day_date) AS BIGINT) AS non_null, 'date' AS data_type FROM d GROUP BY subject_id
+UNION ALL SELECT 'daily_steps', subject_id, 'step_count', count(step_count), 'bigint' FROM d
+  GROUP BY subject_id
+UNION ALL SELECT 'daily_steps', subject_id, 'src', count(src), 'string' FROM d GROUP BY subject_id
+UNION ALL SELECT 'weight', subject_id, 'dt', count(dt), 'string' FROM w GROUP BY subject_id
+UNION ALL SELECT 'weight', subject_id, 'instant', count(instant), 'timestamp' FROM w
+  GROUP BY subject_id
+UNION ALL SELECT 'weight', subject_id, 'weight_kg', count(weight_kg), 'double' FROM w
+  GROUP BY subject_id
+UNION ALL SELECT 'weight', subject_id, 'src', count(src), 'string' FROM w GROUP BY subject_id
+"""
