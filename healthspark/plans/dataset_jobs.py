@@ -39,16 +39,27 @@ def clone_dataset(spark: SparkSession, root: str, target: str | None = None) ->
     t = ExportTables(spark, root)
     out = datasets.clone_descriptors(_inventory(t), t.export_batches)
     if target:
-        from healthspark.sources.datasets import write_dataset
+        from healthspark.sources.datasets import write_tables
 
-        write_dataset(out, t.pedometer_hours, target)
+        write_tables(out.withColumn("export_id", F.col("target_export_id")), t, target)
     return out
 
 
-def copy_new_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Tables each mergeable later export adds to its target."""
+def copy_new_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Tables each mergeable later export adds to its target.
+
+    With ``target`` set, each copied table is written under it with its
+    descriptors (key and not-null flags kept) and its stored rows.
+    """
     t = ExportTables(spark, root)
-    return datasets.copied_tables(_inventory(t), t.export_batches)
+    inv = _inventory(t)
+    out = datasets.copied_tables(inv, t.export_batches)
+    if target:
+        from healthspark.sources.datasets import write_tables
+
+        desc = inv.join(out.select("export_id", "table_name", "target_export_id"), ["export_id", "table_name"])
+        write_tables(desc, t, target)
+    return out
 
 
 def merge_datasets(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,11 @@
-"""Writing a seeded merge target: descriptors and the data they describe."""
+"""Writing merge targets: table descriptors and the data they describe.
+
+A target folder holds ``_descriptors`` (one row per declared column, keyed
+by target export) and one folder per stored table, partitioned by target
+and source export.  Field metadata carries each column's key position and
+not-null flag, so a copy read back keeps its descriptors and a later merge
+of the same table is not refused for lost keys.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +15,18 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthspark.operators.staging import PEDOMETER_COLUMNS
+from healthspark.operators.datasets import NAMESPACE_MAP
+from healthspark.sources.declared import BINDINGS, raw_name
 
 
-def column_metadata(descriptors: DataFrame, table: str) -> dict[str, dict]:
+def column_metadata(descriptors: DataFrame, source: str, table: str) -> dict[str, dict]:
     """Key position and not-null flag of each column of one table.
 
-    The descriptors are aggregated by Spark to one row per column name
-    before they reach the driver, so this is bounded by the table's width.
+    Spark reduces the descriptors to one row per column name before they
+    reach the driver, so this is bounded by the table's width.
     """
     rows = (
-        descriptors.filter(F.col("table_name") == table)
+        descriptors.filter((F.col("source") == source) & (F.col("table_name") == table))
         .groupBy("name")
         .agg(F.max("pk").alias("pk"), F.max(F.col("notnull").cast("int")).alias("notnull"))
         .collect()
@@ -27,29 +35,43 @@ def column_metadata(descriptors: DataFrame, table: str) -> dict[str, dict]:
 
 
 def with_metadata(df: DataFrame, meta: dict[str, dict]) -> DataFrame:
-    """Attach key and not-null descriptors to columns as field metadata.
-
-    Spark stores field metadata in the Parquet footer, so a copy read back
-    keeps its descriptors and a later merge of the same table is not
-    refused for lost keys.
-    """
+    """Attach key and not-null descriptors to columns as field metadata."""
     return df.select(
         *[F.col(c).alias(c, metadata=meta[c]) if c in meta else F.col(c) for c in df.columns]
     )
 
 
-def write_dataset(descriptors: DataFrame, hours: DataFrame, target: str) -> None:
-    """Write cloned descriptors and the pedometer hours of cloned exports."""
-    descriptors.write.mode("errorifexists").partitionBy("target_export_id").parquet(
+def write_tables(descriptors: DataFrame, tables, target: str) -> None:
+    """Write descriptors and the stored rows of every described table.
+
+    ``descriptors`` has ``source, export_id, target_export_id, table_name``
+    and the column descriptors; ``export_id`` names the export whose rows
+    are copied.  Tables without stored rows get descriptors only.
+    """
+    descriptors.write.mode("append").partitionBy("target_export_id").parquet(
         os.path.join(target, "_descriptors")
     )
-    cloned = descriptors.filter(F.col("table_name") == "hours").select(
-        F.col("target_export_id").alias("export_id")
-    ).distinct()
-    rows = hours.select(*PEDOMETER_COLUMNS).join(cloned, "export_id", "left_semi")
-    with_metadata(rows, column_metadata(descriptors, "hours")).write.mode(
-        "errorifexists"
-    ).partitionBy("export_id").parquet(os.path.join(target, "hours"))
+    # Distinct (source, table) pairs: bounded by the declared catalogue.
+    pairs = descriptors.select("source", "table_name").distinct().collect()
+    for pair in pairs:
+        source, table = pair["source"], pair["table_name"]
+        binding = BINDINGS.get((source, raw_name(table)))
+        if binding is None:
+            continue
+        stored, record_type = binding
+        rows = tables.get(stored)
+        if record_type is not None:
+            rows = rows.filter(F.col("record_type") == F.lit(record_type))
+        owners = (
+            descriptors.filter((F.col("source") == source) & (F.col("table_name") == table))
+            .select("export_id", "target_export_id")
+            .distinct()
+        )
+        data = rows.join(owners, "export_id")
+        name = NAMESPACE_MAP.get(table, table)
+        with_metadata(data, column_metadata(descriptors, source, table)).write.mode(
+            "append"
+        ).partitionBy("target_export_id", "export_id").parquet(os.path.join(target, name))
 
 
 def read_metadata(df: DataFrame) -> dict[str, str]:

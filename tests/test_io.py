@@ -50,7 +50,7 @@ def test_clone_keeps_key_and_not_null_descriptors(spark, scratch_dir):
     root = data_root("sf0.001")
     target = os.path.join(scratch_dir, "clone")
     dataset_jobs.clone_dataset(spark, root, target)
-    hours = spark.read.parquet(os.path.join(target, "hours"))
+    hours = spark.read.parquet(os.path.join(target, "paseo_hours"))
     meta = {k: json.loads(v) for k, v in read_metadata(hours).items()}
     assert meta["_id"] == {"notnull": True, "pk": 1}
     assert hours.count() > 0
@@ -73,3 +73,11 @@ def test_provenance_rerun_keeps_creation_time(spark, scratch_dir):
     import_jobs.phone_post_import(spark, root, out)
     second = {(r[0], r[1]): tuple(r) for r in spark.read.parquet(os.path.join(out, "tool_info", "current")).collect()}
     assert first == second and len(first) > 0
+
+
+def test_copied_tables_are_written_with_descriptors(spark, scratch_dir):
+    root = data_root("sf0.01")
+    target = os.path.join(scratch_dir, "copy")
+    plan = dataset_jobs.copy_new_tables(spark, root, target)
+    desc = spark.read.parquet(os.path.join(target, "_descriptors"))
+    assert desc.select("export_id", "table_name").distinct().count() == plan.count()
