@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from healthspark.functions.expressions import hour_timestamp
 from healthspark.operators import counters, quality, staging
 from healthspark.plans import models
 from healthspark.plans.models import (
@@ -70,23 +71,46 @@ def check_relationship(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def model_frames(t) -> dict[str, DataFrame]:
-    """The staged and clean models the declared checks read."""
-    pedometer = models.extract_pedometer(t)
-    return {
+PHONE_MODELS = {
+    "extract_body_mass": "BodyMass",
+    "extract_distance": "DistanceWalkingRunning",
+    "extract_flights": "FlightsClimbed",
+    "extract_step_count": "StepCount",
+}
+
+
+def model_frames(t) -> dict:
+    """The staged and clean models the declared checks read.
+
+    The four phone extracts are views of one staged phone frame and the
+    hourly steps a view of the staged counter rows, so their row checks
+    share one pass each.
+    """
+    phone = staging.stage_phone(
+        t.phone_records.filter(F.col("record_type").isin(*PHONE_MODELS.values())),
+        t.export_batches,
+    )
+    models_: dict = {
         "cloud_daily_summary": models.cloud_daily_summary(t),
         "cloud_weight_summary": models.cloud_weight_summary(t),
-        "extract_body_mass": models.extract_phone(t, "BodyMass"),
-        "extract_distance": models.extract_phone(t, "DistanceWalkingRunning"),
-        "extract_flights": models.extract_phone(t, "FlightsClimbed"),
-        "extract_step_count": models.extract_phone(t, "StepCount"),
+        "phone": phone,
         "extract_scale": models.extract_scale(t),
-        "extract_pedometer": pedometer,
-        "hourly_steps": counters.hourly_steps(pedometer),
+        "extract_pedometer": models.extract_pedometer(t),
+        "hourly_steps": quality.View(
+            "extract_pedometer",
+            columns={
+                "source_id": F.col("_id"),
+                "start_hour": hour_timestamp("date", "hour"),
+                "steps_in_hour": F.col("endSteps") - F.col("startSteps"),
+            },
+        ),
         "counter_gaps": counters.counter_gaps(
             models.extract_pedometer(t, cluster_by=counters.id_clusters())
         ),
     }
+    for name, record_type in PHONE_MODELS.items():
+        models_[name] = quality.View("phone", where=F.col("record_type") == F.lit(record_type))
+    return models_
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
