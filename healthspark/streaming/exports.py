@@ -155,13 +155,15 @@ def ingest_pedometer_exports(
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = (
             batch.filter(F.col("source") == "paseo")
-            .select("export_id", "received_at")
+            .select("export_id", "subject_id", "received_at")
             .join(ledger.before(batch_id), "export_id", "left_anti")
             .dropDuplicates(["export_id"])
         )
-        rows = hours.join(new, "export_id").dropDuplicates(["export_id", "_id"])
-        before = merged.read(batch_id)
-        merged.write(batch_id, upsert_hours(before, rows))
+        # Only the buckets of the arriving exports' subjects are read and rewritten.
+        buckets = merged.touched(new.select("subject_id"))
+        rows = hours.join(new.drop("subject_id"), "export_id").dropDuplicates(["export_id", "_id"])
+        before = merged.read(batch_id, buckets)
+        merged.write(batch_id, upsert_hours(before, rows), buckets)
         if with_daily:
             replaced = before.join(rows.select(*KEY).distinct(), KEY, "left_semi")
             touched = (
@@ -169,7 +171,11 @@ def ingest_pedometer_exports(
                 .unionByName(replaced.select("subject_id", _day().alias("day_date")))
                 .distinct()
             )
-            daily.write(batch_id, refresh_daily(daily.read(batch_id), merged.read(), touched))
+            daily.write(
+                batch_id,
+                refresh_daily(daily.read(batch_id, buckets), merged.read(None, buckets), touched),
+                buckets,
+            )
         ledger.record(batch_id, new)
 
     _run(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir)
@@ -229,20 +235,21 @@ def ingest_weight_exports(
         arrived = batch.filter(F.col("source").isin(*WEIGHT_SOURCES)).select(
             *CURRENT_SCHEMA.fieldNames()
         )
-        before = current.read(batch_id)
+        buckets = current.touched(arrived.select("subject_id"))
+        before = current.read(batch_id, buckets)
         after = (
             before.unionByName(arrived)
             .groupBy("subject_id", "source")
             .agg(F.max_by(F.struct(*CURRENT_SCHEMA.fieldNames()), F.struct("received_at", "export_id")).alias("w"))
             .select("w.*")
         )
-        current.write(batch_id, after)
-        now = current.read()
+        current.write(batch_id, after, buckets)
+        now = current.read(None, buckets)
         changed = now.join(before, ["subject_id", "source", "export_id"], "left_anti")
         fresh = weight_rows_of(tables, changed)
         pairs = changed.select("subject_id", F.col("source").alias("src"))
-        kept = history.read(batch_id).join(pairs, ["subject_id", "src"], "left_anti")
-        history.write(batch_id, kept.unionByName(fresh))
+        kept = history.read(batch_id, buckets).join(pairs, ["subject_id", "src"], "left_anti")
+        history.write(batch_id, kept.unionByName(fresh), buckets)
 
     _run(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir)
 

@@ -1,10 +1,18 @@
-"""A table kept as immutable versions plus a commit log.
+"""Tables kept as immutable, bucketed versions plus a commit log.
 
-Each micro-batch writes a complete new version folder and then appends one
-commit row.  Readers take the newest committed version, so a crash between
-the two leaves the previous version current, and a replayed micro-batch
-recomputes from the version committed before it and overwrites its own
-uncommitted folder.  No path that is being read is ever overwritten.
+Rows are spread over ``buckets`` by a hash of ``subject_id``.  A micro-batch
+rewrites only the buckets it touches: it writes their new content under a
+folder of its own and then appends one commit row per bucket.  The current
+table is, per bucket, the newest committed folder, so
+
+* a crash between writing and committing leaves the previous version of
+  every bucket current,
+* a replayed micro-batch recomputes from the versions committed before it
+  and overwrites its own uncommitted folders, and
+* no folder that is being read is ever overwritten.
+
+The manifest (one row per bucket at most) is the only thing that reaches the
+driver.
 """
 
 from __future__ import annotations
@@ -12,51 +20,92 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(col: str | Column, buckets: int) -> Column:
+    """Bucket number of a key: a stable hash modulo the bucket count."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: str = "subject_id",
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.key = key
+        self.buckets = buckets
         self.commits = os.path.join(root, "_commits")
 
-    def _commit_log(self) -> DataFrame | None:
+    def bucket(self, df: DataFrame) -> Column:
+        return bucket_of(df[self.key], self.buckets)
+
+    def _manifest(self, batch_id: int | None) -> dict[int, int]:
+        """Per bucket, the newest committed version holding rows."""
         try:
-            return self.spark.read.parquet(self.commits)
+            log = self.spark.read.parquet(self.commits)
         except AnalysisException:
-            return None
-
-    def last_commit_before(self, batch_id: int | None = None) -> int | None:
-        """Id of the newest commit (below ``batch_id`` when given)."""
-        log = self._commit_log()
-        if log is None:
-            return None
+            return {}
         if batch_id is not None:
             log = log.filter(F.col("batch_id") < batch_id)
-        return log.agg(F.max("batch_id")).first()[0]
-
-    def version_path(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"version={batch_id}")
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The newest committed version (before ``batch_id`` when given)."""
-        last = self.last_commit_before(batch_id)
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(last))
-
-    def write(self, batch_id: int, df: DataFrame) -> None:
-        """Write version ``batch_id`` and commit it."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            self.version_path(batch_id)
+        rows = (
+            log.groupBy("bucket")
+            .agg(F.max_by("has_rows", "batch_id").alias("has_rows"), F.max("batch_id").alias("batch_id"))
+            .filter("has_rows")
+            .collect()
         )
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
-            self.commits
+        return {r["bucket"]: r["batch_id"] for r in rows}
+
+    def _path(self, batch_id: int, bucket: int) -> str:
+        return os.path.join(self.root, f"version={batch_id}", f"bucket={bucket}")
+
+    def read(self, batch_id: int | None = None, buckets: set[int] | None = None) -> DataFrame:
+        """Current rows (as committed before ``batch_id``), optionally only
+        of some buckets; only those buckets' folders are listed and read."""
+        manifest = self._manifest(batch_id)
+        paths = [
+            self._path(v, b) for b, v in sorted(manifest.items()) if buckets is None or b in buckets
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched(self, keys: DataFrame) -> set[int]:
+        """Buckets of the given key rows (at most ``buckets`` values)."""
+        rows = keys.select(self.bucket(keys).alias("b")).distinct().collect()
+        return {r["b"] for r in rows}
+
+    def write(self, batch_id: int, df: DataFrame, buckets: set[int]) -> None:
+        """Write the full new content of ``buckets`` and commit them.
+
+        Buckets in the set that end up empty are committed as empty, so rows
+        removed from them disappear.
+        """
+        cols = self.schema.fieldNames()
+        folder = os.path.join(self.root, f"version={batch_id}")
+        out = df.select(*cols).withColumn("bucket", self.bucket(df))
+        out.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        # Which buckets received files: a listing, no data is read.
+        files = (
+            self.spark.read.schema(out.schema).parquet(folder).inputFiles()
         )
+        filled = {int(f.split("bucket=")[1].split("/")[0]) for f in files if "bucket=" in f}
+        self.spark.createDataFrame(
+            [(batch_id, b, b in filled) for b in sorted(buckets | filled)],
+            "batch_id bigint, bucket int, has_rows boolean",
+        ).write.mode("append").parquet(self.commits)
 
 
 class AppliedLedger:
