@@ -6,10 +6,11 @@ bag union; they are never reconciled, so adding over ``src`` double-counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthspark.functions.expressions import day_from_local_text, hour_timestamp, lenient_long
+from healthspark.operators.windows import row_numbers
 
 DAILY_STEPS_COLUMNS = ("subject_id", "day_date", "step_count", "src")
 SOURCES = ("paseo", "healthkit", "gfit")
@@ -169,18 +170,14 @@ def active_subjects_approx(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
 def ordered_daily_steps(daily: DataFrame) -> DataFrame:
     """Daily steps with each row's 1-based position per subject.
 
-    Order: day (null first), then source.  A subject has at most one row
-    per day and source, so the window partition is bounded by the calendar.
+    Order: day (null first), then source.  Positions are numbered in two
+    levels by month (see :func:`row_numbers`), so a subject's history is
+    never numbered in one task.
     """
-    w = Window.partitionBy("subject_id").orderBy(
-        F.col("day_date").asc_nulls_first(), F.col("src").asc_nulls_first()
-    )
-    return daily.select(
-        "subject_id",
-        F.row_number().over(w).cast("bigint").alias("pos"),
-        "day_date",
-        "step_count",
-        "src",
+    month = F.coalesce(F.date_format("day_date", "yyyyMM").cast("int"), F.lit(-1))
+    order = [F.col("day_date").asc_nulls_first(), F.col("src").asc_nulls_first()]
+    return row_numbers(daily, ["subject_id"], order, month, "pos").select(
+        "subject_id", "pos", "day_date", "step_count", "src"
     )
 
 

@@ -73,3 +73,33 @@ def previous_values(
     if ck not in df.columns:
         drop.append(ck)
     return d.drop(*drop)
+
+
+def row_numbers(
+    df: DataFrame,
+    series: Sequence[str],
+    order: Sequence[Column],
+    chunk: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: 1-based row number per ``series`` in ``order``.
+
+    Two levels, so no series sits whole in one task: each chunk's offset is
+    a running sum of the earlier chunks' row counts (a window over one
+    summary row per chunk), and rows are numbered inside their chunk.
+    ``chunk`` must be non-null and non-decreasing in ``order``.
+    """
+    series = list(series)
+    ck = "__number_chunk"
+    d = df.withColumn(ck, chunk)
+    counts = d.groupBy(*series, ck).agg(F.count("*").alias("__n"))
+    before = Window.partitionBy(*series).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *series, ck, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
+    )
+    inner = Window.partitionBy(*series, ck).orderBy(*order)
+    return (
+        d.join(offsets, [*series, ck])
+        .withColumn(name, (F.col("__offset") + F.row_number().over(inner)).cast("bigint"))
+        .drop(ck, "__offset")
+    )

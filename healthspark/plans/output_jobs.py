@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthspark.operators import profile, steps, weight
+from healthspark.operators.windows import row_numbers
 from healthspark.plans import models
-from healthspark.plans.models import (
-    CLOUD_DAILY_STEPS_SQL,
-    CLOUD_WEIGHT_SQL,
-    DAILY_STEPS_SQL,
-    PEDOMETER_DAILY_STEPS_SQL,
-    PHONE_DAILY_STEPS_SQL,
-    PHONE_WEIGHT_SQL,
-    SCALE_WEIGHT_SQL,
-    WEIGHT_HISTORY_SQL,
-)
+from healthspark.plans.models import DAILY_STEPS_SQL, WEIGHT_HISTORY_SQL
 from healthspark.sources.tables import ExportTables
 
 # Source selected by the single-source daily series view.
@@ -105,14 +97,19 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def output_row_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Weight history rows numbered per subject in stored order."""
-    w = Window.partitionBy("subject_id").orderBy(
+    """Weight history rows numbered per subject in stored order.
+
+    Order: ``dt`` as text, then source, then weight, nulls first; numbered
+    in two levels by the day prefix of ``dt``, which preserves text order.
+    """
+    order = [
         F.col("dt").asc_nulls_first(),
         F.col("src").asc_nulls_first(),
         F.col("weight_kg").asc_nulls_first(),
-    )
-    return weight_history_build(spark, root).select(
-        "subject_id", F.row_number().over(w).cast("bigint").alias("rowid"), "dt", "weight_kg", "src"
+    ]
+    day_prefix = F.coalesce(F.substring("dt", 1, 10), F.lit(""))
+    return row_numbers(weight_history_build(spark, root), ["subject_id"], order, day_prefix, "rowid").select(
+        "subject_id", "rowid", "dt", "weight_kg", "src"
     )
 
 
@@ -171,6 +168,13 @@ def profile_categorical(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Reference SQL of the jobs above that are plain models.
+PEDOMETER_DAILY_STEPS_SQL = models.PEDOMETER_DAILY_STEPS_SQL
+PHONE_DAILY_STEPS_SQL = models.PHONE_DAILY_STEPS_SQL
+CLOUD_DAILY_STEPS_SQL = models.CLOUD_DAILY_STEPS_SQL
+PHONE_WEIGHT_SQL = models.PHONE_WEIGHT_SQL
+CLOUD_WEIGHT_SQL = models.CLOUD_WEIGHT_SQL
+SCALE_WEIGHT_SQL = models.SCALE_WEIGHT_SQL
 DAILY_STEPS_BUILD_SQL = DAILY_STEPS_SQL
 WEIGHT_HISTORY_BUILD_SQL = WEIGHT_HISTORY_SQL
 

@@ -12,7 +12,6 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from healthspark.sources import watch
 from healthspark.streaming.exports import _run

@@ -94,3 +94,17 @@ def test_chunked_previous_value_equals_plain_lag(spark):
     a = {(r["dev"], r["id"]): r["prev_v"] for r in got.collect()}
     b = {(r["dev"], r["id"]): r["lag_v"] for r in want.collect()}
     assert a == b
+
+
+def test_two_level_row_numbers_equal_plain_row_number(spark):
+    from healthspark.operators.windows import row_numbers
+
+    rng = random.Random(11)
+    rows = [(s, rng.choice([None, 20240100 + rng.randrange(90)]), rng.randrange(5)) for s in range(3) for _ in range(200)]
+    df = spark.createDataFrame(rows, "s bigint, d bigint, v bigint")
+    order = [F.col("d").asc_nulls_first(), F.col("v").asc_nulls_first()]
+    got = row_numbers(df, ["s"], order, F.coalesce(F.expr("d div 10"), F.lit(-1)), "n")
+    plain = df.withColumn("m", F.row_number().over(Window.partitionBy("s").orderBy(*order)))
+    a = sorted((r["s"], r["n"], r["d"], r["v"]) for r in got.collect())
+    b = sorted((r["s"], r["m"], r["d"], r["v"]) for r in plain.collect())
+    assert a == b
