@@ -90,14 +90,21 @@ def arrival_stream(spark: SparkSession, arrivals: str, files_per_batch: int | No
     return reader.parquet(arrivals)
 
 
-def _run(stream: DataFrame, apply, state_dir: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", os.path.join(state_dir, "_stream"))
-        .trigger(availableNow=True)
-        .start()
+def run_stream(stream: DataFrame, apply, state_dir: str, every: str | None = None):
+    """Drive ``apply`` over the stream with its checkpoint under ``state_dir``.
+
+    With ``every`` unset, process all files available now and return when
+    caught up (an incremental batch run); with ``every`` such as
+    ``"5 minutes"``, keep running on that trigger and return the query.
+    """
+    writer = stream.writeStream.foreachBatch(apply).option(
+        "checkpointLocation", os.path.join(state_dir, "_stream")
     )
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def upsert_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -140,7 +147,8 @@ def ingest_pedometer_exports(
     state_dir: str,
     files_per_batch: int | None = None,
     with_daily: bool = False,
-) -> None:
+    every: str | None = None,
+):
     """Run the arrivals stream over every file available now.
 
     ``state_dir`` holds the stream checkpoint, the merged hours table, the
@@ -178,7 +186,7 @@ def ingest_pedometer_exports(
             )
         ledger.record(batch_id, new)
 
-    _run(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir)
+    return run_stream(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir, every)
 
 
 def read_merged_hours(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -221,7 +229,8 @@ def ingest_weight_exports(
     tables,
     state_dir: str,
     files_per_batch: int | None = None,
-) -> None:
+    every: str | None = None,
+):
     """Keep the weight history current as exports arrive.
 
     Per micro-batch: the newest-arrived export per (subject, source) is
@@ -251,7 +260,7 @@ def ingest_weight_exports(
         kept = history.read(batch_id, buckets).join(pairs, ["subject_id", "src"], "left_anti")
         history.write(batch_id, kept.unionByName(fresh), buckets)
 
-    _run(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir)
+    return run_stream(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir, every)
 
 
 def read_weight_history(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from healthspark.sources import watch
-from healthspark.streaming.exports import _run
+from healthspark.streaming.exports import run_stream
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
 
@@ -42,8 +42,12 @@ def _new_only(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def ingest_heart_lines(
-    spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None
-) -> None:
+    spark: SparkSession,
+    landing: str,
+    state_dir: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+):
     """Append each newly seen heart line once to ``heart`` or ``rejects``.
 
     A replayed micro-batch finds its own rows already stored and appends
@@ -63,7 +67,7 @@ def ingest_heart_lines(
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    _run(reader.parquet(landing), apply, state_dir)
+    return run_stream(reader.parquet(landing), apply, state_dir, every)
 
 
 def read_heart(spark: SparkSession, state_dir: str) -> DataFrame:
