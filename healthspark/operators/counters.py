@@ -186,17 +186,22 @@ def parse_day_range(from_day: str, to_day: str) -> tuple[_dt.date, _dt.date]:
     return lo, hi
 
 
-def packed_day_filter(from_day: str, to_day: str) -> Column:
+def packed_day_filter(from_day: str, to_day: str, month_column: str | None = None) -> Column:
     """Filter on the stored packed ``date`` implied by a day range.
 
     Any row whose hour lies in the range has a packed date in
     ``[from, to)``, so this filter can be pushed into the Parquet scan
-    before staging without changing the result.
+    before staging without changing the result.  When the table is
+    partitioned by packed month, ``month_column`` adds the month range so
+    whole partitions are pruned.
     """
     lo, hi = parse_day_range(from_day, to_day)
     lo_p = lo.year * 10000 + lo.month * 100 + lo.day
     hi_p = hi.year * 10000 + hi.month * 100 + hi.day
-    return (F.col("date") >= lo_p) & (F.col("date") < hi_p)
+    cond = (F.col("date") >= lo_p) & (F.col("date") < hi_p)
+    if month_column is not None:
+        cond = cond & F.col(month_column).between(lo_p // 100, hi_p // 100)
+    return cond
 
 
 def steps_in_range(hourly: DataFrame, from_day: str, to_day: str) -> DataFrame:

@@ -71,8 +71,9 @@ def range_hourly_steps(
 ) -> DataFrame:
     """Hourly steps of the staged rows, with the day range pushed to the scan."""
     t = ExportTables(spark, root)
+    month = "month" if "month" in t.pedometer_hours.columns else None
     staged = models.staging.stage_pedometer(
-        t.pedometer_hours, t.export_batches, counters.packed_day_filter(from_day, to_day)
+        t.pedometer_hours, t.export_batches, counters.packed_day_filter(from_day, to_day, month)
     )
     return counters.hourly_steps(staged)
 

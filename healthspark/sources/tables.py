@@ -52,3 +52,39 @@ class ExportTables:
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+# Partition layout for landed tables: the column and how it is derived.
+# Pedometer hours by packed month (day ranges prune months), phone records
+# by record type (each staged model reads one type).
+LAYOUT = {
+    "pedometer_hours": ("month", "date div 100", ("device_id", "_id")),
+    "phone_records": ("record_type", None, ("subject_id", "startDate")),
+}
+
+
+def land_partitioned(spark: SparkSession, src_root: str, dst_root: str) -> None:
+    """Copy raw tables into ``dst_root`` in the partition layout.
+
+    Rows are clustered by the partition value and sorted inside each file by
+    the table's lookup keys, so Parquet min/max statistics prune row groups
+    as well as partitions.  Tables without a layout are copied as they are.
+    """
+    from pyspark.sql import functions as F
+
+    for name in RAW_TABLES:
+        df = read_table(spark, src_root, name)
+        target = table_path(dst_root, name)
+        if name not in LAYOUT:
+            df.write.mode("errorifexists").parquet(target)
+            continue
+        col, expr, sort_keys = LAYOUT[name]
+        if expr is not None:
+            df = df.withColumn(col, F.expr(expr))
+        (
+            df.repartition(col)
+            .sortWithinPartitions(col, *sort_keys)
+            .write.mode("errorifexists")
+            .partitionBy(col)
+            .parquet(target)
+        )

@@ -81,3 +81,17 @@ def test_copied_tables_are_written_with_descriptors(spark, scratch_dir):
     plan = dataset_jobs.copy_new_tables(spark, root, target)
     desc = spark.read.parquet(os.path.join(target, "_descriptors"))
     assert desc.select("export_id", "table_name").distinct().count() == plan.count()
+
+
+def test_partitioned_layout_prunes_and_gives_same_results(spark, scratch_dir):
+    from healthspark.sources.tables import land_partitioned
+
+    root = data_root("sf0.01")
+    landed = os.path.join(scratch_dir, "landed")
+    land_partitioned(spark, root, landed)
+    for job in (counter_jobs.steps_in_range, counter_jobs.counter_resets):
+        a = sorted(tuple(r) for r in job(spark, root).collect())
+        b = sorted(tuple(r) for r in job(spark, landed).collect())
+        assert a == b
+    plan = counter_jobs.steps_in_range(spark, landed)._jdf.queryExecution().executedPlan().toString()
+    assert "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
