@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +121,24 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(model_frames(t), quality.declared_checks())
 
 
+def quality_report_from_layers(spark: SparkSession, layer_dir: str) -> DataFrame:
+    """The 51 checks over models already written by ``layer_build``.
+
+    Each model is then read once from storage instead of being recomputed
+    from the raw exports, which is how the report should run at scale.
+    """
+    from healthspark.plans.import_jobs import LAYERS
+
+    checked = {c.model for c in quality.declared_checks()} | {"extract_pedometer"}
+    frames = {
+        name: spark.read.parquet(os.path.join(layer_dir, layer, name))
+        for layer, names in LAYERS.items()
+        for name in names
+        if name in checked
+    }
+    return quality.quality_report(frames, quality.declared_checks())
+
+
 CHECK_NOT_NULL_SQL = f"""
 WITH s AS ({STAGED_PEDOMETER_SQL})
 SELECT subject_id, device_id, _id, 'startSteps' AS column_name FROM s WHERE startSteps IS NULL
