@@ -108,6 +108,50 @@ class SqliteExportReader(DataSourceReader):
             con.close()
 
 
+SCHEMA_DDL = (
+    "export_id long, table_name string, cid long, name string, type string, notnull long, pk long"
+)
+
+
+class SqliteSchemaReader(DataSourceReader):
+    """Column descriptors of every user table of every export file."""
+
+    def __init__(self, options: dict):
+        self.root = options["path"]
+
+    def partitions(self):
+        return [ExportFile(p) for p in sorted(glob.glob(os.path.join(self.root, "*.db")))]
+
+    def read(self, partition: ExportFile):
+        export_id = int(os.path.splitext(os.path.basename(partition.path))[0])
+        con = sqlite3.connect(f"file:{partition.path}?immutable=1", uri=True)
+        try:
+            tables = [
+                r[0]
+                for r in con.execute("SELECT name FROM sqlite_master WHERE type = 'table'")
+                if not r[0].lower().startswith("sqlite_")
+            ]
+            for t in tables:
+                for cid, name, decl, notnull, _default, pk in con.execute(f'PRAGMA table_info("{t}")'):
+                    yield (export_id, t, cid, name, decl or "", notnull, pk)
+        finally:
+            con.close()
+
+
+class SqliteSchemaSource(DataSource):
+    """``format("sqlite_schemas")``: descriptors of all user tables per file."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite_schemas"
+
+    def schema(self):
+        return SCHEMA_DDL
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SqliteSchemaReader(self.options)
+
+
 class SqliteExportSource(DataSource):
     """``format("sqlite_exports")``: one named table from every export file."""
 
@@ -124,6 +168,15 @@ class SqliteExportSource(DataSource):
 
 def register(spark: SparkSession) -> None:
     spark.dataSource.register(SqliteExportSource)
+    spark.dataSource.register(SqliteSchemaSource)
+
+
+def scan_sqlite_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared column descriptors of every user table in every ``*.db``
+    file of ``folder``, one input partition per file (system tables
+    skipped); the same shape as the ``export_schemas`` table."""
+    register(spark)
+    return spark.read.format("sqlite_schemas").option("path", folder).load()
 
 
 def declared_spark_type(declared: str) -> str:

@@ -65,3 +65,21 @@ def test_migration_appends_new_columns(spark):
     a = spark.createDataFrame([(1, "x")], "a long, b string")
     b = spark.createDataFrame([(2, "y", 1.5)], "a long, b string, c double")
     assert sorted(tuple(r) for r in union_migrated([a, b]).collect()) == [(1, "x", None), (2, "y", 1.5)]
+
+
+def test_sqlite_schema_inventory_per_file(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "files")
+    os.makedirs(folder)
+    con = sqlite3.connect(os.path.join(folder, "21.db"))
+    con.execute("CREATE TABLE hours (_id INTEGER NOT NULL PRIMARY KEY, date INTEGER, endSteps INTEGER)")
+    con.execute("CREATE TABLE activityType (_id INTEGER PRIMARY KEY AUTOINCREMENT, name TEXT)")
+    con.commit()
+    con.close()
+    rows = sorted(tuple(r) for r in sqlite_source.scan_sqlite_schemas(spark, folder).collect())
+    assert rows == [
+        (21, "activityType", 0, "_id", "INTEGER", 0, 1),
+        (21, "activityType", 1, "name", "TEXT", 0, 0),
+        (21, "hours", 0, "_id", "INTEGER", 1, 1),
+        (21, "hours", 1, "date", "INTEGER", 0, 0),
+        (21, "hours", 2, "endSteps", "INTEGER", 0, 0),
+    ]
