@@ -124,16 +124,22 @@ def pedometer_merge_exports(
     t = ExportTables(spark, root)
     states = export_states(t)
     usable = states.filter(F.col("state") != "error").select("export_id")
-    rows = _export_rows(t, usable)
     order = t.export_batches.select("export_id", "exported_at")
-    tracked = _tracked(rows).join(order, "export_id")
+    # Copies of a row are identical, so the keyed fold needs no separate
+    # de-duplication: one aggregate (with map-side partial aggregation).
+    raw = t.pedometer_hours.select(*PEDOMETER_COLUMNS).join(usable, "export_id", "left_semi")
+    tracked = _tracked(raw).join(order, "export_id")
     keyed = tracked.filter(F.col("start_hour").isNotNull())
     winners = keyed.groupBy("device_id", "source_id", "start_hour").agg(
         F.max_by(F.struct(*TRACKED_COLUMNS), F.struct("exported_at", "export_id")).alias("w")
     ).select("w.*")
-    merged = winners.unionByName(
-        tracked.filter(F.col("start_hour").isNull()).select(*TRACKED_COLUMNS)
+    unplaced = (
+        tracked.filter(F.col("start_hour").isNull())
+        .select(*TRACKED_COLUMNS)
+        .dropDuplicates(["export_id", "source_id"])
     )
+    merged = winners.unionByName(unplaced)
+    rows = _export_rows(t, usable)
     if out_dir is not None:
         merged.write.mode("overwrite").parquet(os.path.join(out_dir, "paseo_tracked_steps"))
         _lost_per_export(rows).write.mode("overwrite").partitionBy("export_id").parquet(
