@@ -114,13 +114,21 @@ def epoch_seconds_wall_clock(ts_ntz: Column | str) -> Column:
     return F.unix_timestamp(_col(ts_ntz))
 
 
+def natural_length_key(c: Column | str) -> Column:
+    """Tie-breaker after :func:`natural_sort_key`: the lengths of the digit
+    runs in order, so runs of equal value compare by length (``2`` before
+    ``02``)."""
+    runs = F.regexp_extract_all(_col(c), F.lit("([0-9]+)"), 1)
+    return F.array_join(F.transform(runs, lambda r: F.lpad(F.length(r).cast("string"), 4, "0")), "")
+
+
 def natural_sort_key(c: Column | str) -> Column:
     """Sort key comparing digit runs of a name by numeric value.
 
     Each run of digits is left-padded with zeros to ``NATURAL_DIGITS``
     characters, so plain byte order of the key is natural order (``file 2``
-    before ``file 10``).  Names whose keys tie (``2`` and ``02``) are ordered
-    by the caller on the raw name.
+    before ``file 10``).  Names whose keys tie (``2`` and ``02``) are then
+    ordered by :func:`natural_length_key`.
     """
     c = _col(c)
     padded = F.regexp_replace(c, r"([0-9]+)", "0" * NATURAL_DIGITS + "$1")

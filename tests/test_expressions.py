@@ -6,6 +6,7 @@ from healthspark.functions.expressions import (
     hour_timestamp,
     lenient_double,
     lenient_long,
+    natural_length_key,
     natural_sort_key,
     offset_colon_text,
     parse_instant,
@@ -67,13 +68,17 @@ def test_offset_text_and_instant(spark):
 
 
 def test_natural_sort_key_orders_digit_runs_by_value(spark):
-    names = ["HeartRateRecord 10.csv", "HeartRateRecord 2.csv", "HeartRateRecord 1.csv", "a9b", "a10a"]
+    names = ["HeartRateRecord 10.csv", "HeartRateRecord 2.csv", "HeartRateRecord 1.csv", "a9b", "a10a",
+             "f02", "f2", "f1"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
-    got = [r[0] for r in df.orderBy(natural_sort_key("n"), "n").collect()]
+    got = [r[0] for r in df.orderBy(natural_sort_key("n"), natural_length_key("n"), "n").collect()]
     assert got == [
         "HeartRateRecord 1.csv",
         "HeartRateRecord 2.csv",
         "HeartRateRecord 10.csv",
         "a9b",
         "a10a",
+        "f1",
+        "f2",
+        "f02",
     ]
