@@ -87,3 +87,32 @@ def test_streamed_weight_equals_batch_by_arrival(spark, scratch_dir):
     got = sorted(tuple(r) for r in sx.read_weight_history(spark, state).collect())
     want = sorted(tuple(r) for r in models.weight_history(t, order_by="received_at").collect())
     assert got == want
+
+
+def test_versioned_table_commits_buckets_and_survives_replay(spark, scratch_dir):
+    from healthspark.streaming.versioned import VersionedTable
+
+    schema = spark.createDataFrame([], "subject_id bigint, v string").schema
+    t = VersionedTable(spark, os.path.join(scratch_dir, "t"), schema, buckets=4)
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema)
+    t.write(0, first, t.touched(first))
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    # Batch 1 rewrites subject 2's bucket only; other buckets stay as they were.
+    buckets = t.touched(spark.createDataFrame([(2,)], "subject_id bigint"))
+    before = t.read(1, buckets)
+    after = before.filter("subject_id <> 2").unionByName(spark.createDataFrame([(2, "B")], schema))
+    t.write(1, after, buckets)
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    # A replay of batch 1 reads what was committed before it and gives the same table.
+    again = t.read(1, buckets).filter("subject_id <> 2").unionByName(
+        spark.createDataFrame([(2, "B")], schema)
+    )
+    t.write(1, again, buckets)
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    # Files of a batch that never committed are invisible.
+    spark.createDataFrame([(9, "x")], schema).write.parquet(os.path.join(scratch_dir, "t", "version=7", "bucket=0"))
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    # Emptying a bucket removes its rows.
+    gone = t.touched(spark.createDataFrame([(2,)], "subject_id bigint"))
+    t.write(2, t.read(2, gone).filter("subject_id <> 2"), gone)
+    assert sorted(r[0] for r in t.read().collect()) == [1, 3]
