@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from healthspark.functions.expressions import hour_timestamp
 from healthspark.operators import counters, datasets, provenance
 from healthspark.operators.staging import PEDOMETER_COLUMNS
 from healthspark.plans import models
+from healthspark.sources.outputs import publish, read_current_or_none
 from healthspark.sources.tables import ExportTables
 
 TRACKED_COLUMNS = ("export_id", "subject_id", "device_id", "source_id", "start_hour", "steps_in_hour")
@@ -65,17 +65,11 @@ def pedometer_transform_exports(
     rows = _export_rows(t, raw)
     tracked = _tracked(rows)
     if out_dir is not None:
-        tracked.write.mode("overwrite").partitionBy("export_id").parquet(
-            os.path.join(out_dir, "paseo_tracked_steps")
-        )
-        _lost_per_export(rows).write.mode("overwrite").partitionBy("export_id").parquet(
-            os.path.join(out_dir, "paseo_lost_steps")
-        )
+        publish(tracked, os.path.join(out_dir, "paseo_tracked_steps"), ["export_id"])
+        publish(_lost_per_export(rows), os.path.join(out_dir, "paseo_lost_steps"), ["export_id"])
         names = datasets.namespace_tables(t.export_schemas).join(raw, "export_id", "left_semi")
-        names.write.mode("overwrite").parquet(os.path.join(out_dir, "stored_tables"))
-        states.filter(F.col("state") == "error").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "errors")
-        )
+        publish(names, os.path.join(out_dir, "stored_tables"))
+        publish(states.filter(F.col("state") == "error"), os.path.join(out_dir, "errors"))
         done = states.filter(F.col("state") != "error").select("export_id")
         _write_provenance(spark, t.export_batches.join(done, "export_id", "left_semi"), out_dir)
     return tracked
@@ -97,18 +91,10 @@ def _lost_per_export(rows: DataFrame) -> DataFrame:
 
 
 def _write_provenance(spark: SparkSession, imports: DataFrame, out_dir: str) -> None:
-    """Upsert provenance rows into ``out_dir/tool_info`` (a new version folder)."""
+    """Upsert provenance rows into ``out_dir/tool_info`` as a new build."""
     base = os.path.join(out_dir, "tool_info")
-    current = os.path.join(base, "current")
-    try:
-        stored = spark.read.parquet(current)
-    except AnalysisException:
-        stored = None
-    merged = provenance.upsert_provenance(stored, imports)
-    staging_dir = os.path.join(base, "next")
-    merged.write.mode("overwrite").parquet(staging_dir)
-    fresh = spark.read.parquet(staging_dir)
-    fresh.write.mode("overwrite").parquet(current)
+    stored = read_current_or_none(spark, base)
+    publish(provenance.upsert_provenance(stored, imports), base)
 
 
 def pedometer_merge_exports(
@@ -141,10 +127,8 @@ def pedometer_merge_exports(
     merged = winners.unionByName(unplaced)
     rows = _export_rows(t, usable)
     if out_dir is not None:
-        merged.write.mode("overwrite").parquet(os.path.join(out_dir, "paseo_tracked_steps"))
-        _lost_per_export(rows).write.mode("overwrite").partitionBy("export_id").parquet(
-            os.path.join(out_dir, "paseo_lost_steps")
-        )
+        publish(merged, os.path.join(out_dir, "paseo_tracked_steps"))
+        publish(_lost_per_export(rows), os.path.join(out_dir, "paseo_lost_steps"), ["export_id"])
         _write_provenance(spark, t.export_batches.join(usable, "export_id", "left_semi"), out_dir)
     return merged
 
@@ -167,7 +151,7 @@ def phone_post_import(spark: SparkSession, root: str, out_dir: str | None = None
                 datasets.stored_name("table_name", mapping).alias("stored_name"))
     )
     if out_dir is not None:
-        out.write.mode("overwrite").parquet(os.path.join(out_dir, "stored_tables"))
+        publish(out, os.path.join(out_dir, "stored_tables"))
         _write_provenance(
             spark, t.export_batches.join(phone.select("export_id"), "export_id", "left_semi"), out_dir
         )
@@ -210,7 +194,8 @@ def layer_models(t) -> dict[str, DataFrame]:
 
 def layer_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Row counts of the fourteen models; with ``out_dir`` each model is
-    (re)written to ``out_dir/<layer>/<model>`` first and counted there."""
+    published as a new build of ``out_dir/<layer>/<model>`` (replacing the
+    earlier build for readers) and counted there."""
     t = ExportTables(spark, root)
     frames = layer_models(t)
     counts = []
@@ -218,9 +203,7 @@ def layer_build(spark: SparkSession, root: str, out_dir: str | None = None) -> D
         for name in names:
             df = frames[name]
             if out_dir is not None:
-                path = os.path.join(out_dir, layer, name)
-                df.write.mode("overwrite").parquet(path)
-                df = spark.read.parquet(path)
+                df = spark.read.parquet(publish(df, os.path.join(out_dir, layer, name)))
             counts.append(
                 df.agg(F.count("*").alias("row_count")).select(
                     F.lit(layer).alias("layer"), F.lit(name).alias("model"), "row_count"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from healthspark.operators import merge, provenance
 from healthspark.operators.staging import PEDOMETER_COLUMNS, PHONE_COLUMNS
+from healthspark.sources.outputs import publish, read_current_or_none
 from healthspark.sources.tables import ExportTables
 
 PEDOMETER_KEY = ("subject_id", "device_id", "_id")
@@ -89,18 +90,17 @@ def phone_records_dedup(spark: SparkSession, root: str, out_path: str | None = N
         )
     )
     if out_path:
-        out.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
+        return spark.read.parquet(publish(out, out_path))
     return out
 
 
 def provenance_upsert(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Provenance per subject and import tool from every received export."""
-    out = provenance.upsert_provenance(None, ExportTables(spark, root).export_batches)
+    imports = ExportTables(spark, root).export_batches
     if out_path:
-        out.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return out
+        stored = read_current_or_none(spark, out_path)
+        return spark.read.parquet(publish(provenance.upsert_provenance(stored, imports), out_path))
+    return provenance.upsert_provenance(None, imports)
 
 
 def late_exports(spark: SparkSession, root: str) -> DataFrame:

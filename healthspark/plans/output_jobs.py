@@ -9,15 +9,17 @@ from healthspark.operators import profile, steps, weight
 from healthspark.operators.windows import row_numbers
 from healthspark.plans import models
 from healthspark.plans.models import DAILY_STEPS_SQL, WEIGHT_HISTORY_SQL
+from healthspark.sources.outputs import publish
 from healthspark.sources.tables import ExportTables
 
 # Source selected by the single-source daily series view.
 DEFAULT_STEPS_SOURCE = "healthkit"
 
 
-def write_output(df: DataFrame, path: str) -> None:
-    """Write an output model, replacing an earlier build at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def write_output(df: DataFrame, path: str) -> str:
+    """Publish an output model as the new build at ``path`` (earlier builds
+    stay on storage; readers take the newest)."""
+    return publish(df, path)
 
 
 def daily_steps_build(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -27,8 +29,7 @@ def daily_steps_build(spark: SparkSession, root: str, out_path: str | None = Non
     """
     df = models.daily_steps(ExportTables(spark, root))
     if out_path is not None:
-        write_output(df, out_path)
-        return spark.read.parquet(out_path)
+        return spark.read.parquet(write_output(df, out_path))
     return df
 
 
@@ -36,8 +37,7 @@ def weight_history_build(spark: SparkSession, root: str, out_path: str | None =
     """Weight history per subject from phone, cloud and scale exports."""
     df = models.weight_history(ExportTables(spark, root))
     if out_path is not None:
-        write_output(df, out_path)
-        return spark.read.parquet(out_path)
+        return spark.read.parquet(write_output(df, out_path))
     return df
 
 

@@ -18,6 +18,7 @@ from healthspark.plans.models import (
     STAGED_PHONE_SQL,
     STAGED_SCALE_SQL,
 )
+from healthspark.sources.outputs import read_current
 from healthspark.sources.tables import ExportTables
 
 
@@ -131,7 +132,7 @@ def quality_report_from_layers(spark: SparkSession, layer_dir: str) -> DataFrame
 
     checked = {c.model for c in quality.declared_checks()} | {"extract_pedometer"}
     frames = {
-        name: spark.read.parquet(os.path.join(layer_dir, layer, name))
+        name: read_current(spark, os.path.join(layer_dir, layer, name))
         for layer, names in LAYERS.items()
         for name in names
         if name in checked

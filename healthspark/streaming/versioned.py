@@ -2,14 +2,15 @@
 
 Rows are spread over ``buckets`` by a hash of ``subject_id``.  A micro-batch
 rewrites only the buckets it touches: it writes their new content under a
-folder of its own and then appends one commit row per bucket.  The current
-table is, per bucket, the newest committed folder, so
+fresh folder of its own (one per attempt) and then appends one commit row
+per bucket.  The current table is, per bucket, the newest committed folder,
+so
 
 * a crash between writing and committing leaves the previous version of
   every bucket current,
 * a replayed micro-batch recomputes from the versions committed before it
-  and overwrites its own uncommitted folders, and
-* no folder that is being read is ever overwritten.
+  and writes a new attempt folder, and
+* nothing is ever overwritten or deleted.
 
 The manifest (one row per bucket at most) is the only thing that reaches the
 driver.
@@ -18,6 +19,8 @@ driver.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,31 +55,35 @@ class VersionedTable:
     def bucket(self, df: DataFrame) -> Column:
         return bucket_of(df[self.key], self.buckets)
 
-    def _manifest(self, batch_id: int | None) -> dict[int, int]:
-        """Per bucket, the newest committed version holding rows."""
+    def _manifest(self, batch_id: int | None) -> dict[int, str]:
+        """Per bucket, the folder of the newest commit, if it holds rows."""
         try:
             log = self.spark.read.parquet(self.commits)
         except AnalysisException:
             return {}
         if batch_id is not None:
             log = log.filter(F.col("batch_id") < batch_id)
+        newest = F.struct("batch_id", "committed")
         rows = (
             log.groupBy("bucket")
-            .agg(F.max_by("has_rows", "batch_id").alias("has_rows"), F.max("batch_id").alias("batch_id"))
+            .agg(
+                F.max_by("has_rows", newest).alias("has_rows"),
+                F.max_by("folder", newest).alias("folder"),
+            )
             .filter("has_rows")
             .collect()
         )
-        return {r["bucket"]: r["batch_id"] for r in rows}
+        return {r["bucket"]: r["folder"] for r in rows}
 
-    def _path(self, batch_id: int, bucket: int) -> str:
-        return os.path.join(self.root, f"version={batch_id}", f"bucket={bucket}")
+    def _path(self, folder: str, bucket: int) -> str:
+        return os.path.join(self.root, folder, f"bucket={bucket}")
 
     def read(self, batch_id: int | None = None, buckets: set[int] | None = None) -> DataFrame:
         """Current rows (as committed before ``batch_id``), optionally only
         of some buckets; only those buckets' folders are listed and read."""
         manifest = self._manifest(batch_id)
         paths = [
-            self._path(v, b) for b, v in sorted(manifest.items()) if buckets is None or b in buckets
+            self._path(f, b) for b, f in sorted(manifest.items()) if buckets is None or b in buckets
         ]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
@@ -94,17 +101,15 @@ class VersionedTable:
         removed from them disappear.
         """
         cols = self.schema.fieldNames()
-        folder = os.path.join(self.root, f"version={batch_id}")
+        folder = f"version={batch_id}-{uuid.uuid4().hex[:12]}"
         out = df.select(*cols).withColumn("bucket", self.bucket(df))
-        out.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        out.write.mode("errorifexists").partitionBy("bucket").parquet(os.path.join(self.root, folder))
         # Which buckets received files: a listing, no data is read.
-        files = (
-            self.spark.read.schema(out.schema).parquet(folder).inputFiles()
-        )
+        files = self.spark.read.schema(out.schema).parquet(os.path.join(self.root, folder)).inputFiles()
         filled = {int(f.split("bucket=")[1].split("/")[0]) for f in files if "bucket=" in f}
         self.spark.createDataFrame(
-            [(batch_id, b, b in filled) for b in sorted(buckets | filled)],
-            "batch_id bigint, bucket int, has_rows boolean",
+            [(batch_id, time.time_ns(), b, b in filled, folder) for b in sorted(buckets | filled)],
+            "batch_id bigint, committed bigint, bucket int, has_rows boolean, folder string",
         ).write.mode("append").parquet(self.commits)
 
 
@@ -120,11 +125,11 @@ class AppliedLedger:
             led = self.spark.read.parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], "export_id bigint")
-        return led.filter(F.col("batch_id") < batch_id).select("export_id")
+        return led.filter(F.col("batch_id") < batch_id).select("export_id").distinct()
 
     def record(self, batch_id: int, exports: DataFrame) -> None:
+        """Append the batch's export ids; a replay appends them again, which
+        readers treat as the same set."""
         exports.select("export_id").distinct().withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id"
-        ).parquet(self.path)
+        ).write.mode("append").parquet(self.path)

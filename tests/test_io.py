@@ -6,6 +6,7 @@ import pytest
 
 from healthspark.plans import counter_jobs, dataset_jobs, import_jobs, merge_jobs
 from healthspark.sources.datasets import read_metadata
+from healthspark.sources.outputs import read_current
 from tests.helpers import data_root
 
 
@@ -41,7 +42,7 @@ def test_layer_build_twice_gives_same_tables(spark, scratch_dir):
     b = sorted(tuple(r) for r in import_jobs.layer_build(spark, root, out).collect())
     assert a == b and len(a) == 14
     assert sorted(os.listdir(out)) == ["cln", "ext", "out"]
-    assert spark.read.parquet(os.path.join(out, "out", "daily_steps_build")).count() == dict(
+    assert read_current(spark, os.path.join(out, "out", "daily_steps_build")).count() == dict(
         ((x[1], x[2]) for x in a)
     )["daily_steps_build"]
 
@@ -69,9 +70,9 @@ def test_provenance_rerun_keeps_creation_time(spark, scratch_dir):
     root = data_root("sf0.001")
     out = os.path.join(scratch_dir, "post")
     import_jobs.phone_post_import(spark, root, out)
-    first = {(r[0], r[1]): tuple(r) for r in spark.read.parquet(os.path.join(out, "tool_info", "current")).collect()}
+    first = {(r[0], r[1]): tuple(r) for r in read_current(spark, os.path.join(out, "tool_info")).collect()}
     import_jobs.phone_post_import(spark, root, out)
-    second = {(r[0], r[1]): tuple(r) for r in spark.read.parquet(os.path.join(out, "tool_info", "current")).collect()}
+    second = {(r[0], r[1]): tuple(r) for r in read_current(spark, os.path.join(out, "tool_info")).collect()}
     assert first == second and len(first) > 0
 
 
