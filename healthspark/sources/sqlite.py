@@ -219,7 +219,8 @@ def land_once(rows: DataFrame, target: str) -> DataFrame:
 
 
 def schema_from_declared(descriptors: DataFrame, table: str) -> str:
-    """DDL of one table from its declared descriptors (first declaration per name).
+    """DDL of one table from its declared descriptors (per column name, the
+    lowest position and the type declared by the earliest export id).
 
     The descriptors are reduced by Spark to one row per column before they
     reach the driver, so this is bounded by the table's width.
@@ -227,7 +228,7 @@ def schema_from_declared(descriptors: DataFrame, table: str) -> str:
     cols = (
         descriptors.filter(F.col("table_name") == table)
         .groupBy("name")
-        .agg(F.min("cid").alias("cid"), F.first("type").alias("type"))
+        .agg(F.min("cid").alias("cid"), F.min_by("type", "export_id").alias("type"))
         .orderBy("cid")
         .collect()
     )
