@@ -167,11 +167,21 @@ def stage_scale(
 
 
 def stage_cloud_days(
-    summaries: DataFrame, batches: DataFrame, order_by: str = "exported_at"
+    summaries: DataFrame,
+    batches: DataFrame,
+    order_by: str = "exported_at",
+    cluster_by: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """All columns of the days of each subject's latest cloud export."""
+    """All columns of the days of each subject's latest cloud export.
+
+    ``cluster_by`` works as in :func:`stage_pedometer`.
+    """
     chosen = latest_exports(batches, "gfit", ("subject_id",), order_by)
-    return rows_of_exports(summaries, chosen).dropDuplicates(["export_id", "day_date"])
+    rows = rows_of_exports(summaries, chosen)
+    if not cluster_by:
+        return rows.dropDuplicates(["export_id", "day_date"])
+    rows = rows.withColumns(cluster_by).repartition(*[F.col(c) for c in cluster_by])
+    return rows.dropDuplicates([*cluster_by, "export_id", "day_date"])
 
 
 def cloud_daily_summary(staged_days: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ one (``received_at``), which the streaming jobs use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from healthspark.operators import counters, staging, steps, weight
 
@@ -40,9 +41,21 @@ def cloud_daily_summary(t) -> DataFrame:
 
 
 def cloud_weight_summary(t, order_by: str = "exported_at") -> DataFrame:
-    return weight.cloud_weight_summary(
-        staged_cloud_days(t, order_by), t.cloud_weights, t.export_batches, order_by
+    """Cloud days joined to their weighing.
+
+    Only days with a weight id can join, and copies of a day share it, so
+    days are filtered and de-duplicated inside the (export, weight id)
+    partitioning the join uses; the weights are de-duplicated on the same
+    keys, and a sort-merge join needs no further exchange.
+    """
+    keys = {"export_id": F.col("export_id"), "weight_id": F.col("weight_id")}
+    days = staging.stage_cloud_days(
+        t.cloud_daily_summaries.filter(F.col("weight_id").isNotNull()),
+        t.export_batches,
+        order_by,
+        cluster_by=keys,
     )
+    return weight.cloud_weight_summary(days, t.cloud_weights, t.export_batches, order_by)
 
 
 def hourly_steps(t) -> DataFrame:
