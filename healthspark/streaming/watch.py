@@ -57,8 +57,7 @@ def ingest_heart_lines(
     rejects_path = os.path.join(state_dir, "rejects")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        files = watch.discover_export_files(batch)
-        valid, rejects = watch.split_heart_lines(batch, files)
+        valid, rejects = watch.split_heart_lines(batch)
         fresh = _new_only(valid, _stored(spark, heart_path))
         fresh_rejects = _new_only(rejects, _stored(spark, rejects_path))
         fresh_rejects.write.mode("append").partitionBy("subject_id").parquet(rejects_path)
