@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthspark.functions.expressions import hour_timestamp
-from healthspark.operators import counters, datasets, provenance
+from healthspark.operators import counters, datasets, provenance, staging
 from healthspark.operators.staging import PEDOMETER_COLUMNS
 from healthspark.plans import models
 from healthspark.sources.outputs import publish, read_current_or_none
@@ -185,7 +185,8 @@ def layer_models(t) -> dict[str, DataFrame]:
         "cloud_weight_summary": models.cloud_weight_summary(t),
         "hourly_steps": counters.hourly_steps(pedometer),
         "counter_gaps": counters.counter_gaps(
-            models.extract_pedometer(t, cluster_by=counters.id_clusters())
+            models.extract_pedometer(t, cluster_by=counters.id_clusters()),
+            staging.latest_pedometer_rows(t.pedometer_hours, t.export_batches),
         ),
         "daily_steps_build": models.daily_steps(t),
         "weight_history_build": models.weight_history(t),

@@ -108,7 +108,8 @@ def model_frames(t) -> dict:
             },
         ),
         "counter_gaps": counters.counter_gaps(
-            models.extract_pedometer(t, cluster_by=counters.id_clusters())
+            models.extract_pedometer(t, cluster_by=counters.id_clusters()),
+            staging.latest_pedometer_rows(t.pedometer_hours, t.export_batches),
         ),
     }
     for name, record_type in PHONE_MODELS.items():
