@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PROVENANCE_COLUMNS = ("subject_id", "tool_name", "latest_version", "creation_time", "latest_import")
@@ -45,34 +45,52 @@ def upsert_provenance(stored: DataFrame | None, imports: DataFrame) -> DataFrame
     )
 
 
+# Width of the time buckets that bound the late-export band join.
+TRANSIT_BUCKET_SECONDS = 7 * 86400
+
+
 def late_exports(batches: DataFrame) -> DataFrame:
     """Exports overtaken by a newer export of the same subject, source and
     device that arrived earlier.
 
-    Per group, exports are ordered by arrival; each export compares its
-    ``exported_at`` with those of the exports that arrived before it.  The
-    group is one device's export metadata (one row per export file).
+    f overtakes e when ``exported_at(f) > exported_at(e)`` and
+    ``received_at(f) < received_at(e)``.  A file is made before it lands,
+    so such an f was made while e was in transit: the join matches e only
+    with exports made in the weekly buckets spanning e's transit, never all
+    pairs of a device.  The rare exports stamped as made after they landed
+    are matched against their whole group instead, so the count stays exact.
     """
     group = ["subject_id", "source", "device_id"]
-    w = (
-        Window.partitionBy(*group)
-        .orderBy("received_at", "export_id")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    earlier = batches.withColumn(
-        "earlier", F.collect_list(F.struct("received_at", "exported_at")).over(w)
+    cols = ["export_id", *group, "exported_at", "received_at"]
+    b = batches.select(*cols)
+    w = F.lit(TRANSIT_BUCKET_SECONDS)
+    made = F.floor(F.unix_seconds("exported_at") / w)
+    landed = F.floor(F.unix_seconds("received_at") / w)
+    transit = b.withColumn(
+        "bucket",
+        F.explode(F.when(landed >= made, F.sequence(made, landed)).otherwise(F.array())),
     )
-    overtaken = F.size(
-        F.filter(
-            "earlier",
-            lambda x: (x["received_at"] < F.col("received_at"))
-            & (x["exported_at"] > F.col("exported_at")),
+    consistent = b.filter(F.col("exported_at") <= F.col("received_at"))
+    odd = b.filter(F.col("exported_at") > F.col("received_at"))
+
+    def overtakes(e: DataFrame, f: DataFrame, on_bucket: bool) -> DataFrame:
+        e, f = e.alias("e"), f.alias("f")
+        cond = (
+            (F.col("e.subject_id") == F.col("f.subject_id"))
+            & (F.col("e.source") == F.col("f.source"))
+            & F.col("e.device_id").eqNullSafe(F.col("f.device_id"))
+            & (F.col("f.exported_at") > F.col("e.exported_at"))
+            & (F.col("f.received_at") < F.col("e.received_at"))
         )
+        if on_bucket:
+            cond = cond & (F.col("e.bucket") == F.col("f.bucket"))
+        return e.join(f, cond).select(F.col("e.export_id").alias("export_id"), F.col("f.export_id").alias("by"))
+
+    pairs = overtakes(transit, consistent.withColumn("bucket", made), True).unionByName(
+        overtakes(b, odd, False)
     )
-    return (
-        earlier.select(
-            "export_id", "subject_id", "source", "exported_at", "received_at",
-            overtaken.cast("bigint").alias("overtaken_by"),
-        )
-        .filter(F.col("overtaken_by") > 0)
+    counts = pairs.groupBy("export_id").agg(F.count_distinct("by").alias("overtaken_by"))
+    return b.join(counts, "export_id").select(
+        "export_id", "subject_id", "source", "exported_at", "received_at",
+        F.col("overtaken_by").cast("bigint"),
     )

@@ -95,3 +95,34 @@ def test_nullability_difference_is_not_mergeable(spark):
 def test_disjoint_tables_merge(spark):
     r = _compat(spark, TAB_A, TAB_A, source_table="tab_b")
     assert (r["mergeable"], r["overlapping"], r["non_overlapping"]) == (True, [], ["tab_b"])
+
+
+def test_late_exports_band_join_equals_pairwise_count(spark):
+    from healthspark.operators.provenance import late_exports
+
+    d = dt.datetime
+    # Made-up export metadata: a device group, a group with no device, a
+    # long transit and a row stamped as made after it landed.
+    rows = [
+        (1, 7, "paseo", 9, d(2024, 1, 1), d(2024, 3, 1)),
+        (2, 7, "paseo", 9, d(2024, 1, 10), d(2024, 1, 11)),
+        (3, 7, "paseo", 9, d(2024, 2, 20), d(2024, 2, 21)),
+        (4, 7, "paseo", 9, d(2024, 3, 5), d(2024, 2, 25)),
+        (5, 7, "gfit", None, d(2024, 1, 1), d(2024, 1, 20)),
+        (6, 7, "gfit", None, d(2024, 1, 5), d(2024, 1, 6)),
+        (7, 8, "gfit", None, d(2024, 1, 5), d(2024, 1, 6)),
+    ]
+    df = spark.createDataFrame(
+        rows, "export_id bigint, subject_id bigint, source string, device_id bigint, "
+        "exported_at timestamp, received_at timestamp",
+    )
+    want = {}
+    for e in rows:
+        n = sum(
+            1 for f in rows
+            if (f[1], f[2], f[3]) == (e[1], e[2], e[3]) and f[4] > e[4] and f[5] < e[5]
+        )
+        if n:
+            want[e[0]] = n
+    got = {r["export_id"]: r["overtaken_by"] for r in late_exports(df).collect()}
+    assert got == want == {1: 3, 5: 1}
