@@ -23,20 +23,24 @@ def extract_pedometer(t, order_by: str = "exported_at", cluster_by=None) -> Data
 
 
 def extract_phone(t, record_type: str, order_by: str = "exported_at", cluster_by=None) -> DataFrame:
+    """Distinct phone records of one type from each subject's latest phone export."""
     return staging.stage_phone(
         t.phone_records, t.export_batches, record_type, order_by, cluster_by
     )
 
 
 def extract_scale(t, order_by: str = "exported_at") -> DataFrame:
+    """Every measurement of each subject's latest scale export, one row per id."""
     return staging.stage_scale(t.scale_measurements, t.export_batches, order_by)
 
 
 def staged_cloud_days(t, order_by: str = "exported_at") -> DataFrame:
+    """All columns of the days of each subject's latest cloud export."""
     return staging.stage_cloud_days(t.cloud_daily_summaries, t.export_batches, order_by)
 
 
 def cloud_daily_summary(t) -> DataFrame:
+    """The day and five activity measures of the staged cloud days."""
     return staging.cloud_daily_summary(staged_cloud_days(t))
 
 
@@ -59,6 +63,7 @@ def cloud_weight_summary(t, order_by: str = "exported_at") -> DataFrame:
 
 
 def hourly_steps(t) -> DataFrame:
+    """The hour and steps of every staged counter row."""
     return counters.hourly_steps(extract_pedometer(t))
 
 
@@ -81,6 +86,7 @@ def phone_daily_steps(t) -> DataFrame:
 
 
 def cloud_daily_steps(t) -> DataFrame:
+    """Cloud days with a positive step count, tagged 'gfit'."""
     return steps.cloud_daily_steps(cloud_daily_summary(t))
 
 
@@ -90,14 +96,17 @@ def daily_steps(t) -> DataFrame:
 
 
 def phone_weight(t, order_by: str = "exported_at") -> DataFrame:
+    """Phone body-mass records as weight rows."""
     return weight.phone_weight(extract_phone(t, "BodyMass", order_by))
 
 
 def cloud_weight(t, order_by: str = "exported_at") -> DataFrame:
+    """Cloud daily average weights at 10:00 UTC as weight rows."""
     return weight.cloud_weight(cloud_weight_summary(t, order_by))
 
 
 def scale_weight(t, order_by: str = "exported_at") -> DataFrame:
+    """Scale readings of type 'weight' as weight rows."""
     return weight.scale_weight(extract_scale(t, order_by))
 
 
@@ -109,6 +118,7 @@ def weight_history(t, order_by: str = "exported_at") -> DataFrame:
 
 
 def typed_weight(t) -> DataFrame:
+    """The weight history with the UTC instant of each time text."""
     return weight.typed_weight(weight_history(t))
 
 

@@ -50,5 +50,6 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_current_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest published build, or None when nothing is published yet."""
     build = current_build(spark, path)
     return None if build is None else spark.read.parquet(build)

@@ -75,12 +75,14 @@ def _coercer(field: StructField):
 
 
 class ExportFile(InputPartition):
+    """One export file: the unit of parallel reading."""
     def __init__(self, path: str):
         super().__init__(path)
         self.path = path
 
 
 class SqliteExportReader(DataSourceReader):
+    """Streams one table out of each export file, coercing values."""
     def __init__(self, schema: StructType, options: dict):
         self.schema = schema
         self.table = options["table"]
@@ -167,6 +169,7 @@ class SqliteExportSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the SQLite export and schema data sources with the session."""
     spark.dataSource.register(SqliteExportSource)
     spark.dataSource.register(SqliteSchemaSource)
 

@@ -23,6 +23,7 @@ RAW_TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one raw table's Parquet dataset under a data-set folder."""
     return os.path.join(root, f"{name}.parquet")
 
 

@@ -70,6 +70,7 @@ def ingest_heart_lines(
 
 
 def read_heart(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The heart rows loaded so far by :func:`ingest_heart_lines`."""
     stored = _stored(spark, os.path.join(state_dir, "heart"))
     if stored is None:
         return spark.createDataFrame(
