@@ -76,6 +76,7 @@ def _coercer(field: StructField):
 
 class ExportFile(InputPartition):
     """One export file: the unit of parallel reading."""
+
     def __init__(self, path: str):
         super().__init__(path)
         self.path = path
@@ -83,6 +84,7 @@ class ExportFile(InputPartition):
 
 class SqliteExportReader(DataSourceReader):
     """Streams one table out of each export file, coercing values."""
+
     def __init__(self, schema: StructType, options: dict):
         self.schema = schema
         self.table = options["table"]

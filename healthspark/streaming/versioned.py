@@ -38,6 +38,7 @@ def bucket_of(col: str | Column, buckets: int) -> Column:
 
 class VersionedTable:
     """A bucketed table of immutable versions with a per-bucket commit log."""
+
     def __init__(
         self,
         spark: SparkSession,
