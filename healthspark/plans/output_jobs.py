@@ -133,6 +133,28 @@ def typed_outputs(spark: SparkSession, root: str) -> DataFrame:
     return weight.typed_weight(weight_history_build(spark, root))
 
 
+def weight_daily_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The last weight reading of each subject, local day and source.
+
+    The day is the first ten characters of the time text (the reading's own
+    local day, as for steps); the last reading is the one with the latest
+    UTC instant (ties: larger weight, then larger text).  ``readings``
+    counts the day's rows.  One keyed aggregate with partial aggregation.
+    """
+    typed = typed_outputs(spark, root)
+    last = F.struct("dt", "weight_kg")
+    order = F.struct("instant", "weight_kg", "dt")
+    return (
+        typed.groupBy(
+            "subject_id",
+            F.try_to_date(F.substring("dt", 1, 10), "yyyy-MM-dd").alias("day_date"),
+            "src",
+        )
+        .agg(F.max_by(last, order).alias("last"), F.count("*").alias("readings"))
+        .select("subject_id", "day_date", "src", "last.dt", "last.weight_kg", "readings")
+    )
+
+
 def profile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Non-null counts and type names of both outputs' columns per subject."""
     return profile.profile_counts(
@@ -273,3 +295,16 @@ UNION ALL SELECT 'weight', subject_id, 'weight_kg', count(weight_kg), 'double' F
   GROUP BY subject_id
 UNION ALL SELECT 'weight', subject_id, 'src', count(src), 'string' FROM w GROUP BY subject_id
 """
+
+WEIGHT_DAILY_LATEST_SQL = f"""
+SELECT subject_id, day_date, src, dt, weight_kg, readings FROM (
+  SELECT subject_id, TRY_CAST(try_strptime(substr(dt, 1, 10), '%Y-%m-%d') AS DATE) AS day_date,
+    src, dt, weight_kg,
+    count(*) OVER w0 AS readings,
+    row_number() OVER (w0 ORDER BY instant DESC NULLS LAST, weight_kg DESC NULLS LAST,
+                       dt DESC NULLS LAST) AS rn
+  FROM ({TYPED_OUTPUTS_SQL})
+  WINDOW w0 AS (PARTITION BY subject_id,
+                TRY_CAST(try_strptime(substr(dt, 1, 10), '%Y-%m-%d') AS DATE), src))
+WHERE rn = 1
+"""
