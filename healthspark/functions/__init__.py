@@ -7,7 +7,6 @@ from healthspark.functions.expressions import (
     hour_timestamp,
     lenient_long,
     lenient_double,
-    natural_length_key,
     natural_sort_key,
     offset_colon_text,
     parse_instant,
@@ -20,7 +19,6 @@ __all__ = [
     "hour_timestamp",
     "lenient_double",
     "lenient_long",
-    "natural_length_key",
     "natural_sort_key",
     "offset_colon_text",
     "parse_instant",

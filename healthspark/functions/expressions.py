@@ -20,8 +20,6 @@ INSTANT_TEXT = (
     r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-# Width digit runs are padded to for natural ordering of file names.
-NATURAL_DIGITS = 30
 
 
 def _col(c: Column | str) -> Column:
@@ -114,22 +112,24 @@ def epoch_seconds_wall_clock(ts_ntz: Column | str) -> Column:
     return F.unix_timestamp(_col(ts_ntz))
 
 
-def natural_length_key(c: Column | str) -> Column:
-    """Tie-breaker after :func:`natural_sort_key`: the lengths of the digit
-    runs in order, so runs of equal value compare by length (``2`` before
-    ``02``)."""
-    runs = F.regexp_extract_all(_col(c), F.lit("([0-9]+)"), 1)
-    return F.array_join(F.transform(runs, lambda r: F.lpad(F.length(r).cast("string"), 4, "0")), "")
-
-
 def natural_sort_key(c: Column | str) -> Column:
-    """Sort key comparing digit runs of a name by numeric value.
+    """Sort key comparing a name piece by piece, digit runs by numeric value.
 
-    Each run of digits is left-padded with zeros to ``NATURAL_DIGITS``
-    characters, so plain byte order of the key is natural order (``file 2``
-    before ``file 10``).  Names whose keys tie (``2`` and ``02``) are then
-    ordered by :func:`natural_length_key`.
+    The key is an array with an entry per run of digits or of other characters.
+    Digits compare by value, whatever their number, and equal values by length
+    (``file 2`` before ``file 02`` before ``file 10``); other runs compare in byte
+    order.  A later piece counts only if all earlier ones are equal.
     """
-    c = _col(c)
-    padded = F.regexp_replace(c, r"([0-9]+)", "0" * NATURAL_DIGITS + "$1")
-    return F.regexp_replace(padded, r"0*([0-9]{%d})" % NATURAL_DIGITS, "$1")
+    pieces = F.regexp_extract_all(_col(c), F.lit("([0-9]+|[^0-9]+)"), 1)
+
+    def entry(piece: Column) -> Column:
+        digits = piece.rlike("^[0-9]")
+        value = F.when(digits, F.ltrim(piece, F.lit("0"))).otherwise(piece)
+        return F.struct(
+            F.when(digits, 1).when(piece < "0", 0).otherwise(2).alias("kind"),
+            F.when(digits, F.length(value)).otherwise(0).alias("digits"),
+            value.alias("value"),
+            F.length(piece).alias("length"),
+        )
+
+    return F.transform(pieces, entry)

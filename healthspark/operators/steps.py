@@ -33,21 +33,26 @@ DAY = "__day"
 
 
 def day_clusters() -> dict:
-    """Clustering of counter rows by subject and local day."""
-    return {"subject_id": F.col("subject_id"), DAY: F.to_date(hour_timestamp("date", "hour"))}
+    """Clustering of counter rows by device and local day.
+
+    An account may own very many devices, so its hours must not meet by subject.
+    """
+    return {"device_id": F.col("device_id"), DAY: F.to_date(hour_timestamp("date", "hour"))}
 
 
 def pedometer_daily_steps_clustered(staged: DataFrame) -> DataFrame:
     """Daily sums of counter rows already clustered by ``day_clusters()``.
 
-    Grouping by exactly the clustering columns lets Spark reuse the
-    partitioning, so the sum adds no exchange.
+    Each device's day is summed inside that partitioning; only these few sums are
+    shuffled to add up the devices of a subject.
     """
     steps_in_hour = F.col("endSteps") - F.col("startSteps")
     return (
         staged.filter(steps_in_hour > 0)
+        .groupBy("device_id", DAY, "subject_id")
+        .agg(F.sum(steps_in_hour).alias("steps"))
         .groupBy("subject_id", DAY)
-        .agg(F.sum(steps_in_hour).cast("bigint").alias("step_count"))
+        .agg(F.sum("steps").cast("bigint").alias("step_count"))
         .select("subject_id", F.col(DAY).alias("day_date"), "step_count", F.lit("paseo").alias("src"))
     )
 

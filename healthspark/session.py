@@ -20,7 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not conf_dir:
-        if not sc.master.startswith("local"):
+        if sc.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         conf_dir = tempfile.mkdtemp(prefix="healthspark-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)

@@ -67,8 +67,8 @@ LAYOUT = {
 def land_partitioned(spark: SparkSession, src_root: str, dst_root: str) -> None:
     """Copy raw tables into ``dst_root`` in the partition layout.
 
-    Rows are clustered by the partition value and sorted inside each file by
-    the table's lookup keys, so Parquet min/max statistics prune row groups
+    Rows are dealt out in ranges of partition value and lookup keys, so that a
+    large partition is written by many tasks, and sorted inside each file, so Parquet min/max statistics prune row groups
     as well as partitions.  Tables without a layout are copied as they are.
     """
     from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def land_partitioned(spark: SparkSession, src_root: str, dst_root: str) -> None:
         if expr is not None:
             df = df.withColumn(col, F.expr(expr))
         (
-            df.repartition(col)
+            df.repartitionByRange(col, *sort_keys)
             .sortWithinPartitions(col, *sort_keys)
             .write.mode("errorifexists")
             .partitionBy(col)

@@ -11,13 +11,20 @@ file stream over that folder drives ``foreachBatch`` upserts:
 
 Arrival order is (``received_at``, ``export_id``).  Every upsert compares
 that order with what is stored, so the result does not depend on how files
-are cut into micro-batches.  Progress lives in the stream checkpoint, in
-each table's commit log and in a ledger of applied exports.
+are cut into micro-batches.
+
+The data rows of an export may land before or after its ``export_batches`` row.
+The raw tables are therefore listed afresh for every micro-batch, and an export
+counts as applied only once rows of it were found.  Until then it stays pending:
+every later micro-batch, and every later run, looks for it again.  Progress lives
+in the stream checkpoint, in each table's commit log and in a ledger of arrived
+and applied exports.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +41,9 @@ from pyspark.sql.types import (
 from healthspark.functions.expressions import hour_timestamp
 from healthspark.operators import counters, staging, steps, weight
 from healthspark.operators.staging import PEDOMETER_COLUMNS
-from healthspark.streaming.versioned import AppliedLedger, VersionedTable
+from healthspark.session import cut_lineage
+from healthspark.sources.tables import ExportTables
+from healthspark.streaming.versioned import ExportLedger, VersionedTable
 
 BATCH_SCHEMA = StructType(
     [
@@ -143,7 +152,7 @@ def refresh_daily(daily: DataFrame, merged: DataFrame, touched: DataFrame) -> Da
 def ingest_pedometer_exports(
     spark: SparkSession,
     arrivals: str,
-    hours: DataFrame,
+    hours: Callable[[], DataFrame],
     state_dir: str,
     files_per_batch: int | None = None,
     with_daily: bool = False,
@@ -151,25 +160,27 @@ def ingest_pedometer_exports(
 ):
     """Run the arrivals stream over every file available now.
 
+    ``hours`` reads the pedometer rows; it is called for every micro-batch.
     ``state_dir`` holds the stream checkpoint, the merged hours table, the
     applied-exports ledger and, with ``with_daily``, the daily steps table.
     Calling it again resumes after the last committed micro-batch.
     """
     merged = VersionedTable(spark, os.path.join(state_dir, "merged_hours"), MERGED_SCHEMA)
     daily = VersionedTable(spark, os.path.join(state_dir, "daily_steps"), DAILY_SCHEMA)
-    ledger = AppliedLedger(spark, state_dir)
-    hours = hours.select(*PEDOMETER_COLUMNS)
+    ledger = ExportLedger(spark, state_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = (
-            batch.filter(F.col("source") == "paseo")
-            .select("export_id", "subject_id", "received_at")
-            .join(ledger.before(batch_id), "export_id", "left_anti")
-            .dropDuplicates(["export_id"])
+        ledger.arrive(batch_id, batch.filter(F.col("source") == "paseo"))
+        waiting = ledger.pending(batch_id)
+        rows = cut_lineage(
+            hours().select(*PEDOMETER_COLUMNS).join(waiting.select("export_id", "received_at"), "export_id")
+            .dropDuplicates(["export_id", "_id"])
         )
-        # Only the buckets of the arriving exports' subjects are read and rewritten.
+        new = rows.select("export_id", "subject_id").distinct()
+        # Only the buckets of these exports' subjects are read and rewritten.
         buckets = merged.touched(new.select("subject_id"))
-        rows = hours.join(new.drop("subject_id"), "export_id").dropDuplicates(["export_id", "_id"])
+        if not buckets:
+            return
         before = merged.read(batch_id, buckets)
         merged.write(batch_id, upsert_hours(before, rows), buckets)
         if with_daily:
@@ -186,6 +197,7 @@ def ingest_pedometer_exports(
             )
         ledger.record(batch_id, new)
 
+    ledger.catch_up(apply, BATCH_SCHEMA)
     return run_stream(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir, every)
 
 
@@ -223,6 +235,15 @@ def weight_rows_of(tables, chosen: DataFrame) -> DataFrame:
     )
 
 
+def exports_with_weights(tables: ExportTables) -> DataFrame:
+    """Ids of exports of which rows have landed in a table that weights come from."""
+    parts = (tables.phone_records, tables.cloud_daily_summaries, tables.cloud_weights, tables.scale_measurements)
+    ids = parts[0].select("export_id")
+    for part in parts[1:]:
+        ids = ids.union(part.select("export_id"))
+    return ids.distinct()
+
+
 def ingest_weight_exports(
     spark: SparkSession,
     arrivals: str,
@@ -235,16 +256,23 @@ def ingest_weight_exports(
 
     Per micro-batch: the newest-arrived export per (subject, source) is
     updated, and only the (subject, source) pairs whose export changed are
-    rebuilt from the raw tables; every other row is carried over.
+    rebuilt from the raw tables; every other row is carried over.  A subject keeps
+    the earlier export until rows of the new one have landed.
     """
+    ledger = ExportLedger(spark, state_dir)
     current = VersionedTable(spark, os.path.join(state_dir, "current_exports"), CURRENT_SCHEMA)
     history = VersionedTable(spark, os.path.join(state_dir, "weight_history"), WEIGHT_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.filter(F.col("source").isin(*WEIGHT_SOURCES)).select(
-            *CURRENT_SCHEMA.fieldNames()
+        ledger.arrive(batch_id, batch.filter(F.col("source").isin(*WEIGHT_SOURCES)))
+        landed = ExportTables(tables.spark, tables.root)
+        arrived = cut_lineage(
+            ledger.pending(batch_id).join(exports_with_weights(landed), "export_id", "left_semi")
+            .select(*CURRENT_SCHEMA.fieldNames())
         )
         buckets = current.touched(arrived.select("subject_id"))
+        if not buckets:
+            return
         before = current.read(batch_id, buckets)
         after = (
             before.unionByName(arrived)
@@ -255,11 +283,13 @@ def ingest_weight_exports(
         current.write(batch_id, after, buckets)
         now = current.read(None, buckets)
         changed = now.join(before, ["subject_id", "source", "export_id"], "left_anti")
-        fresh = weight_rows_of(tables, changed)
+        fresh = weight_rows_of(landed, changed)
         pairs = changed.select("subject_id", F.col("source").alias("src"))
         kept = history.read(batch_id, buckets).join(pairs, ["subject_id", "src"], "left_anti")
         history.write(batch_id, kept.unionByName(fresh), buckets)
+        ledger.record(batch_id, arrived)
 
+    ledger.catch_up(apply, BATCH_SCHEMA)
     return run_stream(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir, every)
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DEFAULT_BUCKETS = 64
+COMMITS = "batch_id bigint, committed bigint, bucket int, has_rows boolean, folder string"
 
 
 def bucket_of(col: str | Column, buckets: int) -> Column:
@@ -59,10 +61,7 @@ class VersionedTable:
 
     def _manifest(self, batch_id: int | None) -> dict[int, str]:
         """Per bucket, the folder of the newest commit, if it holds rows."""
-        try:
-            log = self.spark.read.parquet(self.commits)
-        except AnalysisException:
-            return {}
+        log = read_if_written(self.spark, self.commits, COMMITS)
         if batch_id is not None:
             log = log.filter(F.col("batch_id") < batch_id)
         newest = F.struct("batch_id", "committed")
@@ -111,27 +110,62 @@ class VersionedTable:
         filled = {int(f.split("bucket=")[1].split("/")[0]) for f in files if "bucket=" in f}
         self.spark.createDataFrame(
             [(batch_id, time.time_ns(), b, b in filled, folder) for b in sorted(buckets | filled)],
-            "batch_id bigint, committed bigint, bucket int, has_rows boolean, folder string",
+            COMMITS,
         ).write.mode("append").parquet(self.commits)
 
 
-class AppliedLedger:
-    """Export ids applied per micro-batch, so a replay never applies twice."""
+ARRIVED = "export_id bigint, subject_id bigint, source string, received_at timestamp, batch_id bigint"
+
+
+class ExportLedger:
+    """Exports that arrived, and those applied, each with its micro-batch.
+
+    Both logs are only appended to.  A replayed micro-batch appends the same rows
+    again, which readers treat as one set, and it sees only what earlier
+    micro-batches applied, so that it gives the same tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = os.path.join(root, "_applied")
+        self.applied = os.path.join(root, "_applied")
+        self.arrived = os.path.join(root, "_arrived")
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        return read_if_written(self.spark, path, schema)
 
-    def before(self, batch_id: int) -> DataFrame:
-        try:
-            led = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "export_id bigint")
-        return led.filter(F.col("batch_id") < batch_id).select("export_id").distinct()
+    def arrive(self, batch_id: int, exports: DataFrame) -> None:
+        """Note the exports of a micro-batch (``export_id, subject_id, source, received_at``)."""
+        columns = ("export_id", "subject_id", "source", "received_at")
+        noted = exports.select(*columns).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        noted.write.mode("append").parquet(self.arrived)
+
+    def pending(self, batch_id: int) -> DataFrame:
+        """Exports that arrived up to this micro-batch and were not applied before it."""
+        arrived = self._read(self.arrived, ARRIVED).filter(F.col("batch_id") <= batch_id)
+        done = self._read(self.applied, "export_id bigint, batch_id bigint").filter(F.col("batch_id") < batch_id)
+        return arrived.join(done, "export_id", "left_anti").drop("batch_id").dropDuplicates(["export_id"])
 
     def record(self, batch_id: int, exports: DataFrame) -> None:
-        """Append the batch's export ids; a replay appends them again, which
-        readers treat as the same set."""
-        exports.select("export_id").distinct().withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        ).write.mode("append").parquet(self.path)
+        """Mark exports as applied by a micro-batch."""
+        done = exports.select("export_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        done.write.mode("append").parquet(self.applied)
+
+    def catch_up(self, apply: Callable[[DataFrame, int], None], schema: StructType) -> None:
+        """Run the last micro-batch again, without arrivals, if exports still wait for rows.
+
+        It starts from the tables before that micro-batch, as a replay does.
+        """
+        arrived = self._read(self.arrived, ARRIVED)
+        last = arrived.agg(F.max("batch_id")).first()[0]
+        if last is not None and not self.pending(last + 1).isEmpty():
+            apply(self.spark.createDataFrame([], schema), last)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A Parquet log, or an empty table if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -6,7 +6,6 @@ from healthspark.functions.expressions import (
     hour_timestamp,
     lenient_double,
     lenient_long,
-    natural_length_key,
     natural_sort_key,
     offset_colon_text,
     parse_instant,
@@ -71,7 +70,7 @@ def test_natural_sort_key_orders_digit_runs_by_value(spark):
     names = ["HeartRateRecord 10.csv", "HeartRateRecord 2.csv", "HeartRateRecord 1.csv", "a9b", "a10a",
              "f02", "f2", "f1"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
-    got = [r[0] for r in df.orderBy(natural_sort_key("n"), natural_length_key("n"), "n").collect()]
+    got = [r[0] for r in df.orderBy(natural_sort_key("n")).collect()]
     assert got == [
         "HeartRateRecord 1.csv",
         "HeartRateRecord 2.csv",
@@ -82,3 +81,10 @@ def test_natural_sort_key_orders_digit_runs_by_value(spark):
         "f2",
         "f02",
     ]
+
+
+def test_natural_sort_key_compares_equal_values_before_later_pieces(spark):
+    names = ["02a", "2b", "1" + "0" * 40, "9" * 40, "a10", "a9", "a"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = [r[0] for r in df.orderBy(natural_sort_key("n")).collect()]
+    assert got == ["2b", "02a", "9" * 40, "1" + "0" * 40, "a", "a9", "a10"]

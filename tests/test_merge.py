@@ -62,39 +62,25 @@ SCHEMAS = "export_id bigint, table_name string, cid bigint, name string, type st
 BATCHES = "export_id bigint, subject_id bigint, source string, device_id bigint, exported_at timestamp"
 
 
-def _compat(spark, target_cols, source_cols, source_table="tab_a"):
-    rows = [(1, "tab_a", *c) for c in target_cols] + [(2, source_table, *c) for c in source_cols]
-    rows.append((2, "sqlite_sequence", 0, "name", "", 0, 0))
-    schemas = spark.createDataFrame(rows, SCHEMAS)
-    batches = spark.createDataFrame(
-        [(1, 7, "openscale", None, dt.datetime(2024, 1, 1)), (2, 7, "openscale", None, dt.datetime(2024, 1, 2))],
-        BATCHES,
-    )
-    inv = datasets.schema_inventory(schemas, batches)
-    return datasets.compatibility(inv, batches).collect()[0]
-
-
-TAB_A = [(0, "a", "REAL", 1, 1), (1, "b", "TEXT", 0, 0), (2, "c", "REAL", 0, 0)]
-
-
-def test_same_schema_listed_in_another_order_is_mergeable(spark):
-    r = _compat(spark, TAB_A, list(reversed(TAB_A)))
-    assert (r["mergeable"], r["overlapping"], r["non_overlapping"], r["failed_table"]) == (
-        True, ["tab_a"], [], None
-    )
-
-
-def test_nullability_difference_is_not_mergeable(spark):
-    target = TAB_A[:2] + [(2, "c", "REAL", 1, 0)]
-    r = _compat(spark, target, TAB_A)
-    assert (r["mergeable"], r["overlapping"], r["non_overlapping"], r["failed_table"]) == (
-        False, [], [], "tab_a"
-    )
-
-
-def test_disjoint_tables_merge(spark):
-    r = _compat(spark, TAB_A, TAB_A, source_table="tab_b")
-    assert (r["mergeable"], r["overlapping"], r["non_overlapping"]) == (True, [], ["tab_b"])
+def test_later_exports_compare_with_the_first_of_their_group(spark):
+    hours = [(0, "_id", "INTEGER", 0, 1), (1, "date", "INTEGER", 0, 0), (2, "endSteps", "INTEGER", 0, 0)]
+    as_text = [*hours[:2], (2, "endSteps", "TEXT", 0, 0)]
+    scale = [(0, "id", "INTEGER", 1, 1), (1, "value", "REAL", 0, 0)]
+    # Made-up exports of one pedometer; the second lists its columns in another order.
+    tables = {
+        11: {"hours": hours, "activityType": scale},
+        12: {"hours": hours[::-1], "tool_info": scale},
+        13: {"hours": as_text, "activityType": scale[:1]},
+        14: {"openscale_measurements": scale},
+    }
+    rows = [(e, name, *c) for e, found in tables.items() for name, columns in found.items() for c in columns]
+    batches = [(e, 5, "paseo", 3, dt.datetime(2024, 2, e)) for e in tables]
+    schemas, made = spark.createDataFrame(rows, SCHEMAS), spark.createDataFrame(batches, BATCHES)
+    got = datasets.compatibility(datasets.schema_inventory(schemas, made), made)
+    merged = {r.export_id: (r.target_export_id, r.overlapping, r.non_overlapping) for r in got.collect() if r.mergeable}
+    assert merged == {12: (11, ["hours"], ["tool_info"]), 14: (11, [], ["openscale_measurements"])}
+    failed = {r.export_id: (r.overlapping, r.non_overlapping, r.failed_table) for r in got.collect() if not r.mergeable}
+    assert failed == {13: ([], [], "activityType")}
 
 
 def test_late_exports_band_join_equals_pairwise_count(spark):

@@ -39,17 +39,17 @@ def test_late_older_export_overwrites_and_restart_resumes(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "arrivals")
     state = os.path.join(scratch_dir, "state")
     _write(spark, landing, [_batch(1, 7, "paseo", 9, d(2024, 3, 1), d(2024, 3, 1, 1))], BATCH)
-    sx.ingest_pedometer_exports(spark, landing, hours, state, 1, with_daily=True)
+    sx.ingest_pedometer_exports(spark, landing, lambda: hours, state, 1, with_daily=True)
     _write(spark, landing, [_batch(2, 7, "paseo", 9, d(2024, 3, 3), d(2024, 3, 3, 1))], BATCH)
-    sx.ingest_pedometer_exports(spark, landing, hours, state, 1, with_daily=True)
+    sx.ingest_pedometer_exports(spark, landing, lambda: hours, state, 1, with_daily=True)
     # Export 3 is older than export 2 but arrives last, so its row wins.
     _write(
         spark, landing,
         [_batch(3, 7, "paseo", 9, d(2024, 3, 2), d(2024, 3, 4)), _batch(4, 7, "gfit", None, d(2024, 3, 2), d(2024, 3, 4))],
         BATCH,
     )
-    sx.ingest_pedometer_exports(spark, landing, hours, state, 1, with_daily=True)
-    sx.ingest_pedometer_exports(spark, landing, hours, state, 1, with_daily=True)
+    sx.ingest_pedometer_exports(spark, landing, lambda: hours, state, 1, with_daily=True)
+    sx.ingest_pedometer_exports(spark, landing, lambda: hours, state, 1, with_daily=True)
     merged = sorted(
         (r["_id"], r["export_id"], r["endSteps"]) for r in sx.read_merged_hours(spark, state).collect()
     )
@@ -116,3 +116,27 @@ def test_versioned_table_commits_buckets_and_survives_replay(spark, scratch_dir)
     gone = t.touched(spark.createDataFrame([(2,)], "subject_id bigint"))
     t.write(2, t.read(2, gone).filter("subject_id <> 2"), gone)
     assert sorted(r[0] for r in t.read().collect()) == [1, 3]
+
+
+def test_rows_landing_after_their_export_are_merged(spark, scratch_dir):
+    d = dt.datetime
+    landing, state, path = (os.path.join(scratch_dir, n) for n in ("arrivals", "state", "hours"))
+
+    def run():
+        sx.ingest_pedometer_exports(spark, landing, lambda: spark.read.schema(HOURS).parquet(path), state, 1, with_daily=True)
+        return sorted((r["_id"], r["export_id"]) for r in sx.read_merged_hours(spark, state).collect())
+
+    _write(spark, path, [(1, 7, 9, 1, 20240301, 8, 0, 100)], HOURS)
+    _write(spark, landing, [_batch(e, 7, "paseo", 9, d(2024, 3, e), d(2024, 3, e, 1)) for e in (1, 2)], BATCH)
+    assert run() == [(1, 1)]
+    # The second export's rows land without a new arrival, and a restart finds them.
+    _write(spark, path, [(2, 7, 9, 2, 20240302, 8, 100, 150)], HOURS)
+    assert run() == [(1, 1), (2, 2)]
+    assert run() == [(1, 1), (2, 2)]
+    # Rows of the third land before its arrival row.
+    _write(spark, path, [(3, 7, 9, 2, 20240302, 8, 100, 160)], HOURS)
+    assert run() == [(1, 1), (2, 2)]
+    _write(spark, landing, [_batch(3, 7, "paseo", 9, d(2024, 3, 3), d(2024, 3, 3, 1))], BATCH)
+    assert run() == [(1, 1), (2, 3)]
+    daily = {r["day_date"]: r["step_count"] for r in sx.read_daily_steps(spark, state).collect()}
+    assert daily == {dt.date(2024, 3, 1): 100, dt.date(2024, 3, 2): 60}
