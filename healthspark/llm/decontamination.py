@@ -49,7 +49,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]):
         words = text_words([text for _, text in items])
         kept = [(i, w) for (i, _), w in zip(items, words) if len(w)]
-        lengths = np.array([len(w) for _, w in kept])
+        lengths = np.array([len(w) for _, w in kept], dtype=np.int64)
         #: Passages are as long as the longest item, and half of each is in the next.
         self.step = max(16, -(-int(lengths.max(initial=0)) // 2))
         self.terms, term = np.unique(np.concatenate([w for _, w in kept] or [np.empty(0, U64)]), return_inverse=True)

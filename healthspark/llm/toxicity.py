@@ -32,6 +32,7 @@ LEXICONS = 3
 ENTRY_TEXTS = 4
 ENTRY_PRECISION = 0.8
 TOXIC_FROM = 0.3
+BIAS = 10.0
 KINDS = 1 + len(BEGINNINGS)
 
 
@@ -133,11 +134,12 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, rows: int = TR
         votes[i, found[found >= 0]] = True
     votes = np.concatenate((votes, np.array([row.as_py() for row in table["votes"]])), axis=1)
     chance = posterior_labels(votes[:, votes.any(axis=0)])
-    # Bucket BUCKETS is a constant feature, the bias.
-    examples = [(np.append(buckets, BUCKETS), np.ones(len(buckets) + 1)) for buckets in features]
+    # Bucket BUCKETS is a constant feature, the bias.  Its size lets it learn first, so
+    # that ordinary words need no weights and a text without words is not toxic.
+    examples = [(np.append(buckets, BUCKETS), np.append(np.ones(len(buckets)), BIAS)) for buckets in features]
     learned = learn_weights(examples, np.stack((1 - chance, chance), axis=1), BUCKETS + 1, rate=0.1, l1=1.5, l2=0.1)
     weights = learned[:, 1] - learned[:, 0]
-    return ToxicityModel(weights[:-1], float(weights[-1]))
+    return ToxicityModel(weights[:-1], BIAS * float(weights[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
