@@ -175,11 +175,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = cut_lineage(texts.mapInArrow(_sketch, SKETCH_SCHEMA))
     known = sketches.where("doc_id is not null and n_shingles > 0")
-    copies = known.select(
-        "doc_id", F.min("doc_id").over(Window.partitionBy("n_shingles", "set_a", "set_b")).alias("first")
+    # Copies are counted before they are shuffled, and joined, so that a group of very
+    # many never has to fit into one task.
+    same = ["n_shingles", "set_a", "set_b"]
+    firsts = known.groupBy(same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    moved = cut_lineage(
+        known.select("doc_id", *same).join(firsts.where("first < last"), same).where("doc_id != first")
+        .select("doc_id", "first").distinct()
     )
-    # A repeated doc_id with several texts has a row for each.
-    moved = cut_lineage(copies.where("doc_id != first").distinct())
     ends = Window.partitionBy("key")
     shared = (
         known.select("doc_id", F.explode("keys").alias("key"))
