@@ -179,8 +179,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     # many never has to fit into one task.
     same = ["n_shingles", "set_a", "set_b"]
     firsts = known.groupBy(same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    firsts = cut_lineage(firsts.where("first < last"))  # apart from the join, which can then split a group
     moved = cut_lineage(
-        known.select("doc_id", *same).join(firsts.where("first < last"), same).where("doc_id != first")
+        known.select("doc_id", *same).join(firsts, same).where("doc_id != first")
         .select("doc_id", "first").distinct()
     )
     ends = Window.partitionBy("key")
