@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from healthspark.operators import counters
 from healthspark.plans import models
 from healthspark.plans.models import HOUR_TIMESTAMP_SQL, HOURLY_STEPS_SQL, STAGED_PEDOMETER_SQL
+from healthspark.sources.outputs import output_folder
 from healthspark.sources.tables import ExportTables
 from healthspark.sources.tsv import write_subject_tsv
 
@@ -110,13 +109,12 @@ def export_tsv(
 ) -> DataFrame:
     """Hourly steps in a day range, one TSV file per subject.
 
-    Returns ``subject_id, line, time, steps``; when ``out_dir`` is given,
-    also writes ``<out_dir>/subject_id=<n>/part-*.tsv`` with a ``time``,
-    ``steps`` header.  A bad range raises before anything is written.
+    Returns ``subject_id, line, time, steps`` and writes
+    ``<out_dir>/subject_id=<n>/part-*.csv``, tab-separated with a ``time``,
+    ``steps`` header; without ``out_dir`` that is a fresh folder.  A bad range raises before anything is written.
     """
     lines = tsv_lines(spark, root, from_day, to_day)
-    if out_dir is not None:
-        write_subject_tsv(lines, os.path.join(out_dir))
+    write_subject_tsv(lines, output_folder(spark, "steps-tsv", out_dir))
     return lines
 
 

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthspark.operators import datasets
+from healthspark.operators import dataset_merge, datasets, migration
+from healthspark.session import cut_lineage
+from healthspark.sources.datasets import write_tables
+from healthspark.sources.declared import STORED_KEYS, table_names
+from healthspark.sources.outputs import output_folder, write_target
 from healthspark.sources.tables import ExportTables
 
 
@@ -33,32 +40,27 @@ def table_overlap(spark: SparkSession, root: str) -> DataFrame:
 def clone_dataset(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Descriptors of the seeded merge target of each group.
 
-    With ``target`` set, the clone is written there: the descriptors, and
-    the pedometer hours of cloned pedometer exports, keyed by export.
+    The clone is written to ``target``, by default a fresh folder: the descriptors,
+    and each cloned table with its stored rows.
     """
     t = ExportTables(spark, root)
     out = datasets.clone_descriptors(_inventory(t), t.export_batches)
-    if target:
-        from healthspark.sources.datasets import write_tables
-
-        write_tables(out.withColumn("export_id", F.col("target_export_id")), t, target)
+    target = output_folder(spark, "clone", target)
+    write_tables(out.withColumn("export_id", F.col("target_export_id")), t, target)
     return out
 
 
 def copy_new_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Tables each mergeable later export adds to its target.
 
-    With ``target`` set, each copied table is written under it with its
+    Each copied table is written under ``target``, by default a fresh folder, with its
     descriptors (key and not-null flags kept) and its stored rows.
     """
     t = ExportTables(spark, root)
     inv = _inventory(t)
     out = datasets.copied_tables(inv, t.export_batches)
-    if target:
-        from healthspark.sources.datasets import write_tables
-
-        desc = inv.join(out.select("export_id", "table_name", "target_export_id"), ["export_id", "table_name"])
-        write_tables(desc, t, target)
+    desc = inv.join(out.select("export_id", "table_name", "target_export_id"), ["export_id", "table_name"])
+    write_tables(desc, t, output_folder(spark, "copied-tables", target))
     return out
 
 
@@ -82,12 +84,79 @@ def scan_declared_sources(spark: SparkSession, root: str) -> DataFrame:
     return declared_sources(t.export_schemas, t.export_batches)
 
 
-def migration_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merged table schemas per group with columns added, not rejected."""
-    from healthspark.operators.migration import migrated_schema
+def dataset_merge_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge every table of each group's accepted exports under each conflict policy.
 
+    Returns one row per stored key and policy with the export its row came from; rows
+    of keyless tables all land and are counted per export.  Under ``target``, by default a
+    fresh folder, are the merged tables as ``<policy>/<table>`` (``keyless/<table>``
+    holds for every policy), their ``_descriptors``, the exports left out by the merge
+    plan (``skipped_exports``) and the tables refused by abort (``rejected_tables``).
+    """
     t = ExportTables(spark, root)
-    return migrated_schema(_inventory(t), t.export_batches)
+    target = output_folder(spark, "dataset-merge", target)
+    inv = _inventory(t)
+    plan = datasets.merge_plan(inv, t.export_batches)
+    skipped = plan.where("not accepted").select("export_id", "failed_table")
+    skipped = write_target(skipped, os.path.join(target, "skipped_exports"))
+    groups = datasets.merge_groups(inv, t.export_batches)
+    members = cut_lineage(dataset_merge.table_members(inv, groups.join(skipped, "export_id", "left_anti")))
+    write_target(dataset_merge.first_descriptors(inv, members), os.path.join(target, "_descriptors"))
+
+    keyed = {
+        stored: dataset_merge.declared_rows(t.get(stored), table_names(stored), members) for stored in STORED_KEYS
+    }
+    rejected = dataset_merge.rejected_tables(keyed, STORED_KEYS, members)
+    rejected = write_target(rejected, os.path.join(target, "rejected_tables"))
+    results = []
+    for stored, key in STORED_KEYS.items():
+        merged = {
+            "replace": dataset_merge.merge_rows(keyed[stored], key, "replace"),
+            "ignore": dataset_merge.merge_rows(keyed[stored], key, "ignore"),
+            "abort": dataset_merge.without_rejected(keyed[stored], key, rejected),
+        }
+        for policy, rows in merged.items():
+            rows = write_target(rows, os.path.join(target, policy, stored))
+            results.append(rows.select(
+                F.lit(policy).alias("policy"), "target_export_id", "table_name",
+                F.col(key).cast("string").alias("record_key"), "export_id", F.lit(1).cast("bigint").alias("row_count"),
+            ))
+    records = dataset_merge.declared_rows(t.phone_records, (), members).drop("merge_rank")
+    records = write_target(records, os.path.join(target, "keyless", "phone_records"))
+    counted = records.groupBy("target_export_id", "table_name", "export_id").agg(F.count("*").alias("row_count"))
+    policies = F.explode(F.array(F.lit("replace"), F.lit("ignore"), F.lit("abort"))).alias("policy")
+    results.append(counted.select(
+        policies, "target_export_id", "table_name", F.lit(None).cast("string").alias("record_key"), "export_id", "row_count"
+    ))
+    return reduce(DataFrame.unionByName, results)
+
+
+def migration_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge exports whose tables gained columns, instead of rejecting them.
+
+    One row per record of the merged tables: ``record`` lists name and value (as text) of
+    every column of the merged table, null where the record's export lacks it.  The last
+    export holding a key wins; records without a key all stay.  The merged tables'
+    ``schema`` and ``rows`` are written to ``target``, by default a fresh folder.
+    """
+    t = ExportTables(spark, root)
+    target = output_folder(spark, "migration", target)
+    inv = _inventory(t)
+    write_target(migration.migrated_schema(inv, t.export_batches), os.path.join(target, "schema"))
+    members = dataset_merge.table_members(inv, datasets.merge_groups(inv, t.export_batches))
+    layout = cut_lineage(migration.migrated_layout(inv, members))
+    merged = []
+    for stored in ("pedometer_hours", "phone_records", "scale_measurements"):
+        rows = dataset_merge.declared_rows(t.get(stored), table_names(stored), members)
+        key = STORED_KEYS.get(stored)
+        rows = dataset_merge.merge_rows(rows, key, "replace") if key else rows
+        columns = layout.select("export_id", "table_name", "columns", "declared")
+        merged.append(rows.join(columns, ["export_id", "table_name"]).select(
+            "subject_id", "target_export_id", "table_name",
+            (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("record_key"),
+            "export_id", migration.migrated_record(t.get(stored).columns).alias("record"),
+        ))
+    return write_target(reduce(DataFrame.unionByName, merged), os.path.join(target, "rows"))
 
 
 def namespace_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -1,22 +1,23 @@
 """Import jobs: pedometer transform and merge, phone post-import, layer build.
 
-These compose the operators into the importers' whole workflows.  Each
-returns a DataFrame describing its result; given an output folder it also
-writes the tables the workflow produces.  Inputs are never modified.
+These compose the operators into the importers' whole workflows.  Each writes
+the tables the workflow produces to its output folder, by default a fresh one,
+and returns its main result.  Inputs are never modified.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthspark.functions.expressions import hour_timestamp
-from healthspark.operators import counters, datasets, provenance, staging
+from healthspark.operators import counters, datasets, provenance, steps, weight
 from healthspark.operators.staging import PEDOMETER_COLUMNS
 from healthspark.plans import models
-from healthspark.sources.outputs import publish, read_current_or_none
+from healthspark.sources.outputs import output_folder, publish, read_current_or_none
 from healthspark.sources.tables import ExportTables
 
 TRACKED_COLUMNS = ("export_id", "subject_id", "device_id", "source_id", "start_hour", "steps_in_hour")
@@ -54,25 +55,24 @@ def pedometer_transform_exports(
 ) -> DataFrame:
     """Tracked hourly steps of every raw pedometer export.
 
-    Transformed exports are skipped and error-state exports refused.  With
-    ``out_dir``: ``paseo_tracked_steps`` and ``paseo_lost_steps`` (resets of
-    each export on its own) per raw export, the exports' ``stored_tables``
-    under ``paseo_`` names, an ``errors`` report and ``tool_info``.
+    Transformed exports are skipped and error-state exports refused.  Written are
+    the raw exports' ``paseo_hours``, their ``paseo_tracked_steps`` and
+    ``paseo_lost_steps`` (resets of each export on its own), the ``stored_tables``
+    names, an ``errors`` report and ``tool_info``.
     """
     t = ExportTables(spark, root)
     states = export_states(t)
     raw = states.filter(F.col("state") == "raw")
-    rows = _export_rows(t, raw)
-    tracked = _tracked(rows)
-    if out_dir is not None:
-        publish(tracked, os.path.join(out_dir, "paseo_tracked_steps"), ["export_id"])
-        publish(_lost_per_export(rows), os.path.join(out_dir, "paseo_lost_steps"), ["export_id"])
-        names = datasets.namespace_tables(t.export_schemas).join(raw, "export_id", "left_semi")
-        publish(names, os.path.join(out_dir, "stored_tables"))
-        publish(states.filter(F.col("state") == "error"), os.path.join(out_dir, "errors"))
-        done = states.filter(F.col("state") != "error").select("export_id")
-        _write_provenance(spark, t.export_batches.join(done, "export_id", "left_semi"), out_dir)
-    return tracked
+    out_dir = output_folder(spark, "pedometer-transform", out_dir)
+    hours = _export_rows(t, raw).sortWithinPartitions("export_id", "_id")
+    hours = spark.read.parquet(publish(hours, os.path.join(out_dir, "paseo_hours")))
+    publish(_lost_per_export(hours), os.path.join(out_dir, "paseo_lost_steps"))
+    names = datasets.namespace_tables(t.export_schemas).join(raw, "export_id", "left_semi")
+    publish(names, os.path.join(out_dir, "stored_tables"))
+    publish(states.filter(F.col("state") == "error"), os.path.join(out_dir, "errors"))
+    done = states.filter(F.col("state") != "error").select("export_id")
+    _write_provenance(spark, t.export_batches.join(done, "export_id", "left_semi"), out_dir)
+    return spark.read.parquet(publish(_tracked(hours), os.path.join(out_dir, "paseo_tracked_steps")))
 
 
 def _lost_per_export(rows: DataFrame) -> DataFrame:
@@ -104,8 +104,9 @@ def pedometer_merge_exports(
 
     A later export's row replaces the stored row with the same hour key
     ``(source_id, start_hour)``; rows whose hour is null never conflict and
-    all stay.  Error-state exports are skipped.  With ``out_dir`` the merged
-    table, per-export lost steps and provenance are written.
+    all stay.  Error-state exports are skipped.  The raw hours are merged the
+    same way by ``_id`` into ``paseo_hours``; per-export lost steps and provenance
+    are written beside them.
     """
     t = ExportTables(spark, root)
     states = export_states(t)
@@ -125,12 +126,14 @@ def pedometer_merge_exports(
         .dropDuplicates(["export_id", "source_id"])
     )
     merged = winners.unionByName(unplaced)
-    rows = _export_rows(t, usable)
-    if out_dir is not None:
-        publish(merged, os.path.join(out_dir, "paseo_tracked_steps"))
-        publish(_lost_per_export(rows), os.path.join(out_dir, "paseo_lost_steps"), ["export_id"])
-        _write_provenance(spark, t.export_batches.join(usable, "export_id", "left_semi"), out_dir)
-    return merged
+    hours = raw.join(order, "export_id").groupBy("device_id", "_id").agg(
+        F.max_by(F.struct(*PEDOMETER_COLUMNS), F.struct("exported_at", "export_id")).alias("w")
+    ).select("w.*")
+    out_dir = output_folder(spark, "pedometer-merge", out_dir)
+    publish(hours, os.path.join(out_dir, "paseo_hours"))
+    publish(_lost_per_export(_export_rows(t, usable)), os.path.join(out_dir, "paseo_lost_steps"))
+    _write_provenance(spark, t.export_batches.join(usable, "export_id", "left_semi"), out_dir)
+    return spark.read.parquet(publish(merged, os.path.join(out_dir, "paseo_tracked_steps")))
 
 
 def phone_post_import(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -150,28 +153,15 @@ def phone_post_import(spark: SparkSession, root: str, out_dir: str | None = None
         .select("export_id", "subject_id", "table_name",
                 datasets.stored_name("table_name", mapping).alias("stored_name"))
     )
-    if out_dir is not None:
-        publish(out, os.path.join(out_dir, "stored_tables"))
-        _write_provenance(
-            spark, t.export_batches.join(phone.select("export_id"), "export_id", "left_semi"), out_dir
-        )
-    return out
-
-
-LAYERS = {
-    "ext": (
-        "extract_body_mass", "extract_distance", "extract_flights", "extract_height",
-        "extract_sleep", "extract_step_count", "extract_scale", "extract_pedometer",
-        "cloud_daily_summary", "cloud_weight_summary",
-    ),
-    "cln": ("hourly_steps", "counter_gaps"),
-    "out": ("daily_steps_build", "weight_history_build"),
-}
-
-
-def layer_models(t) -> dict[str, DataFrame]:
-    """The fourteen models of the three layers, lazily."""
-    pedometer = models.extract_pedometer(t)
+    out_dir = output_folder(spark, "phone-import", out_dir)
+    _write_provenance(
+        spark, t.export_batches.join(phone.select("export_id"), "export_id", "left_semi"), out_dir
+    )
+    return spark.read.parquet(publish(out, os.path.join(out_dir, "stored_tables")))
+
+
+def staged_models(t) -> dict[str, DataFrame]:
+    """The staged models, each from the raw tables."""
     return {
         "extract_body_mass": models.extract_phone(t, "BodyMass"),
         "extract_distance": models.extract_phone(t, "DistanceWalkingRunning"),
@@ -180,40 +170,56 @@ def layer_models(t) -> dict[str, DataFrame]:
         "extract_sleep": models.extract_phone(t, "SleepAnalysis"),
         "extract_step_count": models.extract_phone(t, "StepCount"),
         "extract_scale": models.extract_scale(t),
-        "extract_pedometer": pedometer,
+        "extract_pedometer": models.extract_pedometer(t),
         "cloud_daily_summary": models.cloud_daily_summary(t),
         "cloud_weight_summary": models.cloud_weight_summary(t),
-        "hourly_steps": counters.hourly_steps(pedometer),
-        "counter_gaps": counters.counter_gaps(
-            models.extract_pedometer(t, cluster_by=counters.id_clusters()),
-            staging.latest_pedometer_rows(t.pedometer_hours, t.export_batches),
+    }
+
+
+def clean_models(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The clean models, from the staged ones."""
+    hours = staged["extract_pedometer"]
+    return {"hourly_steps": counters.hourly_steps(hours), "counter_gaps": counters.counter_gaps(hours)}
+
+
+def output_models(staged: dict[str, DataFrame], clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The output models, from the staged and clean ones."""
+    return {
+        "daily_steps_build": steps.daily_steps(
+            steps.pedometer_daily_steps(clean["hourly_steps"]),
+            steps.phone_daily_steps(staged["extract_step_count"]),
+            steps.cloud_daily_steps(staged["cloud_daily_summary"]),
+        ),
+        "weight_history_build": weight.weight_history(
+            weight.phone_weight(staged["extract_body_mass"]),
+            weight.cloud_weight(staged["cloud_weight_summary"]),
+            weight.scale_weight(staged["extract_scale"]),
         ),
-        "daily_steps_build": models.daily_steps(t),
-        "weight_history_build": models.weight_history(t),
     }
 
 
 def layer_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Row counts of the fourteen models; with ``out_dir`` each model is
-    published as a new build of ``out_dir/<layer>/<model>`` (replacing the
-    earlier build for readers) and counted there."""
-    t = ExportTables(spark, root)
-    frames = layer_models(t)
+    """Build the fourteen models layer by layer and return their row counts.
+
+    Each model is published as the newest build of ``out_dir/<layer>/<model>``; later
+    layers read the stored tables of earlier ones, so raw tables are read for the
+    staged models only.
+    """
+    out_dir = output_folder(spark, "layers", out_dir)
     counts = []
-    for layer, names in LAYERS.items():
-        for name in names:
-            df = frames[name]
-            if out_dir is not None:
-                df = spark.read.parquet(publish(df, os.path.join(out_dir, layer, name)))
-            counts.append(
-                df.agg(F.count("*").alias("row_count")).select(
-                    F.lit(layer).alias("layer"), F.lit(name).alias("model"), "row_count"
-                )
-            )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+
+    def store(layer: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        stored = {}
+        for name, df in frames.items():
+            stored[name] = spark.read.parquet(publish(df, os.path.join(out_dir, layer, name)))
+            labels = F.lit(layer).alias("layer"), F.lit(name).alias("model")
+            counts.append(stored[name].agg(F.count("*").alias("row_count")).select(*labels, "row_count"))
+        return stored
+
+    staged = store("ext", staged_models(ExportTables(spark, root)))
+    clean = store("cln", clean_models(staged))
+    store("out", output_models(staged, clean))
+    return reduce(DataFrame.unionByName, counts)
 
 
 PEDOMETER_TRANSFORM_EXPORTS_SQL = f"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthspark.operators import merge, provenance
 from healthspark.operators.staging import PEDOMETER_COLUMNS, PHONE_COLUMNS
-from healthspark.sources.outputs import publish, read_current_or_none
+from healthspark.sources.outputs import output_folder, publish, read_current_or_none, write_target
 from healthspark.sources.tables import ExportTables
 
 PEDOMETER_KEY = ("subject_id", "device_id", "_id")
@@ -21,24 +23,18 @@ def _pedometer(t) -> tuple[DataFrame, DataFrame]:
     return rows, order
 
 
-def write_target(df: DataFrame, path: str) -> DataFrame:
-    """Write a merge result to a new target folder; inputs stay untouched."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def merge_replace(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Pedometer exports merged per subject: the last export's row wins."""
     rows, order = _pedometer(ExportTables(spark, root))
     out = merge.merge_by_order(rows, order, PEDOMETER_KEY, "replace")
-    return write_target(out, target) if target else out
+    return write_target(out, output_folder(spark, "merge-replace", target))
 
 
 def merge_ignore(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Pedometer exports merged per subject: the first export's row stays."""
     rows, order = _pedometer(ExportTables(spark, root))
     out = merge.merge_by_order(rows, order, PEDOMETER_KEY, "ignore")
-    return write_target(out, target) if target else out
+    return write_target(out, output_folder(spark, "merge-ignore", target))
 
 
 def merge_abort_with_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -47,9 +43,16 @@ def merge_abort_with_report(spark: SparkSession, root: str) -> tuple[DataFrame,
     return merge.merge_abort(rows, order, ("device_id", "_id"), ("subject_id",), "hours")
 
 
-def merge_abort(spark: SparkSession, root: str) -> DataFrame:
-    """Pedometer exports merged per subject; a conflicting export is rejected."""
-    return merge_abort_with_report(spark, root)[0]
+def merge_abort(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Pedometer exports merged per subject; a conflicting export is rejected.
+
+    Writes the merged rows to ``hours`` and the rejected exports, with their number
+    of conflicting keys, to ``rejected_exports`` under the target folder.
+    """
+    merged, report = merge_abort_with_report(spark, root)
+    target = output_folder(spark, "merge-abort", target)
+    write_target(report, os.path.join(target, "rejected_exports"))
+    return write_target(merged, os.path.join(target, "hours"))
 
 
 def merge_keyless(spark: SparkSession, root: str) -> DataFrame:
@@ -89,18 +92,15 @@ def phone_records_dedup(spark: SparkSession, root: str, out_path: str | None = N
             F.count("*").alias("copies"),
         )
     )
-    if out_path:
-        return spark.read.parquet(publish(out, out_path))
-    return out
+    return spark.read.parquet(publish(out, output_folder(spark, "phone-records", out_path)))
 
 
 def provenance_upsert(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Provenance per subject and import tool from every received export."""
     imports = ExportTables(spark, root).export_batches
-    if out_path:
-        stored = read_current_or_none(spark, out_path)
-        return spark.read.parquet(publish(provenance.upsert_provenance(stored, imports), out_path))
-    return provenance.upsert_provenance(None, imports)
+    out_path = output_folder(spark, "provenance", out_path)
+    stored = read_current_or_none(spark, out_path)
+    return spark.read.parquet(publish(provenance.upsert_provenance(stored, imports), out_path))
 
 
 def late_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -9,36 +9,27 @@ from healthspark.operators import profile, steps, weight
 from healthspark.operators.windows import row_numbers
 from healthspark.plans import models
 from healthspark.plans.models import DAILY_STEPS_SQL, WEIGHT_HISTORY_SQL
-from healthspark.sources.outputs import publish
+from healthspark.sources.outputs import output_folder, publish
 from healthspark.sources.tables import ExportTables
 
 # Source selected by the single-source daily series view.
 DEFAULT_STEPS_SOURCE = "healthkit"
 
 
-def write_output(df: DataFrame, path: str) -> str:
-    """Publish an output model as the new build at ``path`` (earlier builds
-    stay on storage; readers take the newest)."""
-    return publish(df, path)
-
-
 def daily_steps_build(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Daily steps per subject, day and source from pedometer, phone and cloud.
 
-    When ``out_path`` is given the model is also written there as Parquet.
+    The model is published as the newest build at ``out_path`` (by default a fresh
+    folder) and read back from there.
     """
     df = models.daily_steps(ExportTables(spark, root))
-    if out_path is not None:
-        return spark.read.parquet(write_output(df, out_path))
-    return df
+    return spark.read.parquet(publish(df, output_folder(spark, "daily-steps", out_path)))
 
 
 def weight_history_build(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Weight history per subject from phone, cloud and scale exports."""
+    """Weight history per subject from phone, cloud and scale exports, published likewise."""
     df = models.weight_history(ExportTables(spark, root))
-    if out_path is not None:
-        return spark.read.parquet(write_output(df, out_path))
-    return df
+    return spark.read.parquet(publish(df, output_folder(spark, "weight-history", out_path)))
 
 
 def pedometer_daily_steps(spark: SparkSession, root: str) -> DataFrame:
@@ -58,37 +49,37 @@ def cloud_daily_steps(spark: SparkSession, root: str) -> DataFrame:
 
 def steps_for_source(spark: SparkSession, root: str, src: str = DEFAULT_STEPS_SOURCE) -> DataFrame:
     """One source's daily step series."""
-    return steps.steps_for_source(daily_steps_build(spark, root), src)
+    return steps.steps_for_source(models.daily_steps(ExportTables(spark, root)), src)
 
 
 def series_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Date-ordered daily series per subject and source."""
-    return steps.series_by_source(daily_steps_build(spark, root))
+    return steps.series_by_source(models.daily_steps(ExportTables(spark, root)))
 
 
 def source_agreement_daily(spark: SparkSession, root: str) -> DataFrame:
     """Days covered by two or more sources, counts side by side."""
-    return steps.source_agreement_daily(daily_steps_build(spark, root))
+    return steps.source_agreement_daily(models.daily_steps(ExportTables(spark, root)))
 
 
 def subject_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Span of days with steps and the days missing inside it."""
-    return steps.subject_coverage(daily_steps_build(spark, root))
+    return steps.subject_coverage(models.daily_steps(ExportTables(spark, root)))
 
 
 def step_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate population quantiles of daily steps per source."""
-    return steps.step_quantiles_approx(daily_steps_build(spark, root))
+    return steps.step_quantiles_approx(models.daily_steps(ExportTables(spark, root)))
 
 
 def active_subjects_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct subjects with steps per day and source."""
-    return steps.active_subjects_approx(daily_steps_build(spark, root))
+    return steps.active_subjects_approx(models.daily_steps(ExportTables(spark, root)))
 
 
 def ordered_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Daily steps in presentation order with each row's position per subject."""
-    return steps.ordered_daily_steps(daily_steps_build(spark, root))
+    return steps.ordered_daily_steps(models.daily_steps(ExportTables(spark, root)))
 
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +99,7 @@ def output_row_ids(spark: SparkSession, root: str) -> DataFrame:
         F.col("weight_kg").asc_nulls_first(),
     ]
     day_prefix = F.coalesce(F.substring("dt", 1, 10), F.lit(""))
-    return row_numbers(weight_history_build(spark, root), ["subject_id"], order, day_prefix, "rowid").select(
+    return row_numbers(models.weight_history(ExportTables(spark, root)), ["subject_id"], order, day_prefix, "rowid").select(
         "subject_id", "rowid", "dt", "weight_kg", "src"
     )
 
@@ -130,7 +121,7 @@ def scale_weight(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Weight history with the UTC instant of its time text."""
-    return weight.typed_weight(weight_history_build(spark, root))
+    return weight.typed_weight(models.weight_history(ExportTables(spark, root)))
 
 
 def weight_daily_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +149,7 @@ def weight_daily_latest(spark: SparkSession, root: str) -> DataFrame:
 def profile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Non-null counts and type names of both outputs' columns per subject."""
     return profile.profile_counts(
-        {"daily_steps": daily_steps_build(spark, root), "weight": typed_outputs(spark, root)},
+        {"daily_steps": models.daily_steps(ExportTables(spark, root)), "weight": typed_outputs(spark, root)},
         {"daily_steps": ["day_date", "step_count", "src"], "weight": ["dt", "instant", "weight_kg", "src"]},
     )
 
@@ -167,8 +158,8 @@ def profile_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Numeric description of daily steps and weights per subject."""
     return profile.profile_numeric(
         {
-            "step_count": (daily_steps_build(spark, root), "step_count"),
-            "weight_kg": (weight_history_build(spark, root), "weight_kg"),
+            "step_count": (models.daily_steps(ExportTables(spark, root)), "step_count"),
+            "weight_kg": (models.weight_history(ExportTables(spark, root)), "weight_kg"),
         }
     )
 
@@ -177,7 +168,7 @@ def profile_temporal(spark: SparkSession, root: str) -> DataFrame:
     """Description of the time columns per subject, as instants."""
     return profile.profile_temporal(
         {
-            "day_date": (daily_steps_build(spark, root), "day_date", "date"),
+            "day_date": (models.daily_steps(ExportTables(spark, root)), "day_date", "date"),
             "instant": (typed_outputs(spark, root), "instant", "timestamp"),
         }
     )
@@ -186,7 +177,7 @@ def profile_temporal(spark: SparkSession, root: str) -> DataFrame:
 def profile_categorical(spark: SparkSession, root: str) -> DataFrame:
     """Source column description of both outputs per subject."""
     return profile.profile_categorical(
-        {"daily_steps": daily_steps_build(spark, root), "weight": weight_history_build(spark, root)}
+        {"daily_steps": models.daily_steps(ExportTables(spark, root)), "weight": models.weight_history(ExportTables(spark, root))}
     )
 
 

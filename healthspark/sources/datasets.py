@@ -1,8 +1,8 @@
 """Writing merge targets: table descriptors and the data they describe.
 
 A target folder holds ``_descriptors`` (one row per declared column, keyed
-by target export) and one folder per stored table, partitioned by target
-and source export.  Field metadata carries each column's key position and
+by target export) and one folder per table under its declared name, with the
+target and source export as columns.  Field metadata carries each column's key position and
 not-null flag, so a copy read back keeps its descriptors and a later merge
 of the same table is not refused for lost keys.
 """
@@ -15,8 +15,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthspark.operators.datasets import NAMESPACE_MAP
-from healthspark.sources.declared import BINDINGS, raw_name
+from healthspark.sources.declared import BINDINGS, STORED_KEYS, bind, raw_name
 
 
 def column_metadata(descriptors: DataFrame, source: str, table: str) -> dict[str, dict]:
@@ -42,36 +41,35 @@ def with_metadata(df: DataFrame, meta: dict[str, dict]) -> DataFrame:
 
 
 def write_tables(descriptors: DataFrame, tables, target: str) -> None:
-    """Write descriptors and the stored rows of every described table.
+    """Write descriptors and the stored rows of every described table to a new target.
 
     ``descriptors`` has ``source, export_id, target_export_id, table_name``
     and the column descriptors; ``export_id`` names the export whose rows
-    are copied.  Tables without stored rows get descriptors only.
+    are copied.  A keyed table holds each key of an export once, also when the
+    export was loaded twice.  Tables without stored rows get descriptors only.
+    An existing target is refused.
     """
-    descriptors.write.mode("append").partitionBy("target_export_id").parquet(
-        os.path.join(target, "_descriptors")
-    )
+    path = os.path.join(target, "_descriptors")
+    descriptors.write.mode("errorifexists").parquet(path)
+    descriptors = descriptors.sparkSession.read.parquet(path)
     # Distinct (source, table) pairs: bounded by the declared catalogue.
     pairs = descriptors.select("source", "table_name").distinct().collect()
-    for pair in pairs:
-        source, table = pair["source"], pair["table_name"]
-        binding = BINDINGS.get((source, raw_name(table)))
-        if binding is None:
+    for source, table in pairs:
+        if (source, raw_name(table)) not in BINDINGS:
             continue
-        stored, record_type = binding
-        rows = tables.get(stored)
-        if record_type is not None:
-            rows = rows.filter(F.col("record_type") == F.lit(record_type))
         owners = (
             descriptors.filter((F.col("source") == source) & (F.col("table_name") == table))
             .select("export_id", "target_export_id")
             .distinct()
         )
-        data = rows.join(owners, "export_id")
-        name = NAMESPACE_MAP.get(table, table)
+        data = bind(tables, source, table).join(owners, "export_id")
+        key = STORED_KEYS.get(BINDINGS[source, raw_name(table)][0])
+        if key:
+            data = data.dropDuplicates(["target_export_id", "export_id", key])
+        data = data.sortWithinPartitions("target_export_id", "export_id")
         with_metadata(data, column_metadata(descriptors, source, table)).write.mode(
-            "append"
-        ).partitionBy("target_export_id", "export_id").parquet(os.path.join(target, name))
+            "errorifexists"
+        ).parquet(os.path.join(target, table))
 
 
 def read_metadata(df: DataFrame) -> dict[str, str]:

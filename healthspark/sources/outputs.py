@@ -17,6 +17,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from healthspark.session import scratch_path
+
+
+def output_folder(spark: SparkSession, name: str, given: str | None = None) -> str:
+    """``given``, or else a fresh folder for ``name`` under the shared checkpoint root."""
+    return given or scratch_path(spark, name)
+
+
+def write_target(df: DataFrame, path: str) -> DataFrame:
+    """Write a merge result to a new target folder; inputs stay untouched."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new build of the table at ``path``; return its folder."""
