@@ -13,9 +13,9 @@ export count once.
 
 Replace and ignore are order statistics per key (``max_by`` / ``min_by``),
 one aggregate with map-side partial aggregation.  Abort is inherently
-sequential over export rank; it loops over rank for all subjects at once,
-working on key-level rows only and cutting lineage with reliable
-checkpoints after every step.
+sequential; it decides the exports of all subjects in parallel rounds, working
+on key-level rows only and cutting lineage with reliable checkpoints after
+every round.
 """
 
 from __future__ import annotations
