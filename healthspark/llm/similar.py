@@ -92,16 +92,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[tuple[int, int]] = set()
     for batch in batches:
         rows: dict[str, list] = {name: [] for name in ("n", "a", "b", "parity", "keys")}
-        for shingles in shingle_sets(batch.column("text")):
+        for shingles, has_id in zip(shingle_sets(batch.column("text")), batch.column("doc_id").is_valid().to_pylist()):
             mixed = mix(shingles)
             a = int(np.bitwise_xor.reduce(mixed).astype(np.int64)) if len(mixed) else 0
             b = int(np.add.reduce(shingles, dtype=U64).astype(np.int64)) if len(mixed) else 0
             rows["n"].append(len(shingles))
             rows["a"].append(a)
             rows["b"].append(b)
-            # A copy of an earlier text of this task needs no keys of its own.
-            fresh = (a, b) not in seen
-            seen.add((a, b))
+            # A copy of an earlier text of this task needs no keys of its own.  Rows without
+            # a doc_id link with nothing, so their texts don't count as seen.
+            fresh = has_id and (a, b) not in seen
+            if fresh:
+                seen.add((a, b))
             rows["parity"].append(parity_bits(shingles) if fresh else None)
             rows["keys"].append(block_keys(shingles).view(np.int64) if fresh else None)
         yield pa.RecordBatch.from_arrays(
