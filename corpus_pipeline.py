@@ -15,6 +15,20 @@ from healthspark.session import scratch_path
 from healthspark.sources.tables import read_table
 
 
+#: Tells rows apart whose ``doc_id`` is null or repeated.
+ROW = "_row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add a key made from ``doc_id`` and ``text``, which is never null; only copies share it."""
+    return docs.withColumn(ROW, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
+def by_row_key(keyed: DataFrame) -> DataFrame:
+    """Texts with their row key in the place of ``doc_id``."""
+    return keyed.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in a language; the classifier learns from ``lang``."""
     model = language.train_language_model(docs)
@@ -26,18 +40,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group of near duplicates."""
-    groups = similar.similar_documents(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
-    # A repeated doc_id is a copy as well; rows without one can't be told apart by it.
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null")).select(docs.columns)
+    """Keep the document with the smallest ``doc_id`` of each group of near duplicates.
+
+    A document without a ``doc_id`` is kept only if its whole group has none.
+    """
+    keyed = with_row_keys(docs)
+    groups = similar.similar_documents(by_row_key(keyed)).select(F.col("doc_id").alias(ROW), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", ROW)
+    firsts = keyed.select(ROW, "doc_id").distinct().join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = keyed.join(firsts.select(f"first.{ROW}"), ROW, "left_semi")
+    return kept.dropDuplicates([ROW]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    leaks = decontamination.find_leaks(by_row_key(keyed), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
