@@ -6,6 +6,8 @@ block-max WAND retrieves every item whose score reaches the threshold, skipping
 items that cannot.  Scores are shares of what an item scores against itself, so
 that one threshold suits short and long items.  A retrieved item counts as leaked
 if enough word triples of both its question and its answer stand near the passage.
+Halves of one or two words must stand there whole.  In scripts without spaces, such as
+Chinese and Thai, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ def text_words(texts: list[str]) -> list[np.ndarray]:
     """Word hashes of each text."""
     out = []
     for first, last, data, offsets in text_slices(pa.array(texts, pa.string())):
-        words = Words(data, offsets, NOT_ALPHANUMERIC)
+        words = Words(data, offsets, NOT_ALPHANUMERIC, split_unspaced=True)
         out += [words.hashes[words.first[i] : words.first[i + 1]] for i in range(last - first)]
     return out
 
@@ -108,11 +110,14 @@ class ItemIndex:
         return distinct(passage[np.add.reduceat(scores, starts) + self.assumed[item] >= SCORE_SHARE * 0.999])
 
     @staticmethod
-    def _halves(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word triples of an item's question, its first half, and of its answer."""
+    def _halves(words: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """Word runs of an item's question, its first half, and of its answer.
+
+        Runs are triples, or as long as a half of fewer words; each half has their length.
+        """
         middle = (len(words) + 1) // 2
-        question = np.unique(shingle_hashes(words[:middle], TRIPLE))
-        return question, np.unique(shingle_hashes(words[middle:], TRIPLE)) if middle < len(words) else question
+        halves = words[:middle], words[middle:] if middle < len(words) else words
+        return [(min(TRIPLE, len(half)), np.unique(shingle_hashes(half, TRIPLE))) for half in halves]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the words that some item has, and their terms."""
@@ -193,9 +198,10 @@ class ItemIndex:
             i = int(np.searchsorted(passages, number, side="right")) - 1
             begin = words.first[i] + (number - passages[i]) * self.step
             low = max(words.first[i], begin - 2 * self.step)
-            near = shingle_hashes(words.hashes[low : min(words.first[i + 1], begin + 4 * self.step)], TRIPLE)
+            near = words.hashes[low : min(words.first[i + 1], begin + 4 * self.step)]
+            runs = {size: shingle_hashes(near, size) for size in range(1, TRIPLE + 1)}
             for item, score in hits:
-                shares = [float(np.isin(half, near).mean()) for half in self.halves[item]]
+                shares = [float(np.isin(half, runs[size]).mean()) for size, half in self.halves[item]]
                 if min(shares) >= OVERLAP_SHARE:
                     best[i, item] = max(best.get((i, item), (0.0, 0.0, 0.0)), (score, *shares))
         for (i, item), values in best.items():
@@ -223,7 +229,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = []
                 for first, _, data, offsets in text_slices(batch.column("text")):
-                    for i, *found in index.leaks(Words(data, offsets, NOT_ALPHANUMERIC)):
+                    for i, *found in index.leaks(Words(data, offsets, NOT_ALPHANUMERIC, split_unspaced=True)):
                         rows.append((batch.column("doc_id")[first + i].as_py(), *found))
                 columns = list(zip(*rows)) or [[]] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]

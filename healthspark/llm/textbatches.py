@@ -87,17 +87,55 @@ def text_slices(
         first = last
 
 
+#: Scripts written without spaces between words: Thai to Burmese, Khmer, Chinese and Japanese.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x2FFF), (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31FF),
+            (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+#: General, Chinese, Japanese and full-width punctuation.
+PUNCTUATION = ((0x2000, 0x206F), (0x3000, 0x3004), (0x3008, 0x3020), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20),
+               (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+
+
+def long_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte positions and code points of the characters of three and four bytes."""
+    at = np.flatnonzero(data >= 0xE0)
+    point = data[at].astype(np.int64) & 0x0F
+    for i in (1, 2):
+        point = point << 6 | data[at + i] & 0x3F
+    four = data[at] >= 0xF0
+    point[four] = (point[four] & 0x7FFF) << 6 | data[at[four] + 3] & 0x3F
+    return at, point
+
+
+def _within(points: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    found = np.zeros(len(points), dtype=bool)
+    for low, high in ranges:
+        found |= (points >= low) & (points <= high)
+    return found
+
+
 class Words:
-    """Words of a slice of texts: hashes, byte positions and each text's range."""
+    """Words of a slice of texts: hashes, byte positions and each text's range.
+
+    With ``split_unspaced``, each character of a script without spaces is a word, and
+    punctuation beyond ASCII separates words too.
+    """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, separator: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, split_unspaced: bool = False):
         size = len(data)
         inside = np.zeros(size + 2, dtype=bool)
         inside[1:-1] = ~separator[data]
+        cuts = offsets
+        if split_unspaced:
+            at, points = long_characters(data)
+            marks = at[_within(points, PUNCTUATION)]
+            for i in range(3):
+                inside[1 + marks + i] = False
+            single = _within(points, UNSPACED)
+            cuts = np.concatenate((offsets, at[single], at[single] + np.where(points[single] > 0xFFFF, 4, 3)))
         starts = inside[1:-1] & ~inside[:-2]
         ends = inside[1:-1] & ~inside[2:]
         # A word never runs from one text into the next.
-        borders = offsets[(offsets > 0) & (offsets < size)]
+        borders = cuts[(cuts > 0) & (cuts < size)]
         starts[borders] |= inside[1:-1][borders]
         ends[borders - 1] |= inside[1:-1][borders - 1]
         self.starts = np.flatnonzero(starts)
