@@ -5,7 +5,7 @@ be sent to every task.  Each passage of each document is a query against it, and
 block-max WAND retrieves every item whose score reaches the threshold, skipping
 items that cannot.  Scores are shares of what an item scores against itself, so
 that one threshold suits short and long items.  A retrieved item counts as leaked
-if enough word triples of both its question and its answer stand near the passage.
+if enough word triples of both its question and its answer stand close together there.
 Halves of one or two words must stand there whole.  In scripts without spaces, such as
 Chinese and Thai, each character counts as a word.
 """
@@ -13,13 +13,16 @@ Chinese and Thai, each character counts as a word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthspark.llm.textbatches import NOT_ALPHANUMERIC, U64, Words, distinct, shingle_hashes, text_slices
+from healthspark.session import cut_lineage
 from healthspark.sources.tables import read_table
 
 #: Share of an item's own BM25 score that a passage must reach.
@@ -30,6 +33,10 @@ TRIPLE = 3
 K1, B = 1.2, 0.75
 #: Items of one posting block; its largest score lets the search skip the block.
 BLOCK_ITEMS = 16
+#: Items of up to so many words share an index; longer ones have one for each doubling.
+SHORT_WORDS = 32
+#: Items of up to so many words must stand in one piece.
+WHOLE_WORDS = 6
 #: Items searched in one pass over the documents, which bounds the index of a task.
 ITEMS_PER_PASS = 20_000
 
@@ -45,22 +52,97 @@ def text_words(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+@dataclass
+class WordStatistics:
+    """How many items there are, their mean length, and how many of them hold each word.
+
+    Words are sorted; a word that is not listed is held by one item.
+    """
+
+    items: int
+    mean_length: float
+    words: np.ndarray
+    holders: np.ndarray
+
+    def held_by(self, words: np.ndarray) -> np.ndarray:
+        if len(self.words) == 0:
+            return np.ones(len(words), dtype=np.int64)
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, self.holders[place], 1)
+
+    def of_items(self, items: list[tuple[int, str]]) -> WordStatistics:
+        """The part that these items need."""
+        own = distinct(np.concatenate([np.empty(0, U64), *text_words([text for _, text in items])]))
+        kept = np.isin(self.words, own)
+        return WordStatistics(self.items, self.mean_length, self.words[kept], self.holders[kept])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Items that hold each word; a row without a word has all items and their length."""
+    for batch in batches:
+        texts = [words for words in text_words(batch.column("text").to_pylist()) if len(words)]
+        words, holders = np.unique(np.concatenate([np.empty(0, U64), *map(distinct, texts)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([None, *words.view(np.int64).tolist()], pa.int64()),
+                pa.array([len(texts), *holders.tolist()], pa.int64()),
+                pa.array([sum(map(len, texts)), *[0] * len(words)], pa.int64()),
+            ],
+            names=["word", "items", "length"],
+        )
+
+
+def word_statistics(items: DataFrame) -> WordStatistics:
+    """Word statistics of all ``items`` (``text``)."""
+    counts = items.select("text").mapInArrow(_count_words, "word long, items long, length long")
+    counts = counts.groupBy("word").agg(F.sum("items").alias("items"), F.sum("length").alias("length"))
+    table = counts.where("word is null or items > 1").toArrow()
+    total = table.filter(pc.is_null(table["word"])).to_pylist() or [{"items": 0, "length": 0}]
+    table = table.filter(pc.is_valid(table["word"]))
+    words = table["word"].to_numpy().astype(np.int64).view(U64)
+    order = np.argsort(words)
+    number = total[0]["items"]
+    return WordStatistics(number, total[0]["length"] / max(number, 1), words[order], table["items"].to_numpy()[order])
+
+
+def length_band(size: int) -> int:
+    """Length of the longest items that share an index with items of ``size`` words."""
+    return max(SHORT_WORDS, 1 << max(size - 1, 0).bit_length())
+
+
+def indexes_by_length(items: list[tuple[int, str]], statistics: WordStatistics) -> list[ItemIndex]:
+    """An index for each band of item lengths, so that passages suit their items."""
+    bands: dict[int, list[tuple[int, str]]] = {}
+    for item, words in zip(items, text_words([text for _, text in items])):
+        if len(words):
+            bands.setdefault(length_band(len(words)), []).append(item)
+    return [ItemIndex(band, statistics) for _, band in sorted(bands.items())]
+
+
 class ItemIndex:
-    """BM25 postings of the items, with the largest score of each term and block."""
+    """BM25 postings of the items, with the largest score of each term and block.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    Words are weighted by ``statistics``, or by these items alone.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], statistics: WordStatistics | None = None):
         words = text_words([text for _, text in items])
         kept = [(i, w) for (i, _), w in zip(items, words) if len(w)]
         lengths = np.array([len(w) for _, w in kept], dtype=np.int64)
-        #: Passages are as long as the longest item, and half of each is in the next.
-        self.step = max(16, -(-int(lengths.max(initial=0)) // 2))
+        #: Passages are as long as the longest item can be, and half of each is in the next.
+        self.step = length_band(int(lengths.max(initial=0))) // 2
         self.terms, term = np.unique(np.concatenate([w for _, w in kept] or [np.empty(0, U64)]), return_inverse=True)
         item = np.repeat(np.arange(len(kept)), lengths)
         pairs, counts = np.unique(term * max(len(kept), 1) + item, return_counts=True)
         term, item = np.divmod(pairs, max(len(kept), 1))
-        holders = np.bincount(term, minlength=len(self.terms))
-        idf = np.log1p((len(kept) - holders + 0.5) / (holders + 0.5))
-        norm = K1 * (1 - B + B * lengths / lengths.mean()) if len(kept) else lengths
+        if statistics is None:
+            holders = np.bincount(term, minlength=len(self.terms))
+            number, mean_length = len(kept), lengths.mean() if len(kept) else 1
+        else:
+            holders = statistics.held_by(self.terms)
+            number, mean_length = statistics.items, statistics.mean_length
+        idf = np.log1p((number - holders + 0.5) / (holders + 0.5))
+        norm = K1 * (1 - B + B * lengths / mean_length)
         scores = idf[term] * counts * (K1 + 1) / (counts + norm[item])
         own = np.bincount(item, weights=scores, minlength=len(kept))
         scores /= own[item]
@@ -119,6 +201,37 @@ class ItemIndex:
         halves = words[:middle], words[middle:] if middle < len(words) else words
         return [(min(TRIPLE, len(half)), np.unique(shingle_hashes(half, TRIPLE))) for half in halves]
 
+    def overlaps(self, item: int, near: np.ndarray) -> tuple[float, float]:
+        """Shares of an item's question and answer in the stretch of ``near`` that has most of both.
+
+        A stretch is as long as the item, and up to twice as long for long items, which
+        leaves room for words put between.
+        """
+        length = len(self.items[item][1])
+        reach = length + max(0, length - WHOLE_WORDS)
+        found = []  # begin, end, half and run of each match
+        for half, (size, wanted) in enumerate(self.halves[item]):
+            runs = shingle_hashes(near, size)
+            place = np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)
+            at = np.flatnonzero(wanted[place] == runs) if len(near) >= size else np.empty(0, np.int64)
+            if len(distinct(place[at])) < OVERLAP_SHARE * len(wanted):
+                return 0.0, 0.0
+            found += zip(at.tolist(), (at + size).tolist(), [half] * len(at), place[at].tolist())
+        sizes = [len(wanted) for _, wanted in self.halves[item]]
+        seen: tuple[dict[int, int], dict[int, int]] = {}, {}
+        best = (0.0, 0.0)
+        entering, added = sorted(found, key=lambda match: match[1]), 0
+        for begin, _, half, run in sorted(found):
+            while added < len(entering) and entering[added][1] <= begin + reach:
+                _, _, other, new = entering[added]
+                seen[other][new] = seen[other].get(new, 0) + 1
+                added += 1
+            best = max(best, (len(seen[0]) / sizes[0], len(seen[1]) / sizes[1]), key=lambda shares: (min(shares), shares))
+            seen[half][run] -= 1
+            if not seen[half][run]:
+                del seen[half][run]
+        return best
+
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the words that some item has, and their terms."""
         if len(self.terms) == 0:
@@ -197,11 +310,11 @@ class ItemIndex:
                 continue
             i = int(np.searchsorted(passages, number, side="right")) - 1
             begin = words.first[i] + (number - passages[i]) * self.step
-            low = max(words.first[i], begin - 2 * self.step)
-            near = words.hashes[low : min(words.first[i + 1], begin + 4 * self.step)]
-            runs = {size: shingle_hashes(near, size) for size in range(1, TRIPLE + 1)}
             for item, score in hits:
-                shares = [float(np.isin(half, runs[size]).mean()) for size, half in self.halves[item]]
+                reach = 2 * len(self.items[item][1])
+                low = max(words.first[i], begin - reach)
+                near = words.hashes[low : min(words.first[i + 1], begin + 2 * self.step + reach)]
+                shares = self.overlaps(item, near)
                 if min(shares) >= OVERLAP_SHARE:
                     best[i, item] = max(best.get((i, item), (0.0, 0.0, 0.0)), (score, *shares))
         for (i, item), values in best.items():
@@ -223,13 +336,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
 
+    items = items.where("text is not null")
+    statistics = word_statistics(items)
+
     def search(chunk: list[tuple[int, str]]) -> DataFrame:
+        known = statistics.of_items(chunk)
+
         def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(chunk)
+            indexes = indexes_by_length(chunk, known)
             for batch in batches:
                 rows = []
                 for first, _, data, offsets in text_slices(batch.column("text")):
-                    for i, *found in index.leaks(Words(data, offsets, NOT_ALPHANUMERIC, split_unspaced=True)):
+                    words = Words(data, offsets, NOT_ALPHANUMERIC, split_unspaced=True)
+                    for i, *found in (leak for index in indexes for leak in index.leaks(words)):
                         rows.append((batch.column("doc_id")[first + i].as_py(), *found))
                 columns = list(zip(*rows)) or [[]] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
@@ -241,14 +360,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return texts.mapInArrow(leaks, SCHEMA)
 
     found, chunk = None, []
-    for row in items.where("text is not null").toLocalIterator():
-        chunk.append((row.item_id, row.text))
+    for row in items.toLocalIterator():
         if len(chunk) == ITEMS_PER_PASS:
-            found = search(chunk) if found is None else found.union(search(chunk))
-            chunk = []
-    if chunk or found is None:
-        found = search(chunk) if found is None else found.union(search(chunk))
-    return found
+            # Each pass is finished before the next, so the driver holds the items of one.
+            leaks = cut_lineage(search(chunk))
+            found, chunk = leaks if found is None else found.union(leaks), []
+        chunk.append((row.item_id, row.text))
+    return search(chunk) if found is None else found.union(search(chunk))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
