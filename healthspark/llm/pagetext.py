@@ -36,7 +36,9 @@ HOST_PARTS = 64
 #: Share of a host's pages that have an element of its template.
 TEMPLATE_SHARE = 0.5
 
-RAW = "script style noscript template textarea svg iframe object canvas title head".split()
+#: Elements whose content is no text of the page.  The head needs no entry: what it may
+#: hold is listed here or empty, and anything else begins the body.
+RAW = "script style noscript template textarea svg iframe object canvas title".split()
 #: Elements that hold other blocks and make up a page's structure.
 CONTAINERS = set(
     "html body main article section div nav header footer aside form ul ol dl table figure details dialog menu "
@@ -48,6 +50,8 @@ INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 LEFT_OUT = set("nav header footer aside form menu dialog select button fieldset".split())
+#: Elements that hold the article whatever they are called.
+NEVER_LEFT_OUT = set("html body main article".split())
 #: Words in class, id or role that mark what is not the article.
 LEFT_OUT_NAMES = set(
     "nav navbar navigation menu header masthead footer sidebar aside ad ads advert adverts advertisement sponsor "
@@ -106,10 +110,12 @@ def page_blocks(page: str) -> Iterator[tuple[Element, str | None]]:
         names = " ".join(sorted("".join(name) for name in NAMED.findall(found["attributes"])))
         words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
         article = parent.article or tag in ("article", "main") or "main" in words
+        # An article inside another is a comment or a teaser, so its name counts.
+        named = tag not in NEVER_LEFT_OUT or tag == "article" and any(e.tag == "article" for e in open_elements)
         element = Element(
             tag,
             xxhash.xxh64_intdigest(f"{parent.token} {tag} {names}") >> 1,
-            parent.out or tag in LEFT_OUT or bool(words & LEFT_OUT_NAMES),
+            parent.out or tag in LEFT_OUT or named and bool(words & LEFT_OUT_NAMES),
             article,
         )
         open_elements.append(element)

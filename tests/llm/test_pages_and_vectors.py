@@ -22,6 +22,19 @@ def test_main_text_of_articles_and_of_plain_templates(spark):
     assert pagetext.extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_layout_names_and_open_heads_hide_no_article(spark):
+    pages = [
+        "<html class=no-sidebar><body class='has-sidebar'><p>Text</p><div class=sidebar>Side</div>",
+        "<body><article class='post comments-open'>Text<article class=comment>Me too</article></article>",
+        "<body><main class='search-results'><p>Text</p></main>",
+        "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><body><p>Text</p>",
+        "<head><title>T</title><link rel=icon href=x><p>Text</p>",
+    ]
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(pages)]
+    got = pagetext.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert [r.text for r in got] == ["Text"] * len(pages)
+
+
 def test_rules_before_the_classifier(spark):
     urls = {
         "http://WWW.Example.com/en/1?x=/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
