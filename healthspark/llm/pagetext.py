@@ -1,15 +1,12 @@
 """Extract the main text of web pages with templates deduced per host.
 
-Pages of one host come from a template, whose elements stand equally often in each
-of them.  Every element with its ancestors is a token; its occurrence vector says how
-often each page of the host has it.  Tokens with the same vector form a class, and a
-class that most pages have is part of the template.  The classes nest by their
-ancestors, and what stands between template elements are slots.  Slots of the
-article are kept.  On hosts without an article element, all slots are, but for those
-whose text never varies.  Menus, notices, forms and the like are left out by what
-their elements are called.
-
-Vectors are never collected: each is summed up in one number as pages are read.
+Pages of one host come from a template.  Every element with its ancestors is a place,
+and so is every block of text in it.  Places are nested: a text is part of the template
+if most of the host's pages that have the element around it have that text there too.
+This also finds notices that only one kind of page has, and those inside the article.
+All other texts are slots, and they are kept.  If most pages have an article element, only
+slots inside it are.  Menus, forms and the like are left out by what their elements are
+called, also on hosts with too few pages to tell.
 """
 
 from __future__ import annotations
@@ -33,8 +30,13 @@ from healthspark.sources.tables import read_table
 BROADCAST_HOSTS = 20_000
 #: Parts into which the pages of a host are dealt for that join.
 HOST_PARTS = 64
-#: Share of a host's pages that have an element of its template.
+#: Share of the pages with an element that have a text of the template in it, and share
+#: of a host's pages that have an article if its template has one.
 TEMPLATE_SHARE = 0.5
+#: Pages that must have a text before it counts as part of the template.
+LEAST_PAGES = 3
+#: Places that stand for the whole page and for its article.
+PAGE, ARTICLE = 0, 1
 
 #: Elements whose content is no text of the page.  The head needs no entry: what it may
 #: hold is listed here or empty, and anything else begins the body.
@@ -112,9 +114,11 @@ def page_blocks(page: str) -> Iterator[tuple[Element, str | None]]:
         article = parent.article or tag in ("article", "main") or "main" in words
         # An article inside another is a comment or a teaser, so its name counts.
         named = tag not in NEVER_LEFT_OUT or tag == "article" and any(e.tag == "article" for e in open_elements)
+        # Numbers in names, and all names of an article, tell pages apart, not places.
+        place = "" if tag in NEVER_LEFT_OUT else re.sub(r"\d+", "", names)
         element = Element(
             tag,
-            xxhash.xxh64_intdigest(f"{parent.token} {tag} {names}") >> 1,
+            xxhash.xxh64_intdigest(f"{parent.token} {tag} {place}") >> 1,
             parent.out or tag in LEFT_OUT or named and bool(words & LEFT_OUT_NAMES),
             article,
         )
@@ -124,38 +128,43 @@ def page_blocks(page: str) -> Iterator[tuple[Element, str | None]]:
     yield from block()
 
 
+def text_token(element: Element, text: str) -> int:
+    """The token of a block of text at its place."""
+    return xxhash.xxh64_intdigest(f"{element.token} {text}") >> 1
+
+
 def main_text(page: str, has_article: bool, fixed: set[int]) -> str:
-    """The text of a page's article, or of all slots but the ``fixed`` ones."""
+    """The text of a page's slots, or of those in its article; ``fixed`` texts are none.
+
+    An article that consists mostly of fixed texts is one of many near copies, not a
+    template, and is kept whole.
+    """
     blocks = [(element, text) for element, text in page_blocks(page) if text is not None and not element.out]
-    if has_article and any(element.article for element, _ in blocks):
-        return " ".join(text for element, text in blocks if element.article)
-    return " ".join(text for element, text in blocks if element.token not in fixed)
+    inside = [(element, text) for element, text in blocks if element.article] if has_article else []
+    slots = [text for element, text in inside or blocks if not fixed or text_token(element, text) not in fixed]
+    if inside and 2 * len(slots) < len(inside) and 2 * sum(map(len, slots)) < sum(len(text) for _, text in inside):
+        slots = [text for _, text in inside]
+    return " ".join(slots)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and container token: its count, the hash of its text, and its kind."""
-    names = ["host", "page", "token", "n", "text", "article"]
+    """The places of each page, without a text, and the texts at them."""
     for batch in batches:
         rows = []
         for host, number, page in zip(batch.column("host"), batch.column("page"), pc.fill_null(batch.column("html"), "")):
-            counts: dict[int, int] = {}
-            texts: dict[int, xxhash.xxh64] = {}
-            articles = set()
+            found: set[tuple[int, int | None]] = {(PAGE, None)}
             for element, text in page_blocks(page.as_py()):
-                if element.out:
+                if text is None or element.out:
                     continue
+                found |= {(element.token, None), (element.token, text_token(element, text))}
                 if element.article:
-                    articles.add(element.token)
-                if text is None:
-                    counts[element.token] = counts.get(element.token, 0) + 1
-                else:
-                    texts.setdefault(element.token, xxhash.xxh64()).update(text)
-            for token, n in counts.items():
-                text = texts[token].intdigest() >> 1 if token in texts else None
-                rows.append((host.as_py(), number.as_py(), token, n, text, token in articles))
-        columns = list(zip(*rows)) or [[]] * 6
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+                    found.add((ARTICLE, None))
+            rows += [(host.as_py(), number.as_py(), *token) for token in found]
+        columns = list(zip(*rows)) or [[]] * 4
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "place", "text"]
+        )
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -167,27 +176,18 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """The template of each host in ``pages`` (``page_id, url, html``).
 
     Returns ``host, has_article, fixed``: whether an article is part of the template,
-    and its elements whose text is the same on all of several pages.
+    and the tokens of its texts.
     """
     numbered = _with_host(pages).select("host", F.xxhash64("page_id", "url").alias("page"), "html")
-    tokens = numbered.mapInArrow(_tokens, "host string, page long, token long, n long, text long, article boolean")
-    vectors = tokens.groupBy("host", "token").agg(
-        F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"),
-        F.count("*").alias("pages"),
-        (F.count("text") > 0).alias("has_text"),
-        (F.min("text") == F.max("text")).alias("same_text"),
-        F.max("article").alias("article"),
-    )
-    classes = vectors.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"), F.max("article").alias("article"),
-        F.collect_list(F.when(F.col("has_text") & F.col("same_text") & (F.col("pages") > 2), F.col("token"))).alias("fixed"),
-    )
-    # The page's root stands on all pages, so the largest class tells their number.
-    totals = classes.groupBy("host").agg(F.max("pages").alias("total"))
-    return (
-        classes.join(totals, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("total"))
-        .groupBy("host").agg(F.max("article").alias("has_article"), F.flatten(F.collect_list("fixed")).alias("fixed"))
-    )
+    tokens = numbered.mapInArrow(_tokens, "host string, page long, place long, text long")
+    counts = tokens.groupBy("host", "place", "text").agg(F.count("*").alias("n"))
+    counts = cut_lineage(counts.where(F.col("text").isNull() | (F.col("n") >= LEAST_PAGES)))
+    places = counts.where("text is null").select("host", "place", F.col("n").alias("total"))
+    common = counts.where("text is not null").join(places, ["host", "place"])
+    fixed = common.where(F.col("n") >= TEMPLATE_SHARE * F.col("total")).groupBy("host").agg(F.collect_list("text").alias("fixed"))
+    with_place = [F.coalesce(F.max(F.when(F.col("place") == place, F.col("total"))), F.lit(0)) for place in (ARTICLE, PAGE)]
+    hosts = places.groupBy("host").agg((with_place[0] >= TEMPLATE_SHARE * with_place[1]).alias("has_article"))
+    return hosts.join(fixed, "host", "left")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,19 @@ def test_layout_names_and_open_heads_hide_no_article(spark):
     assert [r.text for r in got] == ["Text"] * len(pages)
 
 
+def test_template_texts_inside_articles_are_left_out(spark):
+    page = (
+        "<body><div>Welcome to this site</div><article id='post-{0}' class='post tag-{1}'><p>Text {0}</p><p>More {0}</p>"
+        "<div class=box>{2}</div></article>"
+    )
+    rows = [(i, f"http://a.example/{i}", page.format(i, "xyzabc"[i], "Read our offers")) for i in range(6)]
+    # Only a few pages of this host have the box.
+    rows += [(10 + i, f"http://b.example/{i}", page.format(i, "x", "Rate this")) for i in range(3)]
+    rows += [(20 + i, f"http://b.example/{i}", f"<body><article><p>Note {i}</p></article>") for i in range(9)]
+    got = {r.page_id: r.text for r in pagetext.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Note {i - 20}" if i >= 20 else f"Text {i % 10} More {i % 10}" for i, *_ in rows}
+
+
 def test_rules_before_the_classifier(spark):
     urls = {
         "http://WWW.Example.com/en/1?x=/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
