@@ -33,7 +33,7 @@ HOST_PARTS = 64
 #: Share of the pages with an element that have a text of the template in it, and share
 #: of a host's pages that have an article if its template has one.
 TEMPLATE_SHARE = 0.5
-#: Pages that must have a text before it counts as part of the template.
+#: Different pages that must have a text before it counts as part of the template.
 LEAST_PAGES = 3
 #: Places that stand for the whole page and for its article.
 PAGE, ARTICLE = 0, 1
@@ -148,22 +148,28 @@ def main_text(page: str, has_article: bool, fixed: set[int]) -> str:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of each page, without a text, and the texts at them."""
+    """The places of each page, without a text, and the texts at them.
+
+    ``content`` tells pages apart by their texts, so that copies count as one page.
+    """
     for batch in batches:
         rows = []
-        for host, number, page in zip(batch.column("host"), batch.column("page"), pc.fill_null(batch.column("html"), "")):
+        for host, page in zip(batch.column("host"), pc.fill_null(batch.column("html"), "")):
+            content = xxhash.xxh64()
             found: set[tuple[int, int | None]] = {(PAGE, None)}
             for element, text in page_blocks(page.as_py()):
                 if text is None or element.out:
                     continue
-                found |= {(element.token, None), (element.token, text_token(element, text))}
+                token = text_token(element, text)
+                content.update(token.to_bytes(8, "little"))
+                found |= {(element.token, None), (element.token, token)}
                 if element.article:
                     found.add((ARTICLE, None))
-            rows += [(host.as_py(), number.as_py(), *token) for token in found]
+            rows += [(host.as_py(), content.intdigest() >> 1, *token) for token in found]
         columns = list(zip(*rows)) or [[]] * 4
         kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "place", "text"]
+            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "content", "place", "text"]
         )
 
 
@@ -178,8 +184,9 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     Returns ``host, has_article, fixed``: whether an article is part of the template,
     and the tokens of its texts.
     """
-    numbered = _with_host(pages).select("host", F.xxhash64("page_id", "url").alias("page"), "html")
-    tokens = numbered.mapInArrow(_tokens, "host string, page long, place long, text long")
+    tokens = _with_host(pages).select("host", "html").mapInArrow(
+        _tokens, "host string, content long, place long, text long"
+    ).distinct()
     counts = tokens.groupBy("host", "place", "text").agg(F.count("*").alias("n"))
     counts = cut_lineage(counts.where(F.col("text").isNull() | (F.col("n") >= LEAST_PAGES)))
     places = counts.where("text is null").select("host", "place", F.col("n").alias("total"))

@@ -48,6 +48,14 @@ def test_template_texts_inside_articles_are_left_out(spark):
     assert got == {i: f"Note {i - 20}" if i >= 20 else f"Text {i % 10} More {i % 10}" for i, *_ in rows}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><script>now({})</script><div>Only text</div><section><p>And more</p></section>"
+    for copies in (1, 2, 3, 8):
+        rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(copies)]
+        got = pagetext.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+        assert [r.text for r in got] == ["Only text And more"] * copies
+
+
 def test_rules_before_the_classifier(spark):
     urls = {
         "http://WWW.Example.com/en/1?x=/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
