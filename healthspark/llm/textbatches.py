@@ -175,6 +175,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _power_cache
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges, the same for equal bytes wherever they stand; A-Z count as a-z."""
+    powers, inverses = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=U64)
+    np.cumsum(BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(U64))
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` consecutive words of one text, in order.
 
