@@ -15,10 +15,20 @@ from healthspark.session import scratch_path
 from healthspark.sources.tables import read_table
 
 
+#: Texts go to Python in batches of so many bytes, however long they are.
+BATCH_BYTES = 8 << 20
+#: A document stays if its likeliest language has at least this probability.
+LEAST_LANGUAGE_SCORE = 0.35
+
 #: Tells rows apart whose ``doc_id`` is null or repeated.
 ROW = "_row_key"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the memory that texts take on their way to Python, for this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """Add a key made from ``doc_id`` and ``text``, which is never null; only copies share it."""
     return docs.withColumn(ROW, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
@@ -30,12 +40,14 @@ def by_row_key(keyed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language; the classifier learns from ``lang``."""
+    """Drop documents in no language, or in none that stands out; the classifier learns from ``lang``."""
+    limit_batches(spark)
     model = language.train_language_model(docs)
     if not model.languages:
         return docs  # no labelled row to learn from, so nothing to judge by
     prefixed = docs.withColumnsRenamed({"lang_pred": "_lang_pred", "score": "_score"})
-    kept = language.identify_languages(prefixed, model).where(F.col("lang_pred") != language.UNDETERMINED)
+    judged = language.identify_languages(prefixed, model)
+    kept = judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return kept.drop("lang_pred", "score").toDF(*docs.columns)
 
 
@@ -44,6 +56,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document without a ``doc_id`` is kept only if its whole group has none.
     """
+    limit_batches(spark)
     keyed = with_row_keys(docs)
     groups = similar.similar_documents(by_row_key(keyed)).select(F.col("doc_id").alias(ROW), "component_id").distinct()
     order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", ROW)
@@ -54,6 +67,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
+    limit_batches(spark)
     keyed = with_row_keys(docs)
     leaks = decontamination.find_leaks(by_row_key(keyed), read_table(spark, sf_dir, "benchmark"))
     return keyed.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
@@ -69,6 +83,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by its byte-level BPE ids, ``token_ids``."""
+    limit_batches(spark)
     return bytepairs.encode_documents(docs, bytepairs.read_ranks()).drop("text")
 
 
