@@ -57,12 +57,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A document without a ``doc_id`` is kept only if its whole group has none.
     """
     limit_batches(spark)
-    keyed = with_row_keys(docs)
+    # Rows with equal texts go in under one key, so that only different texts have links.
+    text_key = F.xxhash64(F.col("text").isNull(), "text")
+    keyed = docs.withColumn(ROW, text_key)
     groups = similar.similar_documents(by_row_key(keyed)).select(F.col("doc_id").alias(ROW), "component_id").distinct()
     order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", ROW)
-    firsts = keyed.select(ROW, "doc_id").distinct().join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    kept = keyed.join(firsts.select(f"first.{ROW}"), ROW, "left_semi")
-    return kept.dropDuplicates([ROW]).select(docs.columns)
+    firsts = keyed.groupBy(ROW).agg(F.min(order).alias("first")).join(groups, ROW)
+    firsts = firsts.groupBy("component_id").agg(F.min("first").alias("first")).select("first.*")
+    firsts = firsts.select(F.col("doc_id").alias("_first_id"), F.col(ROW).alias("_first_row"))
+    same = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col(ROW) == F.col("_first_row"))
+    return keyed.join(firsts, same, "left_semi").dropDuplicates([ROW]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
