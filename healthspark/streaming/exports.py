@@ -1,298 +1,92 @@
-"""Streaming ingest of exports in arrival order.
+"""Follow exports as their files land.
 
-``export_batches`` rows land as Parquet files in an arrivals folder.  A
-file stream over that folder drives ``foreachBatch`` upserts:
+Each landing table is a stream of files.  Its rows are appended to the store as they are,
+every file once, also across stops and restarts: Structured Streaming's file sink keeps
+that record.  Nothing stored is read or rewritten when rows arrive.
 
-* the merged pedometer hours, keyed by (subject, device, row id), where
-  the row of the last-arriving export wins;
-* pedometer daily steps, recomputed only for the days a batch touches;
-* the weight history, where each subject's newest-arrived export per
-  source replaces the earlier one.
-
-Arrival order is (``received_at``, ``export_id``).  Every upsert compares
-that order with what is stored, so the result does not depend on how files
-are cut into micro-batches.
-
-The data rows of an export may land before or after its ``export_batches`` row.
-The raw tables are therefore listed afresh for every micro-batch, and an export
-counts as applied only once rows of it were found.  Until then it stays pending:
-every later micro-batch, and every later run, looks for it again.  Progress lives
-in the stream checkpoint, in each table's commit log and in a ledger of arrived
-and applied exports.
+What counts is decided on reading: of rows that several exports hold, the one of the
+export received last.  It doesn't matter in which order the files of an export land, or whether its
+``export_batches`` row lands before, between or after them.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.streaming import StreamingQuery
 
-from healthspark.functions.expressions import hour_timestamp
-from healthspark.operators import counters, staging, steps, weight
+from healthspark.operators import counters, steps
+from healthspark.operators.arrivals import newest_rows
 from healthspark.operators.staging import PEDOMETER_COLUMNS
-from healthspark.session import cut_lineage
-from healthspark.sources.tables import ExportTables
-from healthspark.streaming.versioned import ExportLedger, VersionedTable
-
-BATCH_SCHEMA = StructType(
-    [
-        StructField("export_id", LongType()),
-        StructField("subject_id", LongType()),
-        StructField("source", StringType()),
-        StructField("device_id", LongType()),
-        StructField("tool_name", StringType()),
-        StructField("tool_version", StringType()),
-        StructField("file_name", StringType()),
-        StructField("exported_at", TimestampType()),
-        StructField("received_at", TimestampType()),
-        StructField("note", StringType()),
-    ]
-)
-MERGED_SCHEMA = StructType(
-    [StructField(c, LongType()) for c in PEDOMETER_COLUMNS]
-    + [StructField("received_at", TimestampType())]
-)
-DAILY_SCHEMA = StructType(
-    [
-        StructField("subject_id", LongType()),
-        StructField("day_date", DateType()),
-        StructField("step_count", LongType()),
-        StructField("src", StringType()),
-    ]
-)
-CURRENT_SCHEMA = StructType(
-    [
-        StructField("subject_id", LongType()),
-        StructField("source", StringType()),
-        StructField("export_id", LongType()),
-        StructField("received_at", TimestampType()),
-    ]
-)
-WEIGHT_SCHEMA = StructType(
-    [
-        StructField("subject_id", LongType()),
-        StructField("dt", StringType()),
-        StructField("weight_kg", DoubleType()),
-        StructField("src", StringType()),
-    ]
-)
-KEY = ["subject_id", "device_id", "_id"]
-WEIGHT_SOURCES = ("healthkit", "gfit", "openscale")
-
-
-def arrival_stream(spark: SparkSession, arrivals: str, files_per_batch: int | None) -> DataFrame:
-    """Stream of ``export_batches`` rows from Parquet files in ``arrivals``."""
-    reader = spark.readStream.schema(BATCH_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(arrivals)
-
-
-def run_stream(stream: DataFrame, apply, state_dir: str, every: str | None = None):
-    """Drive ``apply`` over the stream with its checkpoint under ``state_dir``.
-
-    With ``every`` unset, process all files available now and return when
-    caught up (an incremental batch run); with ``every`` such as
-    ``"5 minutes"``, keep running on that trigger and return the query.
-    """
-    writer = stream.writeStream.foreachBatch(apply).option(
-        "checkpointLocation", os.path.join(state_dir, "_stream")
-    )
-    if every:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
-def upsert_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keyed upsert: per key keep the row of the latest arrival."""
-    cols = MERGED_SCHEMA.fieldNames()
-    both = stored.select(*cols).unionByName(incoming.select(*cols))
-    return (
-        both.groupBy(*KEY)
-        .agg(F.max_by(F.struct(*cols), F.struct("received_at", "export_id")).alias("w"))
-        .select("w.*")
-    )
-
-
-def _day() -> Column:
-    return F.to_date(hour_timestamp("date", "hour"))
-
-
-def _same_day(a: DataFrame, b: DataFrame) -> Column:
-    return (a["subject_id"] == b["subject_id"]) & a["day_date"].eqNullSafe(b["day_date"])
-
+from healthspark.plans import models
+from healthspark.sources import watch
+from healthspark.sources.outputs import write_target
+from healthspark.sources.tables import ExportTables, table_path
 
-def refresh_daily(daily: DataFrame, merged: DataFrame, touched: DataFrame) -> DataFrame:
-    """Replace the touched (subject, day) totals by totals of ``merged``.
 
-    Days that no longer have a positive hour drop out.  A null day (hour
-    not placeable) is a day of its own.
-    """
-    t = touched.alias("t")
-    rows = merged.withColumn("day_date", _day())
-    rows = rows.join(t, _same_day(rows, t), "left_semi").drop("day_date")
-    fresh = steps.pedometer_daily_steps(counters.hourly_steps(rows))
-    kept = daily.join(t, _same_day(daily, t), "left_anti")
-    return kept.unionByName(fresh.select(*DAILY_SCHEMA.fieldNames()))
-
-
-def ingest_pedometer_exports(
+def follow_exports(
     spark: SparkSession,
-    arrivals: str,
-    hours: Callable[[], DataFrame],
-    state_dir: str,
+    landing: str,
+    store: str,
+    tables: Sequence[str],
     files_per_batch: int | None = None,
-    with_daily: bool = False,
     every: str | None = None,
-):
-    """Run the arrivals stream over every file available now.
+) -> list[StreamingQuery]:
+    """Append the rows of all new files under ``<landing>/<table>.parquet`` to the store.
 
-    ``hours`` reads the pedometer rows; it is called for every micro-batch.
-    ``state_dir`` holds the stream checkpoint, the merged hours table, the
-    applied-exports ledger and, with ``with_daily``, the daily steps table.
-    Calling it again resumes after the last committed micro-batch.
+    Without ``every``, take what has landed by now and return when it is stored; with
+    ``every`` such as ``"5 minutes"``, keep running and return the queries.  Tables of
+    which nothing has landed yet are passed over.  ``store`` is laid out like a folder
+    of raw tables.
     """
-    merged = VersionedTable(spark, os.path.join(state_dir, "merged_hours"), MERGED_SCHEMA)
-    daily = VersionedTable(spark, os.path.join(state_dir, "daily_steps"), DAILY_SCHEMA)
-    ledger = ExportLedger(spark, state_dir)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        ledger.arrive(batch_id, batch.filter(F.col("source") == "paseo"))
-        waiting = ledger.pending(batch_id)
-        rows = cut_lineage(
-            hours().select(*PEDOMETER_COLUMNS).join(waiting.select("export_id", "received_at"), "export_id")
-            .dropDuplicates(["export_id", "_id"])
+    queries = []
+    for name in tables:
+        try:
+            schema = spark.read.parquet(table_path(landing, name)).schema
+        except AnalysisException:
+            continue
+        files = spark.readStream.schema(schema)
+        if files_per_batch:
+            files = files.option("maxFilesPerTrigger", files_per_batch)
+        sink = files.parquet(table_path(landing, name)).writeStream.format("parquet").option(
+            "checkpointLocation", os.path.join(store, "_progress", name)
         )
-        new = rows.select("export_id", "subject_id").distinct()
-        # Only the buckets of these exports' subjects are read and rewritten.
-        buckets = merged.touched(new.select("subject_id"))
-        if not buckets:
-            return
-        before = merged.read(batch_id, buckets)
-        merged.write(batch_id, upsert_hours(before, rows), buckets)
-        if with_daily:
-            replaced = before.join(rows.select(*KEY).distinct(), KEY, "left_semi")
-            touched = (
-                rows.select("subject_id", _day().alias("day_date"))
-                .unionByName(replaced.select("subject_id", _day().alias("day_date")))
-                .distinct()
-            )
-            daily.write(
-                batch_id,
-                refresh_daily(daily.read(batch_id, buckets), merged.read(None, buckets), touched),
-                buckets,
-            )
-        ledger.record(batch_id, new)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        queries.append(sink.trigger(**trigger).start(table_path(store, name)))
+    if not every:
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
-    ledger.catch_up(apply, BATCH_SCHEMA)
-    return run_stream(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir, every)
 
+def merged_hours(t: ExportTables) -> DataFrame:
+    """Pedometer hours of all exports, each from the export received last that has it."""
+    received = t.export_batches.where("source = 'paseo'").select("export_id", "received_at").distinct()
+    rows = t.pedometer_hours.select(*PEDOMETER_COLUMNS).join(received, "export_id")
+    keys = ["subject_id", "device_id", "_id"]
+    return newest_rows(rows, keys, ["received_at", "export_id"]).select(*PEDOMETER_COLUMNS)
 
-def read_merged_hours(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The committed merged pedometer hours."""
-    t = VersionedTable(spark, os.path.join(state_dir, "merged_hours"), MERGED_SCHEMA)
-    return t.read().select(*PEDOMETER_COLUMNS)
 
+def merged_daily_steps(t: ExportTables) -> DataFrame:
+    """Pedometer steps per subject and day over the merged hours."""
+    return steps.pedometer_daily_steps(counters.hourly_steps(merged_hours(t)))
 
-def read_daily_steps(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The committed pedometer daily steps."""
-    return VersionedTable(spark, os.path.join(state_dir, "daily_steps"), DAILY_SCHEMA).read()
 
+def arrived_weight_history(t: ExportTables) -> DataFrame:
+    """The weight history from each subject's last received export of every source."""
+    return models.weight_history(t, order_by="received_at")
 
-def weight_rows_of(tables, chosen: DataFrame) -> DataFrame:
-    """Weight history rows of the chosen exports (any of the three sources)."""
-    ids = chosen.select("export_id")
-    phone = staging.rows_of_exports(
-        tables.phone_records.filter(F.col("record_type") == "BodyMass").select(
-            *staging.PHONE_COLUMNS
-        ),
-        ids,
-    ).distinct()
-    days = staging.rows_of_exports(tables.cloud_daily_summaries, ids).dropDuplicates(
-        ["export_id", "day_date"]
-    )
-    w = staging.rows_of_exports(tables.cloud_weights, ids)
-    scale = staging.rows_of_exports(
-        tables.scale_measurements.select(*staging.SCALE_COLUMNS), ids
-    ).dropDuplicates(["export_id", "measurement_id"])
-    return weight.weight_history(
-        weight.phone_weight(phone),
-        weight.cloud_weight(weight.cloud_weight_summary(days, w)),
-        weight.scale_weight(scale),
-    )
 
+def heart_rows(t: ExportTables, rejects_path: str | None = None) -> DataFrame:
+    """Valid heart-rate lines, each once, however often its file was delivered.
 
-def exports_with_weights(tables: ExportTables) -> DataFrame:
-    """Ids of exports of which rows have landed in a table that weights come from."""
-    parts = (tables.phone_records, tables.cloud_daily_summaries, tables.cloud_weights, tables.scale_measurements)
-    ids = parts[0].select("export_id")
-    for part in parts[1:]:
-        ids = ids.union(part.select("export_id"))
-    return ids.distinct()
-
-
-def ingest_weight_exports(
-    spark: SparkSession,
-    arrivals: str,
-    tables,
-    state_dir: str,
-    files_per_batch: int | None = None,
-    every: str | None = None,
-):
-    """Keep the weight history current as exports arrive.
-
-    Per micro-batch: the newest-arrived export per (subject, source) is
-    updated, and only the (subject, source) pairs whose export changed are
-    rebuilt from the raw tables; every other row is carried over.  A subject keeps
-    the earlier export until rows of the new one have landed.
+    With ``rejects_path``, the other lines of heart files are written there.
     """
-    ledger = ExportLedger(spark, state_dir)
-    current = VersionedTable(spark, os.path.join(state_dir, "current_exports"), CURRENT_SCHEMA)
-    history = VersionedTable(spark, os.path.join(state_dir, "weight_history"), WEIGHT_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        ledger.arrive(batch_id, batch.filter(F.col("source").isin(*WEIGHT_SOURCES)))
-        landed = ExportTables(tables.spark, tables.root)
-        arrived = cut_lineage(
-            ledger.pending(batch_id).join(exports_with_weights(landed), "export_id", "left_semi")
-            .select(*CURRENT_SCHEMA.fieldNames())
-        )
-        buckets = current.touched(arrived.select("subject_id"))
-        if not buckets:
-            return
-        before = current.read(batch_id, buckets)
-        after = (
-            before.unionByName(arrived)
-            .groupBy("subject_id", "source")
-            .agg(F.max_by(F.struct(*CURRENT_SCHEMA.fieldNames()), F.struct("received_at", "export_id")).alias("w"))
-            .select("w.*")
-        )
-        current.write(batch_id, after, buckets)
-        now = current.read(None, buckets)
-        changed = now.join(before, ["subject_id", "source", "export_id"], "left_anti")
-        fresh = weight_rows_of(landed, changed)
-        pairs = changed.select("subject_id", F.col("source").alias("src"))
-        kept = history.read(batch_id, buckets).join(pairs, ["subject_id", "src"], "left_anti")
-        history.write(batch_id, kept.unionByName(fresh), buckets)
-        ledger.record(batch_id, arrived)
-
-    ledger.catch_up(apply, BATCH_SCHEMA)
-    return run_stream(arrival_stream(spark, arrivals, files_per_batch), apply, state_dir, every)
-
-
-def read_weight_history(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The committed streamed weight history."""
-    return VersionedTable(spark, os.path.join(state_dir, "weight_history"), WEIGHT_SCHEMA).read()
+    valid, rejects = watch.split_heart_lines(t.watch_lines.dropDuplicates(["path", "line_no"]))
+    if rejects_path:
+        write_target(rejects, rejects_path)
+    return valid.withColumn("subject_id", F.col("subject_id").cast("long"))

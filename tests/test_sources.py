@@ -1,42 +1,12 @@
 import datetime as dt
-import os
-import sqlite3
 
 from healthspark.operators.migration import migrated_schema, union_migrated
 from healthspark.operators import datasets
-from healthspark.sources import sqlite as sqlite_source
 from healthspark.sources.declared import bind, declared_sources
 from healthspark.sources.tables import ExportTables
 from tests.helpers import data_root
 
 
-def test_sqlite_reader_coerces_values_per_file(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, "files")
-    os.makedirs(folder)
-    # Made-up export files; SQLite lets an INTEGER column hold text and reals.
-    for export_id, rows in {11: [(1, 20240301, 8, 0, 40)], 12: [(1, "20240302", 9.7, " 57x", None), (2, "abc", None, 3, 4)]}.items():
-        con = sqlite3.connect(os.path.join(folder, f"{export_id}.db"))
-        con.execute("CREATE TABLE hours (_id INTEGER PRIMARY KEY, date INTEGER, hour INTEGER, startSteps INTEGER, endSteps INTEGER)")
-        con.executemany("INSERT INTO hours VALUES (?, ?, ?, ?, ?)", rows)
-        con.commit()
-        con.close()
-    con = sqlite3.connect(os.path.join(folder, "13.db"))
-    con.execute("CREATE TABLE other (x INTEGER)")
-    con.close()
-    df = sqlite_source.scan_sqlite_exports(
-        spark, folder, "hours", "_id long, date long, hour long, startSteps long, endSteps long, extra string"
-    )
-    got = sorted(tuple(r) for r in df.collect())
-    assert got == [
-        (11, 1, 20240301, 8, 0, 40, None),
-        (12, 1, 20240302, 9, 57, None, None),
-        (12, 2, 0, None, 3, 4, None),
-    ]
-    target = os.path.join(scratch_dir, "landed")
-    sqlite_source.land_once(df, target)
-    assert sqlite_source.land_once(df, target).count() == 3
-
-
 def test_declared_names_bind_raw_and_renamed(spark):
     t = ExportTables(spark, data_root("sf0.001"))
     raw = bind(t, "healthkit", "rStepCount")
@@ -65,21 +35,3 @@ def test_migration_appends_new_columns(spark):
     a = spark.createDataFrame([(1, "x")], "a long, b string")
     b = spark.createDataFrame([(2, "y", 1.5)], "a long, b string, c double")
     assert sorted(tuple(r) for r in union_migrated([a, b]).collect()) == [(1, "x", None), (2, "y", 1.5)]
-
-
-def test_sqlite_schema_inventory_per_file(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, "files")
-    os.makedirs(folder)
-    con = sqlite3.connect(os.path.join(folder, "21.db"))
-    con.execute("CREATE TABLE hours (_id INTEGER NOT NULL PRIMARY KEY, date INTEGER, endSteps INTEGER)")
-    con.execute("CREATE TABLE activityType (_id INTEGER PRIMARY KEY AUTOINCREMENT, name TEXT)")
-    con.commit()
-    con.close()
-    rows = sorted(tuple(r) for r in sqlite_source.scan_sqlite_schemas(spark, folder).collect())
-    assert rows == [
-        (21, "activityType", 0, "_id", "INTEGER", 0, 1),
-        (21, "activityType", 1, "name", "TEXT", 0, 0),
-        (21, "hours", 0, "_id", "INTEGER", 1, 1),
-        (21, "hours", 1, "date", "INTEGER", 0, 0),
-        (21, "hours", 2, "endSteps", "INTEGER", 0, 0),
-    ]

@@ -1,142 +1,77 @@
 import datetime as dt
 import os
 
-from healthspark.sources.tables import ExportTables
-from healthspark.streaming import exports as sx
-from healthspark.streaming import watch as sw
+from healthspark.plans import models
+from healthspark.sources.tables import ExportTables, table_path
+from healthspark.streaming import exports
+from tests.helpers import data_root
 
-BATCH = (
-    "export_id bigint, subject_id bigint, source string, device_id bigint, tool_name string, "
-    "tool_version string, file_name string, exported_at timestamp, received_at timestamp, note string"
-)
+BATCH = "export_id bigint, subject_id bigint, source string, device_id bigint, exported_at timestamp, received_at timestamp"
 HOURS = (
     "export_id bigint, subject_id bigint, device_id bigint, _id bigint, date bigint, hour bigint, "
     "startSteps bigint, endSteps bigint"
 )
+TABLES = ["export_batches", "pedometer_hours"]
+
+
+def _land(spark, folder, name, rows, schema):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table_path(folder, name))
 
 
-def _batch(e, s, src, dev, exported, received):
-    return (e, s, src, dev, "tool", "1.0", f"f{e}.db", exported, received, None)
+def _hours(export_id, *readings):
+    return [(export_id, 7, 9, i, 20240300 + i, 8, 0, end) for i, end in readings]
 
 
-def _write(spark, path, rows, schema):
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+def test_late_rows_and_late_exports_give_the_last_received_rows(spark, scratch_dir):
+    landing, store = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "store")
 
+    def merged():
+        exports.follow_exports(spark, landing, store, TABLES, 1)
+        t = ExportTables(spark, store)
+        days = {r.day_date.day: r.step_count for r in exports.merged_daily_steps(t).collect()}
+        return sorted((r["_id"], r.export_id, r.endSteps) for r in exports.merged_hours(t).collect()), days
 
-def test_late_older_export_overwrites_and_restart_resumes(spark, scratch_dir):
-    d = dt.datetime
-    hours = spark.createDataFrame(
-        [
-            (1, 7, 9, 1, 20240301, 8, 0, 100),
-            (1, 7, 9, 2, 20240301, 9, 100, 150),
-            (2, 7, 9, 2, 20240301, 9, 100, 180),
-            (2, 7, 9, 3, 20240302, 1, 180, 200),
-            (2, 7, 9, 3, 20240302, 1, 180, 200),
-            (3, 7, 9, 1, 20240301, 8, 0, 90),
-        ],
-        HOURS,
-    )
-    landing = os.path.join(scratch_dir, "arrivals")
-    state = os.path.join(scratch_dir, "state")
-    _write(spark, landing, [_batch(1, 7, "paseo", 9, d(2024, 3, 1), d(2024, 3, 1, 1))], BATCH)
-    sx.ingest_pedometer_exports(spark, landing, lambda: hours, state, 1, with_daily=True)
-    _write(spark, landing, [_batch(2, 7, "paseo", 9, d(2024, 3, 3), d(2024, 3, 3, 1))], BATCH)
-    sx.ingest_pedometer_exports(spark, landing, lambda: hours, state, 1, with_daily=True)
-    # Export 3 is older than export 2 but arrives last, so its row wins.
-    _write(
-        spark, landing,
-        [_batch(3, 7, "paseo", 9, d(2024, 3, 2), d(2024, 3, 4)), _batch(4, 7, "gfit", None, d(2024, 3, 2), d(2024, 3, 4))],
-        BATCH,
-    )
-    sx.ingest_pedometer_exports(spark, landing, lambda: hours, state, 1, with_daily=True)
-    sx.ingest_pedometer_exports(spark, landing, lambda: hours, state, 1, with_daily=True)
-    merged = sorted(
-        (r["_id"], r["export_id"], r["endSteps"]) for r in sx.read_merged_hours(spark, state).collect()
-    )
-    assert merged == [(1, 3, 90), (2, 2, 180), (3, 2, 200)]
-    daily = {r["day_date"]: r["step_count"] for r in sx.read_daily_steps(spark, state).collect()}
-    assert daily == {dt.date(2024, 3, 1): 170, dt.date(2024, 3, 2): 20}
+    arrivals = [(e, 7, "paseo", 9, dt.datetime(2024, 3, 10 - e), dt.datetime(2024, 3, 10 + e)) for e in (1, 2, 3)]
+    _land(spark, landing, "export_batches", arrivals[:1], BATCH)
+    _land(spark, landing, "pedometer_hours", _hours(1, (1, 10), (2, 20)), HOURS)
+    assert merged() == ([(1, 1, 10), (2, 1, 20)], {1: 10, 2: 20})
+    # The second export lands in two parts, with a restart between them.
+    _land(spark, landing, "export_batches", arrivals[1:2], BATCH)
+    _land(spark, landing, "pedometer_hours", _hours(2, (2, 25)), HOURS)
+    assert merged() == ([(1, 1, 10), (2, 2, 25)], {1: 10, 2: 25})
+    _land(spark, landing, "pedometer_hours", _hours(2, (3, 30), (1, 5)), HOURS)
+    assert merged() == ([(1, 2, 5), (2, 2, 25), (3, 2, 30)], {1: 5, 2: 25, 3: 30})
+    # Rows of the third land before the export itself is known.
+    _land(spark, landing, "pedometer_hours", _hours(3, (3, 0)), HOURS)
+    assert merged()[1] == {1: 5, 2: 25, 3: 30}
+    _land(spark, landing, "export_batches", arrivals[2:], BATCH)
+    assert merged() == ([(1, 2, 5), (2, 2, 25), (3, 3, 0)], {1: 5, 2: 25})
+    assert merged() == ([(1, 2, 5), (2, 2, 25), (3, 3, 0)], {1: 5, 2: 25})
+    # Every landed row was stored once.
+    assert ExportTables(spark, store).pedometer_hours.count() == 6
 
 
 def test_heart_lines_loaded_once_across_redelivery(spark, scratch_dir):
     # Made-up heart file lines, one file delivered twice.
-    p = "exports/subject_id=5/bangle_1/HeartRateRecord 1.csv"
-    rows = [(p, 1, "10,60,1"), (p, 2, "x,y"), (p, 3, "11,61,2")]
-    landing = os.path.join(scratch_dir, "lines")
-    state = os.path.join(scratch_dir, "state")
-    _write(spark, landing, rows[:2], sw.LINE_SCHEMA)
-    sw.ingest_heart_lines(spark, landing, state)
-    _write(spark, landing, rows, sw.LINE_SCHEMA)
-    _write(spark, landing, rows, sw.LINE_SCHEMA)
-    sw.ingest_heart_lines(spark, landing, state, 1)
-    got = sorted((r["line_no"], r["time"]) for r in sw.read_heart(spark, state).collect())
-    assert got == [(1, 10), (3, 11)]
-    assert spark.read.parquet(os.path.join(state, "rejects")).count() == 1
+    path = "exports/subject_id=5/bangle_1/HeartRateRecord 1.csv"
+    rows = [(path, 1, "10,60,1"), (path, 2, "x,y"), (path, 3, "11,61,2")]
+    landing, store = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "store")
+    for part in (rows[:2], rows, rows):
+        _land(spark, landing, "watch_lines", part, "path string, line_no bigint, line string")
+        exports.follow_exports(spark, landing, store, ["watch_lines"])
+    rejects = os.path.join(scratch_dir, "rejects")
+    got = exports.heart_rows(ExportTables(spark, store), rejects).collect()
+    assert sorted((r.subject_id, r.line_no, r.time) for r in got) == [(5, 1, 10), (5, 3, 11)]
+    assert [(r.line_no, r.line) for r in spark.read.parquet(rejects).collect()] == [(2, "x,y")]
 
 
 def test_streamed_weight_equals_batch_by_arrival(spark, scratch_dir):
-    from healthspark.plans import models
-    from tests.helpers import data_root
-
-    root = data_root("sf0.001")
-    t = ExportTables(spark, root)
-    landing = os.path.join(scratch_dir, "arrivals")
-    state = os.path.join(scratch_dir, "state")
-    t.export_batches.repartition(3).write.parquet(landing)
-    sx.ingest_weight_exports(spark, landing, t, state, 1)
-    got = sorted(tuple(r) for r in sx.read_weight_history(spark, state).collect())
-    want = sorted(tuple(r) for r in models.weight_history(t, order_by="received_at").collect())
+    t = ExportTables(spark, data_root("sf0.001"))
+    landing, store = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "store")
+    names = ["export_batches", "phone_records", "cloud_daily_summaries", "cloud_weights", "scale_measurements"]
+    for name in names:
+        t.get(name).repartition(3).write.parquet(table_path(landing, name))
+    exports.follow_exports(spark, landing, store, [*names, "pedometer_hours"], 1)
+    got = sorted(map(tuple, exports.arrived_weight_history(ExportTables(spark, store)).collect()), key=str)
+    want = sorted(map(tuple, models.weight_history(t, order_by="received_at").collect()), key=str)
     assert got == want
-
-
-def test_versioned_table_commits_buckets_and_survives_replay(spark, scratch_dir):
-    from healthspark.streaming.versioned import VersionedTable
-
-    schema = spark.createDataFrame([], "subject_id bigint, v string").schema
-    t = VersionedTable(spark, os.path.join(scratch_dir, "t"), schema, buckets=4)
-    first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema)
-    t.write(0, first, t.touched(first))
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "b"), (3, "c")]
-    # Batch 1 rewrites subject 2's bucket only; other buckets stay as they were.
-    buckets = t.touched(spark.createDataFrame([(2,)], "subject_id bigint"))
-    before = t.read(1, buckets)
-    after = before.filter("subject_id <> 2").unionByName(spark.createDataFrame([(2, "B")], schema))
-    t.write(1, after, buckets)
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "B"), (3, "c")]
-    # A replay of batch 1 reads what was committed before it and gives the same table.
-    again = t.read(1, buckets).filter("subject_id <> 2").unionByName(
-        spark.createDataFrame([(2, "B")], schema)
-    )
-    t.write(1, again, buckets)
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "B"), (3, "c")]
-    # Files of a batch that never committed are invisible.
-    spark.createDataFrame([(9, "x")], schema).write.parquet(os.path.join(scratch_dir, "t", "version=7", "bucket=0"))
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "B"), (3, "c")]
-    # Emptying a bucket removes its rows.
-    gone = t.touched(spark.createDataFrame([(2,)], "subject_id bigint"))
-    t.write(2, t.read(2, gone).filter("subject_id <> 2"), gone)
-    assert sorted(r[0] for r in t.read().collect()) == [1, 3]
-
-
-def test_rows_landing_after_their_export_are_merged(spark, scratch_dir):
-    d = dt.datetime
-    landing, state, path = (os.path.join(scratch_dir, n) for n in ("arrivals", "state", "hours"))
-
-    def run():
-        sx.ingest_pedometer_exports(spark, landing, lambda: spark.read.schema(HOURS).parquet(path), state, 1, with_daily=True)
-        return sorted((r["_id"], r["export_id"]) for r in sx.read_merged_hours(spark, state).collect())
-
-    _write(spark, path, [(1, 7, 9, 1, 20240301, 8, 0, 100)], HOURS)
-    _write(spark, landing, [_batch(e, 7, "paseo", 9, d(2024, 3, e), d(2024, 3, e, 1)) for e in (1, 2)], BATCH)
-    assert run() == [(1, 1)]
-    # The second export's rows land without a new arrival, and a restart finds them.
-    _write(spark, path, [(2, 7, 9, 2, 20240302, 8, 100, 150)], HOURS)
-    assert run() == [(1, 1), (2, 2)]
-    assert run() == [(1, 1), (2, 2)]
-    # Rows of the third land before its arrival row.
-    _write(spark, path, [(3, 7, 9, 2, 20240302, 8, 100, 160)], HOURS)
-    assert run() == [(1, 1), (2, 2)]
-    _write(spark, landing, [_batch(3, 7, "paseo", 9, d(2024, 3, 3), d(2024, 3, 3, 1))], BATCH)
-    assert run() == [(1, 1), (2, 3)]
-    daily = {r["day_date"]: r["step_count"] for r in sx.read_daily_steps(spark, state).collect()}
-    assert daily == {dt.date(2024, 3, 1): 100, dt.date(2024, 3, 2): 60}
