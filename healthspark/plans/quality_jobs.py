@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from healthspark.plans.models import (
     STAGED_PHONE_SQL,
     STAGED_SCALE_SQL,
 )
-from healthspark.sources.outputs import read_current
+from healthspark.sources.outputs import output_folder
 from healthspark.sources.tables import ExportTables
 
 
@@ -87,7 +85,8 @@ def model_frames(t) -> dict:
 
     The four phone extracts are views of one staged phone frame and the
     hourly steps a view of the staged counter rows, so their row checks
-    share one pass each.
+    share one pass each.  Counter gaps come from the stored counter rows, so that
+    the raw ones are read once.
     """
     phone = staging.stage_phone(
         t.phone_records.filter(F.col("record_type").isin(*PHONE_MODELS.values())),
@@ -107,38 +106,17 @@ def model_frames(t) -> dict:
                 "steps_in_hour": F.col("endSteps") - F.col("startSteps"),
             },
         ),
-        "counter_gaps": counters.counter_gaps(
-            models.extract_pedometer(t, cluster_by=counters.id_clusters()),
-            staging.latest_pedometer_rows(t.pedometer_hours, t.export_batches),
-        ),
+        "counter_gaps": lambda stored: counters.counter_gaps(stored["extract_pedometer"]),
     }
     for name, record_type in PHONE_MODELS.items():
         models_[name] = quality.View("phone", where=F.col("record_type") == F.lit(record_type))
     return models_
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Failure counts of all 51 declared checks."""
-    t = ExportTables(spark, root)
-    return quality.quality_report(model_frames(t), quality.declared_checks())
-
-
-def quality_report_from_layers(spark: SparkSession, layer_dir: str) -> DataFrame:
-    """The 51 checks over models already written by ``layer_build``.
-
-    Each model is then read once from storage instead of being recomputed
-    from the raw exports, which is how the report should run at scale.
-    """
-    from healthspark.plans.import_jobs import LAYERS
-
-    checked = {c.model for c in quality.declared_checks()} | {"extract_pedometer"}
-    frames = {
-        name: read_current(spark, os.path.join(layer_dir, layer, name))
-        for layer, names in LAYERS.items()
-        for name in names
-        if name in checked
-    }
-    return quality.quality_report(frames, quality.declared_checks())
+def quality_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Failure counts of all 51 declared checks; the checked models are written to ``out_dir``."""
+    frames = model_frames(ExportTables(spark, root))
+    return quality.quality_report(frames, quality.declared_checks(), output_folder(spark, "checked-models", out_dir))
 
 
 CHECK_NOT_NULL_SQL = f"""
