@@ -173,7 +173,7 @@ WHERE NOT regexp_matches(s.table_name, '^sqlite_', 'i')
 
 SCHEMA_INVENTORY_SQL = _INVENTORY
 
-_GROUPS = f"""
+MERGE_GROUPS_SQL = f"""
 SELECT e.export_id, b.subject_id, b.source, b.device_id,
   row_number() OVER w AS merge_order, first(e.export_id) OVER w AS target_export_id
 FROM (SELECT DISTINCT export_id FROM ({_INVENTORY})) e
@@ -190,7 +190,7 @@ FROM ({_INVENTORY}) GROUP BY export_id, table_name
 """
 
 SCHEMA_COMPATIBILITY_SQL = f"""
-WITH g AS ({_GROUPS}), d AS ({_DESC}),
+WITH g AS ({MERGE_GROUPS_SQL}), d AS ({_DESC}),
 j AS (
   SELECT g.export_id, g.target_export_id, d.table_name, d.columns, t.columns AS target_columns
   FROM g JOIN d ON d.export_id = g.export_id
@@ -210,7 +210,7 @@ FROM a
 """
 
 TABLE_OVERLAP_SQL = f"""
-WITH g AS ({_GROUPS}), t AS (SELECT DISTINCT export_id, table_name FROM ({_INVENTORY}))
+WITH g AS ({MERGE_GROUPS_SQL}), t AS (SELECT DISTINCT export_id, table_name FROM ({_INVENTORY}))
 SELECT g.export_id, g.target_export_id, t.table_name,
   EXISTS (SELECT 1 FROM t t2 WHERE t2.export_id = g.target_export_id
           AND t2.table_name = t.table_name) AS shared
@@ -218,7 +218,7 @@ FROM g JOIN t ON t.export_id = g.export_id WHERE g.merge_order > 1
 """
 
 CLONE_DATASET_SQL = f"""
-WITH g AS ({_GROUPS})
+WITH g AS ({MERGE_GROUPS_SQL})
 SELECT i.subject_id, i.source, g.device_id, i.export_id AS target_export_id, i.table_name,
   i.cid, i.name, i.type, i.notnull, i.pk
 FROM ({_INVENTORY}) i JOIN g ON g.export_id = i.export_id WHERE g.merge_order = 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthspark.operators import profile, steps, weight
+from healthspark.operators import history, profile, steps, weight
 from healthspark.operators.windows import row_numbers
 from healthspark.plans import models
 from healthspark.plans.models import DAILY_STEPS_SQL, WEIGHT_HISTORY_SQL
@@ -124,6 +124,11 @@ def typed_outputs(spark: SparkSession, root: str) -> DataFrame:
     return weight.typed_weight(models.weight_history(ExportTables(spark, root)))
 
 
+def daily_steps_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that a day's steps have had as exports arrived, and when it held."""
+    return history.daily_steps_versions(ExportTables(spark, root))
+
+
 def weight_daily_latest(spark: SparkSession, root: str) -> DataFrame:
     """The last weight reading of each subject, local day and source.
 
@@ -299,3 +304,26 @@ SELECT subject_id, day_date, src, dt, weight_kg, readings FROM (
                 TRY_CAST(try_strptime(substr(dt, 1, 10), '%Y-%m-%d') AS DATE), src))
 WHERE rn = 1
 """
+
+# The table is worked out anew for every moment at which an export arrived.
+DAILY_STEPS_VERSIONS_SQL = f"""
+WITH x AS (
+  SELECT export_id, subject_id, CAST(CASE WHEN coalesce(hour, 0) BETWEEN 0 AND 23 THEN try_strptime(
+      printf('%08d', date) || printf('%02d', coalesce(hour, 0)), '%Y%m%d%H') END AS DATE) AS day_date, endSteps - startSteps AS n
+  FROM (SELECT DISTINCT * FROM pedometer_hours)
+  UNION ALL SELECT export_id, subject_id, CAST(try_strptime(substr(startDate, 1, 10), '%Y-%m-%d') AS DATE),
+    {models.LENIENT_LONG_SQL.format(c='value')} FROM (SELECT DISTINCT * FROM phone_records) WHERE record_type = 'StepCount'
+  UNION ALL SELECT export_id, subject_id, TRY_CAST(try_strptime(day_date, '%Y-%m-%d') AS DATE), step_count
+  FROM (SELECT DISTINCT * FROM cloud_daily_summaries)),
+d AS (SELECT export_id, subject_id, day_date, sum(n) AS n FROM x WHERE n > 0 AND day_date IS NOT NULL GROUP BY ALL),
+m AS (SELECT DISTINCT received_at AS at_time FROM export_batches),
+s AS (SELECT at_time, source, export_id FROM m JOIN export_batches ON received_at <= at_time
+      WHERE source IN ('paseo', 'healthkit', 'gfit')
+      QUALIFY row_number() OVER (PARTITION BY at_time, source, CASE source WHEN 'paseo' THEN device_id ELSE subject_id END
+                                 ORDER BY exported_at DESC, export_id DESC) = 1),
+v AS (SELECT at_time, subject_id, day_date, source AS src, CAST(sum(n) AS BIGINT) AS step_count FROM s JOIN d USING (export_id) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (ORDER BY at_time) AS i FROM m),
+w AS (SELECT v.*, i, i - row_number() OVER (PARTITION BY subject_id, day_date, src, step_count ORDER BY i) AS span FROM v JOIN r USING (at_time)),
+g AS (SELECT subject_id, day_date, src, step_count, min(at_time) AS valid_from, max(i) AS last FROM w GROUP BY subject_id, day_date, src, step_count, span)
+SELECT subject_id, day_date, src, step_count, valid_from, r.at_time AS valid_to FROM g LEFT JOIN r ON r.i = g.last + 1
+"""
