@@ -62,10 +62,18 @@ LEFT_OUT_NAMES = set(
     "widget complementary contentinfo".split()
 )
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<[!?][^>]*(?:>|$)",
+    r"<!--.*?(?:-->|$)|<svg(?=[\s/])[^>]*/>|<(?P<raw>" + "|".join(RAW) + r")(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|$)"
+    # A quote begins a value only after an equals sign.
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|$)|<[!?][^>]*(?:>|$)",
     re.IGNORECASE | re.DOTALL,
 )
+#: A form with one of these inside wraps a whole page and asks for nothing itself.
+PAGE_PART = re.compile(r"<(?:article|main|nav|header|footer)[\s>]", re.IGNORECASE)
+#: Words that say nothing about what an element holds.
+PLAIN_NAMES = set(
+    "a and area bar block body box button buttons container content group icon icons inner item items li link links list "
+    "module outer panel post posts row section text title top bottom left right this us wrap wrapper".split()
+)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
@@ -79,6 +87,25 @@ class Element:
     article: bool
 
 
+def wraps_page(page: str, begin: int) -> bool:
+    """Whether the form that opens before ``begin`` holds parts of a page's structure."""
+    end = re.compile("</form", re.IGNORECASE).search(page, begin)
+    return PAGE_PART.search(page, begin, end.start() if end else len(page)) is not None
+
+
+def marks_left_out(names: str, in_article: bool) -> bool:
+    """Whether class, id or role say that an element is not the article.
+
+    One such word is enough outside an article.  Inside, all words of a name must be such or
+    plain ones: ``social-links`` is left out, ``social-history`` is part of the text.
+    """
+    for name in names.split():
+        words = {word for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()) if word}
+        if words & LEFT_OUT_NAMES and (not in_article or words <= LEFT_OUT_NAMES | PLAIN_NAMES):
+            return True
+    return False
+
+
 def page_blocks(page: str) -> Iterator[tuple[Element, str | None]]:
     """Blocks of a page in order, each with the container it stands in.
 
@@ -110,16 +137,17 @@ def page_blocks(page: str) -> Iterator[tuple[Element, str | None]]:
             continue
         parent = open_elements[-1]
         names = " ".join(sorted("".join(name) for name in NAMED.findall(found["attributes"])))
-        words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
-        article = parent.article or tag in ("article", "main") or "main" in words
+        article = parent.article or tag in ("article", "main") or "main" in names.lower().split()
         # An article inside another is a comment or a teaser, so its name counts.
         named = tag not in NEVER_LEFT_OUT or tag == "article" and any(e.tag == "article" for e in open_elements)
+        left_out = tag in LEFT_OUT and not (tag == "form" and wraps_page(page, at))
+        named = named and (tag != "form" or left_out)
         # Numbers in names, and all names of an article, tell pages apart, not places.
         place = "" if tag in NEVER_LEFT_OUT else re.sub(r"\d+", "", names)
         element = Element(
             tag,
             xxhash.xxh64_intdigest(f"{parent.token} {tag} {place}") >> 1,
-            parent.out or tag in LEFT_OUT or named and bool(words & LEFT_OUT_NAMES),
+            parent.out or left_out or named and marks_left_out(names, parent.article),
             article,
         )
         open_elements.append(element)

@@ -35,6 +35,21 @@ def test_layout_names_and_open_heads_hide_no_article(spark):
     assert [r.text for r in got] == ["Text"] * len(pages)
 
 
+def test_common_kinds_of_markup_hide_no_article(spark):
+    pages = [
+        "<body><form method=post runat=server id=form1><nav>Menu</nav><article><p>Text</p></article><input></form>",
+        "<body><svg-icon></svg-icon><svg viewBox='0 0 1 1'/><article><p>Text</p></article>",
+        "<body><div><div class='main-image'></div><p>Text</p></div>",
+        "<body><p title=John's>Text</p><div class=menu title='x>y'>Menu</div>",
+        "<body><p id=a\">Text</p>",
+        "<body><article><section class='social-history'>Text</section><div class='social-links'>Share</div></article>",
+        "<body><article><p>Text</p><form><p>Write to us</p><input></form></article>",
+    ]
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(pages)]
+    got = pagetext.extract_main_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()
+    assert [r.text for r in got] == ["Text"] * len(pages)
+
+
 def test_template_texts_inside_articles_are_left_out(spark):
     page = (
         "<body><div>Welcome to this site</div><article id='post-{0}' class='post tag-{1}'><p>Text {0}</p><p>More {0}</p>"
