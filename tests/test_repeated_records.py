@@ -114,4 +114,5 @@ def test_values_that_hold_now_are_the_daily_steps(spark):
     columns = ["subject_id", "day_date", "src", "step_count"]
     now = output_jobs.daily_steps_versions(spark, root).where("valid_to is null").select(columns)
     daily = output_jobs.daily_steps_build(spark, root).where("day_date is not null").select(columns)
-    assert now.count() > 0 and now.exceptAll(daily).isEmpty() and daily.exceptAll(now).isEmpty()
+    held = sorted(map(tuple, now.collect()))
+    assert held and held == sorted(map(tuple, daily.collect()))
