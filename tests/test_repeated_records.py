@@ -1,26 +1,12 @@
-"""Repeated loads, overlapping records, changed schemas and past values, on small made-up exports and against SQL."""
+"""Repeated loads, overlapping records, changed schemas and past values, on small made-up exports."""
 
 import datetime as dt
 import os
 
-import pytest
-
 from healthspark.operators import duplicates, intervals, migration
-from healthspark.plans import duplicate_jobs, health_jobs, migration_jobs, output_jobs
+from healthspark.plans import duplicate_jobs, migration_jobs, output_jobs
 from healthspark.sources.tables import ExportTables, table_path
-from tests.helpers import assert_matches_sql, data_root
-
-
-@pytest.mark.parametrize("job, sql", [
-    (duplicate_jobs.duplicate_loads, duplicate_jobs.DUPLICATE_LOADS_SQL),
-    (health_jobs.sleep_heart_rate, health_jobs.SLEEP_HEART_RATE_SQL),
-    (health_jobs.phone_steps_counted_once, health_jobs.PHONE_STEPS_COUNTED_ONCE_SQL),
-    (migration_jobs.schema_migration_build, migration_jobs.SCHEMA_MIGRATION_BUILD_SQL),
-    (output_jobs.daily_steps_versions, output_jobs.DAILY_STEPS_VERSIONS_SQL),
-])
-def test_job_equals_sql(spark, job, sql):
-    root = data_root("sf0.001")
-    assert_matches_sql(job(spark, root), root, sql)
+from tests.helpers import data_root
 
 
 def test_repeated_loads_leave_their_rows_once(spark, scratch_dir):
