@@ -9,7 +9,9 @@ are learned from labelled samples.  Everything is a Spark expression.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 MASK = "[secret]"
+#: Items of an array that a running fold takes together.
+BLOCK = 100
 
 VERBS = "get set load save read write find create update delete parse build check send fetch make open close count sort"
 NOUNS = (
@@ -108,26 +112,104 @@ def transition_ratios(labelled: DataFrame) -> list[float]:
     return [math.log(r / o) for f in range(size) for r, o in zip(chances[True, f], chances[False, f])]
 
 
+def _states(items: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """The state of a running fold before each item of an array; states are integers, from 0.
+
+    Appending to an array copies it, so states are gathered in blocks: the time stays in
+    proportion to the number of items, even for hundreds of thousands.
+    """
+    empty = F.array().cast("array<int>")
+
+    def block(done: Column, number: Column) -> Column:
+        return F.aggregate(
+            F.slice(items, number * BLOCK + 1, F.lit(BLOCK)),
+            F.struct(done["state"].alias("state"), empty.alias("states")),
+            lambda seen, item: F.struct(
+                advance(seen["state"], item).alias("state"), F.array_append(seen["states"], seen["state"]).alias("states")
+            ),
+            lambda seen: F.struct(
+                seen["state"].alias("state"), F.array_append(done["blocks"], seen["states"]).alias("blocks")
+            ),
+        )
+
+    return F.aggregate(
+        F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int")),
+        F.struct(F.lit(0).alias("state"), F.array().cast("array<array<int>>").alias("blocks")),
+        block,
+        lambda done: F.flatten(done["blocks"]),
+    )
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, pattern: str, kind: str, keep: Column | None = None) -> Column:
     """Code-point spans of a pattern's matches, from the pieces between them."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def walk(seen: Column, item: Column) -> Column:
-        begin = seen["at"] + F.length(item["piece"])
-        end = begin + F.length(item["match"])
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        kept = F.when(item["keep"], F.array_append(seen["spans"], span)).otherwise(seen["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
-
     flags = keep if keep is not None else F.transform(matches, lambda _: F.lit(True))
     # The piece after the last match has no match of its own.
-    items = F.slice(
-        F.arrays_zip(F.split(text, pattern, -1).alias("piece"), matches.alias("match"), flags.alias("keep")),
-        F.lit(1), F.size(matches),
+    items = F.transform(
+        F.filter(
+            F.arrays_zip(F.split(text, pattern, -1).alias("piece"), matches.alias("match"), flags.alias("keep")),
+            lambda item: item["match"].isNotNull(),
+        ),
+        lambda item: F.struct(
+            F.length(item["piece"]).alias("gap"), F.length(item["match"]).alias("size"), item["keep"].alias("keep")
+        ),
+    )
+
+    def placed(items: Column) -> Column:
+        ends = _states(items, lambda at, item: at + item["gap"] + item["size"])
+        kept = F.filter(F.arrays_zip(items.alias("item"), ends.alias("at")), lambda both: both["item"]["keep"])
+        begin = lambda both: both["at"] + both["item"]["gap"]
+        return F.transform(
+            kept,
+            lambda both: F.struct(
+                begin(both).alias("start"),
+                F.lit(KINDS.index(kind)).alias("kind"),
+                (begin(both) + both["item"]["size"]).alias("end"),
+            ),
+        )
+
+    return F.when(text.rlike(pattern), _with(items, placed)).otherwise(F.array()).cast(SPAN)
+
+
+def _without_overlaps(base: Column, random: Column) -> Column:
+    """All spans in order, but for random strings that overlap a span of another kind.
+
+    Random strings don't overlap each other.  In order, one overlaps a span before it if
+    any of these ends after its start, and one behind it only if the very next does.
+    """
+    is_random = lambda span: span["kind"] == KINDS.index("random")
+
+    def free(spans: Column) -> Column:
+        reached = _states(spans, lambda end, span: F.when(is_random(span), end).otherwise(F.greatest(end, span["end"])))
+        following = F.slice(spans, F.lit(2), F.size(spans))
+        both = F.arrays_zip(spans.alias("span"), reached.alias("reached"), following.alias("next"))
+        apart = lambda b: (b["reached"] <= b["span"]["start"]) & (
+            b["next"].isNull() | (b["next"]["start"] >= b["span"]["end"])
+        )
+        return F.transform(F.filter(both, lambda b: ~is_random(b["span"]) | apart(b)), lambda b: b["span"])
+
+    return F.when(F.size(random) == 0, base).otherwise(_with(F.array_sort(F.concat(base, random)), free))
+
+
+def _randomness(token: Column, ratios: list[float]) -> Column:
+    """Log-likelihood ratio of a token: random string against ordinary identifier."""
+    size = len(ALPHABET) + 1
+    # The first character follows none; its row of zeros comes last.
+    weights = F.lit(np.array([*ratios, *[0.0] * size]))
+    place = lambda character: F.instr(F.lit(ALPHABET), character)
+    return F.aggregate(
+        F.split(token, ""),
+        F.struct(F.lit(size).alias("last"), F.lit(0.0).alias("total")),
+        lambda seen, character: F.struct(
+            place(character).alias("last"), (seen["total"] + weights[seen["last"] * size + place(character)]).alias("total")
+        ),
+        lambda seen: seen["total"],
     )
-    found = F.aggregate(items, start, walk, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
 
 
 def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
@@ -141,54 +223,44 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     values = F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(2))
-    size = len(ALPHABET) + 1
-
-    def ratio(token: Column) -> Column:
-        place = lambda at: F.instr(F.lit(ALPHABET), F.substring(token, at, 1))
-        weights = F.lit(ratios)
-        return F.aggregate(
-            F.sequence(F.lit(1), F.length(token) - 1),
-            F.lit(0.0),
-            lambda total, at: total + weights[place(at) * size + place(at + 1)],
-        )
-
     tokens = F.regexp_extract_all(text, F.lit(LONG_TOKEN), F.lit(0))
-    random = _spans(text, LONG_TOKEN, "random", F.transform(tokens, lambda t: ratio(t) >= RANDOM_RATIO))
+    random = _spans(text, LONG_TOKEN, "random", F.transform(tokens, lambda t: _randomness(t, ratios) >= RANDOM_RATIO))
     base = F.concat(
         _spans(text, ASSIGNMENT, "assign", F.transform(values, lambda v: F.length(v) >= ASSIGNED_LENGTH)),
         _spans(text, ACCESS_KEY, "access"),
         _spans(text, HEX_KEY, "hex"),
     )
-    free = F.filter(
-        "random_spans",
-        lambda r: ~F.exists("base_spans", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])),
-    )
-    return (
-        documents.withColumn("base_spans", F.array_sort(base))
-        .withColumn("random_spans", random)
-        .withColumn("secret_spans", F.array_sort(F.concat("base_spans", free)))
-        .drop("random_spans")
+    return documents.withColumn("base_spans", F.array_sort(base)).withColumn(
+        "secret_spans", _without_overlaps(F.col("base_spans"), random)
     )
 
 
 def mask_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
-    """Replace every secret in ``text`` by ``[secret]``; rows, columns and other texts stay."""
-    text = F.col("text")
-
-    def cut(seen: Column, span: Column) -> Column:
-        gap = F.substring(text, seen["at"] + 1, F.greatest(span["start"] - seen["at"], F.lit(0)))
-        fresh = span["start"] >= seen["at"]
-        parts = F.when(fresh, F.concat(seen["text"], gap, F.lit(MASK))).otherwise(seen["text"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), parts.alias("text"))
-
-    masked = F.aggregate(
-        "secret_spans",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        cut,
-        lambda seen: F.concat(seen["text"], F.substring(text, seen["at"] + 1, F.length(text))),
-    )
-    found = find_secrets(documents, ratios)
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, masked).otherwise(text)).select(documents.columns)
+    """Replace every secret in ``text`` by ``[secret]``; rows, columns and other texts stay.
+
+    Of spans that overlap, each later one that starts inside an earlier one only lengthens
+    what is cut out.
+    """
+    found = find_secrets(documents.select(F.struct("*").alias("row"), "text"), ratios)
+
+    def masked(characters: Column) -> Column:
+        def pieces(spans: Column) -> Column:
+            reached = _states(spans, lambda at, span: F.greatest(at, span["end"]))
+            part = lambda both: F.when(
+                both["span"]["start"] >= both["at"],
+                F.concat(
+                    F.array_join(F.slice(characters, both["at"] + 1, both["span"]["start"] - both["at"]), ""), F.lit(MASK)
+                ),
+            ).otherwise("")
+            return F.array_join(F.transform(F.arrays_zip(spans.alias("span"), reached.alias("at")), part), "")
+
+        end = F.array_max(F.transform("secret_spans", lambda span: span["end"]))
+        rest = F.array_join(F.slice(characters, end + 1, F.size(characters)), "")
+        return F.concat(pieces(F.col("secret_spans")), rest)
+
+    text = F.when(F.size("secret_spans") > 0, _with(F.split("text", ""), masked)).otherwise(F.col("text"))
+    found = found.select("row", text.alias("masked"))
+    return found.select([F.col("masked" if name == "text" else f"row.`{name}`").alias(name) for name in documents.columns])
 
 
 def _listed(spans: str) -> Column:
@@ -201,9 +273,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_secrets(
         read_table(spark, sf_dir, "documents").select("doc_id", "text"), transition_ratios(labelled_strings(spark))
     )
+    kinds = F.transform("base_spans", lambda span: span["kind"])
     counts = [
-        F.size(F.filter("base_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
-        for kind in range(3)
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{KINDS[kind]}") for kind in range(3)
     ]
     return found.select(
         "doc_id", *counts, F.sha2(_listed("base_spans"), 256).alias("base_sha256"), _listed("secret_spans").alias("spans")
