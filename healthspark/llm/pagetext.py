@@ -1,18 +1,21 @@
 """Extract the main text of web pages with templates deduced per host.
 
-Pages of one host come from a template.  Every element with its ancestors is a place,
-and so is every block of text in it.  Places are nested: a text is part of the template
-if most of the host's pages that have the element around it have that text there too.
-This also finds notices that only one kind of page has, and those inside the article.
-All other texts are slots, and they are kept.  If most pages have an article element, only
-slots inside it are.  Menus, forms and the like are left out by what their elements are
-called, also on hosts with too few pages to tell.
+Pages of one host come from a template.  Its tokens are the elements, each with those
+around it, and the blocks of text at them.  A token's occurrence vector says how often it
+stands on each page, and tokens with equal vectors form a class.  An element whose texts
+are all in its own class says the same wherever it stands: it is part of the template, as
+are notices that only one kind of page has.  An element with any other text has a slot and
+is kept whole, so that near copies keep the texts they share.  Classes nest as their
+elements do.  If most pages have an article element, only slots inside it count.  Menus,
+forms and the like are left out by what their elements are called, also on hosts with too
+few pages to tell.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,10 +33,9 @@ from healthspark.sources.tables import read_table
 BROADCAST_HOSTS = 20_000
 #: Parts into which the pages of a host are dealt for that join.
 HOST_PARTS = 64
-#: Share of the pages with an element that have a text of the template in it, and share
-#: of a host's pages that have an article if its template has one.
-TEMPLATE_SHARE = 0.5
-#: Different pages that must have a text before it counts as part of the template.
+#: Share of a host's pages that have an article if its template has one.
+ARTICLE_SHARE = 0.5
+#: Different pages that must have an element before it counts as part of the template.
 LEAST_PAGES = 3
 #: Places that stand for the whole page and for its article.
 PAGE, ARTICLE = 0, 1
@@ -162,21 +164,14 @@ def text_token(element: Element, text: str) -> int:
 
 
 def main_text(page: str, has_article: bool, fixed: set[int]) -> str:
-    """The text of a page's slots, or of those in its article; ``fixed`` texts are none.
-
-    An article that consists mostly of fixed texts is one of many near copies, not a
-    template, and is kept whole.
-    """
+    """The text of a page's slots, or of those in its article; elements in ``fixed`` have none."""
     blocks = [(element, text) for element, text in page_blocks(page) if text is not None and not element.out]
     inside = [(element, text) for element, text in blocks if element.article] if has_article else []
-    slots = [text for element, text in inside or blocks if not fixed or text_token(element, text) not in fixed]
-    if inside and 2 * len(slots) < len(inside) and 2 * sum(map(len, slots)) < sum(len(text) for _, text in inside):
-        slots = [text for _, text in inside]
-    return " ".join(slots)
+    return " ".join(text for element, text in inside or blocks if element.token not in fixed)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of each page, without a text, and the texts at them.
+    """How often each place stands on a page, without a text, and each text at it.
 
     ``content`` tells pages apart by their texts, so that copies count as one page.
     """
@@ -184,20 +179,23 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, page in zip(batch.column("host"), pc.fill_null(batch.column("html"), "")):
             content = xxhash.xxh64()
-            found: set[tuple[int, int | None]] = {(PAGE, None)}
+            found: Counter[tuple[int, int | None]] = Counter([(PAGE, None)])
             for element, text in page_blocks(page.as_py()):
-                if text is None or element.out:
+                if element.out:
+                    continue
+                if text is None:
+                    found[element.token, None] += 1
                     continue
                 token = text_token(element, text)
                 content.update(token.to_bytes(8, "little"))
-                found |= {(element.token, None), (element.token, token)}
+                found[element.token, token] += 1
                 if element.article:
-                    found.add((ARTICLE, None))
-            rows += [(host.as_py(), content.intdigest() >> 1, *token) for token in found]
-        columns = list(zip(*rows)) or [[]] * 4
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+                    found[ARTICLE, None] = 1
+            rows += [(host.as_py(), content.intdigest() >> 1, *token, times) for token, times in found.items()]
+        columns = list(zip(*rows)) or [[]] * 5
+        kinds = [pa.string(), *[pa.int64()] * 4]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "content", "place", "text"]
+            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "content", "place", "text", "times"]
         )
 
 
@@ -210,19 +208,24 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """The template of each host in ``pages`` (``page_id, url, html``).
 
     Returns ``host, has_article, fixed``: whether an article is part of the template,
-    and the tokens of its texts.
+    and the tokens of its elements without a slot.
     """
     tokens = _with_host(pages).select("host", "html").mapInArrow(
-        _tokens, "host string, content long, place long, text long"
+        _tokens, "host string, content long, place long, text long, times long"
     ).distinct()
-    counts = tokens.groupBy("host", "place", "text").agg(F.count("*").alias("n"))
-    counts = cut_lineage(counts.where(F.col("text").isNull() | (F.col("n") >= LEAST_PAGES)))
-    places = counts.where("text is null").select("host", "place", F.col("n").alias("total"))
-    common = counts.where("text is not null").join(places, ["host", "place"])
-    fixed = common.where(F.col("n") >= TEMPLATE_SHARE * F.col("total")).groupBy("host").agg(F.collect_list("text").alias("fixed"))
-    with_place = [F.coalesce(F.max(F.when(F.col("place") == place, F.col("total"))), F.lit(0)) for place in (ARTICLE, PAGE)]
-    hosts = places.groupBy("host").agg((with_place[0] >= TEMPLATE_SHARE * with_place[1]).alias("has_article"))
-    return hosts.join(fixed, "host", "left")
+    # A hash stands for the occurrence vector, so that no page list is ever gathered.
+    vectors = tokens.groupBy("host", "place", "text").agg(
+        F.bit_xor(F.xxhash64("content", "times")).alias("vector"), F.count("*").alias("n")
+    )
+    places = vectors.groupBy("host", "place").agg(
+        F.max(F.when(F.col("text").isNull(), F.col("n"))).alias("total"),
+        ((F.count("text") > 0) & (F.min("vector") == F.max("vector"))).alias("one_class"),
+    )
+    total = lambda place: F.coalesce(F.max(F.when(F.col("place") == place, F.col("total"))), F.lit(0))
+    fixed = F.when(F.col("one_class") & (F.col("total") >= LEAST_PAGES), F.col("place"))
+    return places.groupBy("host").agg(
+        (total(ARTICLE) >= ARTICLE_SHARE * total(PAGE)).alias("has_article"), F.collect_list(fixed).alias("fixed")
+    )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

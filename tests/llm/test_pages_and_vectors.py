@@ -63,6 +63,38 @@ def test_template_texts_inside_articles_are_left_out(spark):
     assert got == {i: f"Note {i - 20}" if i >= 20 else f"Text {i % 10} More {i % 10}" for i, *_ in rows}
 
 
+def test_near_copies_keep_the_texts_they_share(spark):
+    page = "<body><div class=legal>Same {1}</div><div class=text><p>Shared one</p><p>Shared two</p><p>Own {0}</p></div>"
+    for wrap in ("{}", "<article>{}</article>"):
+        rows = [(i, f"http://a.example/{i}", wrap.format(page.format(i, "notice"))) for i in range(5)]
+        got = pagetext.extract_main_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()
+        assert [r.text for r in got] == [f"Shared one Shared two Own {i}" for i in range(5)]
+
+
+def test_templates_equal_classes_of_whole_occurrence_vectors(spark):
+    rng = np.random.default_rng(3)
+    pages = []
+    for i in range(40):
+        parts = [
+            f"<div class={name}><p>Text {rng.integers(1 + k % 3)}</p></div>"
+            for k, name in enumerate("uvwxyz") for _ in range(rng.integers(3))
+        ]
+        pages.append("<body>" + "".join(parts) + f"<p>Own {i}</p>")
+    vectors, places = {}, {}
+    for i, page in enumerate(pages):
+        for element, text in pagetext.page_blocks(page):
+            vectors.setdefault((element.token, text), [0] * len(pages))[i] += 1
+            places.setdefault(element.token, set()).add(text)
+    want = {
+        place for place, texts in places.items()
+        if len(texts) > 1 and len({tuple(vectors[place, text]) for text in texts}) == 1
+        and sum(map(bool, vectors[place, None])) >= pagetext.LEAST_PAGES
+    }
+    table = spark.createDataFrame([(i, "http://a.example/", page) for i, page in enumerate(pages)], PAGES)
+    (template,) = pagetext.deduce_templates(table).collect()
+    assert want and set(template.fixed) == want and not template.has_article
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = "<body><script>now({})</script><div>Only text</div><section><p>And more</p></section>"
     for copies in (1, 2, 3, 8):
