@@ -22,6 +22,8 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 #: Tells rows apart whose ``doc_id`` is null or repeated.
 ROW = "_row_key"
+#: Tells different texts apart.
+TEXT = "_text_key"
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -58,15 +60,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     limit_batches(spark)
     # Rows with equal texts go in under one key, so that only different texts have links.
-    text_key = F.xxhash64(F.col("text").isNull(), "text")
-    keyed = docs.withColumn(ROW, text_key)
-    groups = similar.similar_documents(by_row_key(keyed)).select(F.col("doc_id").alias(ROW), "component_id").distinct()
-    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", ROW)
-    firsts = keyed.groupBy(ROW).agg(F.min(order).alias("first")).join(groups, ROW)
-    firsts = firsts.groupBy("component_id").agg(F.min("first").alias("first")).select("first.*")
-    firsts = firsts.select(F.col("doc_id").alias("_first_id"), F.col(ROW).alias("_first_row"))
-    same = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col(ROW) == F.col("_first_row"))
-    return keyed.join(firsts, same, "left_semi").dropDuplicates([ROW]).select(docs.columns)
+    keyed = with_row_keys(docs).withColumn(TEXT, F.xxhash64(F.col("text").isNull(), "text"))
+    texts = keyed.select(F.col(TEXT).alias("doc_id"), "text")
+    groups = similar.similar_documents(texts).select(F.col("doc_id").alias(TEXT), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", TEXT, ROW)
+    firsts = keyed.groupBy(TEXT).agg(F.min(order).alias("first")).join(groups, TEXT)
+    firsts = firsts.groupBy("component_id").agg(F.min("first").alias("first")).select(f"first.{ROW}")
+    # Both steps go by the same key, so that the texts are shuffled once.
+    return keyed.join(firsts, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

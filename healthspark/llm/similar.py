@@ -32,6 +32,8 @@ from healthspark.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Width of the bit strings; wider ones prune more pairs of long documents.
 PARITY_WORDS = 8
+#: Bits of the bitmap that tells which texts a comparison needs: 4 MB, however many documents.
+BITMAP_BITS = 1 << 25
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, parity array<long>, keys array<long>"
 
@@ -144,11 +146,25 @@ def _side(sketches: DataFrame, name: str) -> DataFrame:
     )
 
 
+def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``doc_id`` is in ``wanted``, and the few others that share a bit with one.
+
+    Texts are large, so those that no comparison needs are dropped where they are read.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS)) + 1
+    bitmaps = (
+        wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    )
+    placed = texts.withColumns({"bucket": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)})
+    is_set = F.expr("cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int) & shiftleft(1, cast(bit % 8 as int)) != 0")
+    return placed.join(F.broadcast(bitmaps), "bucket").where(is_set).select(texts.columns)
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``a, b`` whose whole texts are similar."""
     pairs = cut_lineage(pairs.select("a", "b").distinct())
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = texts.join(wanted, "doc_id")
+    texts = texts_of(texts, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
     return cut_lineage(
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
