@@ -32,3 +32,10 @@ def test_migration_appends_new_columns(spark):
     inv = datasets.schema_inventory(schemas, batches)
     got = sorted((r["cid"], r["name"], r["first_export_id"], r["filled_with_null"]) for r in migrated_schema(inv, batches).collect())
     assert got == [(0, "a", 1, False), (1, "b", 1, False), (2, "c", 2, True)]
+
+
+def test_tasks_over_export_tables_take_small_pieces_of_a_shuffle(spark, tmp_path):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.unset(key)
+    ExportTables(spark, str(tmp_path))
+    assert int(spark.conf.get(key).rstrip("b")) <= 8 << 20
