@@ -172,6 +172,21 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components that share a key and may be similar, each once.
+
+    ``apart`` has the columns ``key, doc, component``.  Near copies share most of their
+    keys, so a pair counts only where it meets under its smallest one.
+    """
+    own = apart.groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    placed = apart.join(own, "doc")
+    left = placed.withColumnsRenamed({"doc": "a", "component": "in_a", "keys": "keys_a"}).join(_side(sets, "a"), "a")
+    right = placed.withColumnsRenamed({"doc": "b", "component": "in_b", "keys": "keys_b"}).join(_side(sets, "b"), "b")
+    once = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
+    different = (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b"))
+    return left.join(right, "key").where(different & _may_be_similar() & once).select("a", "b")
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """Group documents that are linked by similar five-word shingle sets.
 
@@ -233,9 +248,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         .where("low < high")
         .select("key", "doc", "component")
     )
-    left = apart.withColumnsRenamed({"doc": "a", "component": "in_a"}).join(_side(sets, "a"), "a")
-    right = apart.withColumnsRenamed({"doc": "b", "component": "in_b"}).join(_side(sets, "b"), "b")
-    rest = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & _may_be_similar())
+    rest = pairs_apart(apart, sets)
     more = _links(rest, texts)
     if not more.isEmpty():
         groups = connected_components(joined.union(more))
