@@ -172,17 +172,52 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """Those rows ``key, doc_id`` whose key several documents have, with one key for equal groups.
+
+    Near copies share dozens of keys.  Each key is replaced by a hash of the documents that
+    have it, so that such keys become one.  Different groups with the same hash would only be
+    compared with each other too.
+    """
+    ends = Window.partitionBy("key")
+    return (
+        keys.withColumn("low", F.min("doc_id").over(ends))
+        .withColumn("high", F.max("doc_id").over(ends))
+        .withColumn("all", F.sum(F.shiftrightunsigned(F.xxhash64("doc_id"), 32)).over(ends))
+        .where("low < high")
+        .select(F.hash("low", "high", "all").alias("key"), "doc_id")
+    )
+
+
+def left_to_compare(placed: DataFrame) -> DataFrame:
+    """Rows ``key, doc, component`` under whose key different components remain to be compared.
+
+    The smallest document of a key has been compared with all others there, so its row
+    goes, and with it every key that only two documents share.
+    """
+    ends = Window.partitionBy("key")
+    return (
+        placed.withColumn("first", F.min("doc").over(ends))
+        .where("first < doc")
+        .withColumn("low", F.min("component").over(ends))
+        .withColumn("high", F.max("component").over(ends))
+        .where("low < high")
+        .select("key", "doc", "component")
+    )
+
+
 def pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of different components that share a key and may be similar, each once.
 
     ``apart`` has the columns ``key, doc, component``.  Near copies share most of their
-    keys, so a pair counts only where it meets under its smallest one.
+    keys, so a pair counts only where it meets under its smallest one.  Rows carry the
+    smaller keys of their document to tell.
     """
     own = apart.groupBy("doc").agg(F.collect_set("key").alias("keys"))
-    placed = apart.join(own, "doc")
+    placed = apart.join(own, "doc").withColumn("keys", F.filter("keys", lambda other: other < F.col("key")))
     left = placed.withColumnsRenamed({"doc": "a", "component": "in_a", "keys": "keys_a"}).join(_side(sets, "a"), "a")
     right = placed.withColumnsRenamed({"doc": "b", "component": "in_b", "keys": "keys_b"}).join(_side(sets, "b"), "b")
-    once = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
+    once = ~F.arrays_overlap("keys_a", "keys_b")
     different = (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b"))
     return left.join(right, "key").where(different & _may_be_similar() & once).select("a", "b")
 
@@ -218,13 +253,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         .select("doc_id", "first").distinct()
     )
     ends = Window.partitionBy("key")
-    shared = (
-        known.select("doc_id", F.explode("keys").alias("key"))
-        .withColumn("low", F.min("doc_id").over(ends))
-        .withColumn("high", F.max("doc_id").over(ends))
-        .where("low < high")
-        .select("key", "doc_id")
-    )
+    shared = shared_keys(known.select("doc_id", F.explode("keys").alias("key")))
     shared = cut_lineage(
         shared.join(moved, "doc_id", "left").select("key", F.coalesce("first", "doc_id").alias("doc")).distinct()
     )
@@ -242,13 +271,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     placed = shared.join(groups, F.col("doc") == F.col("node"), "left").select(
         "key", "doc", F.coalesce("component", "doc").alias("component")
     )
-    apart = (
-        placed.withColumn("low", F.min("component").over(ends))
-        .withColumn("high", F.max("component").over(ends))
-        .where("low < high")
-        .select("key", "doc", "component")
-    )
-    rest = pairs_apart(apart, sets)
+    rest = pairs_apart(left_to_compare(placed), sets)
     more = _links(rest, texts)
     if not more.isEmpty():
         groups = connected_components(joined.union(more))
