@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding with the ranks of a public tokenizer.
 
-Each match of the split pattern is encoded on its own.  Its symbols form a linked
+Each match of the split pattern is encoded on its own.  In a short one, such as a
+word, the best pair is looked for after each merge.  The symbols of a long one form a linked
 list, and every pair that the vocabulary can merge waits in the bucket of its
 rank.  A two-level bitmap over the ranks finds the lowest non-empty bucket in
 two find-first-set steps, however long the match is.  Entries whose pair has
@@ -13,9 +14,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_MATCHES = 500_000
 #: Longer matches are rarely seen again and are not kept.
 REMEMBERED_LENGTH = 64
+#: Up to so many bytes, looking for the best pair takes less time than keeping a queue.
+SHORT_BYTES = 128
 
 
 _BITS = [1 << i for i in range(256)]
@@ -45,10 +50,11 @@ class BytePairs(dict):
         super().__init__()
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
-            self.tokens[rank] = token
-        self._groups = [0] * (len(self.tokens) // 256 + 1)
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.large_binary())
+        self._groups = [0] * (len(tokens) // 256 + 1)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def merge(self, match: bytes) -> list[int]:
@@ -58,6 +64,8 @@ class BytePairs(dict):
         if whole is not None:
             return [whole]
         size = len(match)
+        if size <= SHORT_BYTES:
+            return self._merge_short(match)
         after, before = list(range(1, size + 2)), list(range(-1, size))
         # The queue: bit g of `groups` is set if `self._groups[g]` has a bit set for
         # a rank, and `buckets[rank]` then has the positions, leftmost first.
@@ -115,8 +123,26 @@ class BytePairs(dict):
             i = after[i]
         return ids
 
+    def _merge_short(self, match: bytes) -> list[int]:
+        rank_of, none = self.ranks.get, len(self.tokens)
+        # Symbol i starts at starts[i]; waiting[i] is the rank of it joined with the next one.
+        starts = list(range(len(match) + 1))
+        waiting = [rank_of(match[i : i + 2], none) for i in range(len(match) - 1)]
+        while waiting:
+            rank = min(waiting)
+            if rank == none:
+                break
+            i = waiting.index(rank)
+            del starts[i + 1], waiting[i]
+            if i < len(waiting):
+                waiting[i] = rank_of(match[starts[i] : starts[i + 2]], none)
+            if i:
+                waiting[i - 1] = rank_of(match[starts[i - 1] : starts[i + 1]], none)
+        return [self.ranks[match[start:end]] for start, end in pairwise(starts)]
+
     def __missing__(self, match: str) -> bytes:
-        packed = np.array(self.merge(match.encode()), dtype="<u4").tobytes()
+        ids = self.merge(match.encode())
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(match) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_MATCHES:
                 self.clear()
@@ -129,7 +155,11 @@ class BytePairs(dict):
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
+        if not packed:
+            return b""
+        # The tokens taken lie one after another in the data buffer.
+        taken = self.tokens.take(pa.array(np.frombuffer(packed, dtype="<u4")))
+        return taken.buffers()[2].to_pybytes()
 
 
 @lru_cache(maxsize=1)
