@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from healthspark.operators import duplicates
-from healthspark.session import cut_lineage
-from healthspark.sources.outputs import output_folder, write_target
+from healthspark.sources.outputs import materialised, output_folder, write_target
 from healthspark.sources.tables import ExportTables, table_path
 
 
 def duplicate_loads(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Exports loaded more than once; the tables are written to ``out_dir`` with their rows once."""
     t = ExportTables(spark, root)
-    found = cut_lineage(duplicates.duplicate_loads(t))
+    found = materialised(duplicates.duplicate_loads(t), "repeated-loads")
     out_dir = output_folder(spark, "single-loads", out_dir)
     for name in duplicates.DATA_TABLES:
         write_target(duplicates.without_repeated_loads(t.get(name), found), table_path(out_dir, name))

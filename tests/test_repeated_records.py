@@ -34,8 +34,10 @@ def test_repeated_loads_leave_their_rows_once(spark, scratch_dir):
     for name, (data, schema) in tables.items():
         spark.createDataFrame(data, schema).write.parquet(table_path(scratch_dir, name))
     out = os.path.join(scratch_dir, "single")
-    found = {tuple(r) for r in duplicate_jobs.duplicate_loads(spark, scratch_dir, out).collect()}
-    assert found == {(2, 1, 1, 2), (3, 2, None, 2), (8, 1, 9, 2)}
+    result = duplicate_jobs.duplicate_loads(spark, scratch_dir, out)
+    assert {tuple(r) for r in result.collect()} == {(2, 1, 1, 2), (3, 2, None, 2), (8, 1, 9, 2)}
+    # Known to be small, so that no table is shuffled to be joined with it.
+    assert result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 5_000
     t = ExportTables(spark, out)
     left = {r.export_id: r["count"] for r in t.cloud_weights.groupBy("export_id").count().collect()}
     assert left == {1: 2, 3: 2, 4: 3}
