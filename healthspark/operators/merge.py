@@ -62,91 +62,105 @@ def merge_keyless(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def merge_abort(
-    rows: DataFrame,
-    order: DataFrame,
-    key: Sequence[str],
-    group: Sequence[str] = ("subject_id",),
-    table: str = "hours",
-) -> tuple[DataFrame, DataFrame]:
-    """Abort policy: returns (merged rows, one report row per rejected export).
+def key_sets(keys: DataFrame) -> DataFrame:
+    """Keys with the same ``holders`` (an array of ``merge_rank, export_id``) counted as one.
 
-    Sequentially, an export is accepted when it holds no key twice with
-    different rows and none of its keys was landed by an accepted earlier
-    export.  That is the first-in-order independent set of the "shares a
+    Keys of a single export are left out: they never conflict.
+    """
+    return keys.where(F.size("holders") > 1).groupBy("holders").agg(F.count("*").alias("keys"))
+
+
+def rejected_exports(sets: DataFrame, internal: DataFrame) -> DataFrame:
+    """``export_id, conflicting_keys`` of the exports that the abort policy rejects.
+
+    ``sets`` are the keys shared by exports (see :func:`key_sets`), ``internal`` the exports
+    rejected already because they hold keys with different rows.
+
+    The accepted exports are the first-in-order independent set of the "shares a
     key" relation, computed here in parallel rounds without listing export
-    pairs: per key, the earliest accepted holder and the earliest holder not
+    pairs: per set of keys, the earliest accepted holder and the earliest holder not
     yet rejected are two aggregates.  An undecided export is rejected once an
     earlier holder of one of its keys is accepted, and accepted once it is
     the earliest non-rejected holder of every key it holds.  Each round
     decides at least the earliest undecided export of every group, usually
-    far more, so rounds are few.  Only keys held by two or more exports take
-    part; state is checkpointed every round.
-
-    The report has ``export_id, table, conflicting_keys``: keys repeated with
-    different rows in the export, or already landed by an accepted export.
+    far more, so rounds are few.  Overlapping exports share long runs of keys, so
+    there are far fewer sets than keys; state is checkpointed every round.
     """
-    key = list(key)
-    group = list(group)
-    cols = rows.columns
-    ranked = rows.join(order.select("export_id", "merge_rank"), "export_id")
-    values = F.struct(*[c for c in cols if c not in ("export_id", *group, *key)])
-    # One row per (export, key); versions differ when the export holds the
-    # key with two different rows (copies compare equal).
-    keyed = cut_lineage(
-        ranked.groupBy("export_id", "merge_rank", *group, *key).agg(
-            (F.min(values) != F.max(values)).alias("clash")
-        )
-    )
-    internal = (
-        keyed.filter("clash").groupBy("export_id").agg(F.count("*").alias("conflicting_keys"))
-    )
-    shared = (
-        keyed.groupBy(*group, *key)
-        .agg(F.count("*").alias("holders"))
-        .filter(F.col("holders") > 1)
-        .drop("holders")
-    )
-    holders = cut_lineage(
-        keyed.join(shared, [*group, *key], "left_semi").select(
-            "export_id", "merge_rank", *group, *key
-        )
-    )
-    status = cut_lineage(internal.select("export_id", F.lit(False).alias("accepted")))
+    internal = cut_lineage(internal)
+    numbered = sets.withColumn("key_set", F.monotonically_increasing_id())
+    holders = cut_lineage(numbered.select("key_set", "keys", F.inline("holders")))
+    status = internal.select("export_id", F.lit(False).alias("accepted"))
+    already_landed = F.sum(F.when(F.col("first_accepted") < F.col("merge_rank"), F.col("keys")).otherwise(0))
     while True:
         h = holders.join(status, "export_id", "left")
-        per_key = h.groupBy(*group, *key).agg(
+        per_set = h.groupBy("key_set").agg(
             F.min(F.when(F.col("accepted"), F.col("merge_rank"))).alias("first_accepted"),
             F.min(F.when(F.coalesce(F.col("accepted"), F.lit(True)), F.col("merge_rank"))).alias(
                 "first_live"
             ),
         )
-        undecided = h.filter(F.col("accepted").isNull()).join(per_key, [*group, *key])
+        undecided = h.filter(F.col("accepted").isNull()).join(per_set, "key_set")
         verdict = undecided.groupBy("export_id").agg(
-            F.count_if(F.col("first_accepted") < F.col("merge_rank")).alias("landed"),
+            already_landed.alias("landed"),
             F.bool_and(F.col("first_live") == F.col("merge_rank")).alias("earliest"),
         )
         decided = verdict.filter((F.col("landed") > 0) | F.col("earliest")).select(
-            "export_id", (F.col("landed") == 0).alias("accepted"), "landed"
+            "export_id", (F.col("landed") == 0).alias("accepted")
         )
         decided = cut_lineage(decided)
         if decided.isEmpty():
             break
-        status = cut_lineage(status.unionByName(decided.select("export_id", "accepted")))
+        status = cut_lineage(status.unionByName(decided))
     # Conflicting keys of exports rejected for landed keys, counted against
     # the final set of accepted exports (all earlier ones are decided).
     h = holders.join(status, "export_id", "left")
-    first_accepted = h.groupBy(*group, *key).agg(
+    first_accepted = h.groupBy("key_set").agg(
         F.min(F.when(F.col("accepted"), F.col("merge_rank"))).alias("first_accepted")
     )
     landed = (
         h.filter(~F.col("accepted"))
         .join(internal.select("export_id"), "export_id", "left_anti")
-        .join(first_accepted, [*group, *key])
+        .join(first_accepted, "key_set")
         .groupBy("export_id")
-        .agg(F.count_if(F.col("first_accepted") < F.col("merge_rank")).alias("conflicting_keys"))
+        .agg(already_landed.alias("conflicting_keys"))
+    )
+    return cut_lineage(internal.unionByName(landed))
+
+
+def merge_abort(
+    rows: DataFrame,
+    order: DataFrame,
+    key: Sequence[str],
+    group: Sequence[str] = ("subject_id",),
+    table: str = "hours",
+) -> tuple[DataFrame, DataFrame]:
+    """Abort policy: returns (merged rows, one report row per rejected export).
+
+    Sequentially, an export is accepted when it holds no key twice with
+    different rows and none of its keys was landed by an accepted earlier
+    export (see :func:`rejected_exports`).
+
+    The report has ``export_id, table, conflicting_keys``: keys repeated with
+    different rows in the export, or already landed by an accepted export.
+    """
+    key = list(key)
+    group = list(group)
+    cols = rows.columns
+    ranked = rows.join(order.select("export_id", "merge_rank"), "export_id")
+    values = F.struct(*[c for c in cols if c not in ("export_id", *group, *key)])
+    # One row per (export, key); versions differ when the export holds the
+    # key with two different rows (copies compare equal).
+    keyed = cut_lineage(
+        ranked.groupBy("export_id", "merge_rank", *group, *key).agg(
+            (F.min(values) != F.max(values)).alias("clash")
+        )
+    )
+    internal = (
+        keyed.filter("clash").groupBy("export_id").agg(F.count("*").alias("conflicting_keys"))
     )
-    rejected = cut_lineage(internal.unionByName(landed))
+    holders = F.sort_array(F.collect_list(F.struct("merge_rank", "export_id"))).alias("holders")
+    shared = keyed.dropna(subset=[*group, *key]).groupBy(*group, *key).agg(holders)
+    rejected = rejected_exports(key_sets(shared), internal)
     merged = (
         ranked.select(*cols)
         .join(rejected.select("export_id"), "export_id", "left_anti")

@@ -12,7 +12,7 @@ from healthspark.operators import dataset_merge, datasets, migration
 from healthspark.session import cut_lineage
 from healthspark.sources.datasets import write_tables
 from healthspark.sources.declared import STORED_KEYS, table_names
-from healthspark.sources.outputs import output_folder, write_target
+from healthspark.sources.outputs import materialised, output_folder, write_target
 from healthspark.sources.tables import ExportTables
 
 
@@ -100,22 +100,20 @@ def dataset_merge_build(spark: SparkSession, root: str, target: str | None = Non
     skipped = plan.where("not accepted").select("export_id", "failed_table")
     skipped = write_target(skipped, os.path.join(target, "skipped_exports"))
     groups = datasets.merge_groups(inv, t.export_batches)
-    members = cut_lineage(dataset_merge.table_members(inv, groups.join(skipped, "export_id", "left_anti")))
+    members = dataset_merge.table_members(inv, groups.join(skipped, "export_id", "left_anti"))
+    members = materialised(members, "merge-members")
     write_target(dataset_merge.first_descriptors(inv, members), os.path.join(target, "_descriptors"))
 
-    keyed = {
-        stored: dataset_merge.declared_rows(t.get(stored), table_names(stored), members) for stored in STORED_KEYS
-    }
-    rejected = dataset_merge.rejected_tables(keyed, STORED_KEYS, members)
+    marked = {}
+    for stored, key in STORED_KEYS.items():
+        rows = dataset_merge.declared_rows(t.get(stored), table_names(stored), members)
+        marked[stored] = materialised(dataset_merge.mark_rows(rows, key), f"marked-{stored}")
+    rejected = dataset_merge.rejected_tables(marked, STORED_KEYS)
     rejected = write_target(rejected, os.path.join(target, "rejected_tables"))
     results = []
     for stored, key in STORED_KEYS.items():
-        merged = {
-            "replace": dataset_merge.merge_rows(keyed[stored], key, "replace"),
-            "ignore": dataset_merge.merge_rows(keyed[stored], key, "ignore"),
-            "abort": dataset_merge.without_rejected(keyed[stored], key, rejected),
-        }
-        for policy, rows in merged.items():
+        for policy in ("replace", "ignore", "abort"):
+            rows = dataset_merge.merged_rows(marked[stored], policy, rejected)
             rows = write_target(rows, os.path.join(target, policy, stored))
             results.append(rows.select(
                 F.lit(policy).alias("policy"), "target_export_id", "table_name",
@@ -149,7 +147,7 @@ def migration_merge(spark: SparkSession, root: str, target: str | None = None) -
     for stored in ("pedometer_hours", "phone_records", "scale_measurements"):
         rows = dataset_merge.declared_rows(t.get(stored), table_names(stored), members)
         key = STORED_KEYS.get(stored)
-        rows = dataset_merge.merge_rows(rows, key, "replace") if key else rows
+        rows = dataset_merge.last_rows(rows, key) if key else rows
         columns = layout.select("export_id", "table_name", "columns", "declared")
         merged.append(rows.join(columns, ["export_id", "table_name"]).select(
             "subject_id", "target_export_id", "table_name",

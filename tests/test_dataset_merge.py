@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from healthspark.operators import dataset_merge
 from healthspark.plans import dataset_jobs, health_jobs
 
 HOURS = "_id bigint, export_id bigint, subject_id bigint, device_id bigint, date bigint, hour bigint, startSteps bigint, endSteps bigint"
@@ -85,3 +86,20 @@ def test_overlapping_sleep_counts_once(spark):
         "subject_id bigint, startDate string, endDate string, value string",
     )
     assert [tuple(r) for r in health_jobs.time_asleep(sleep).collect()] == [(1, dt.date(2024, 1, 1), 3, 7200)]
+
+
+def test_one_pass_over_a_table_serves_every_policy(spark):
+    """Made-up rows: export 2 repeats a row of key 2, export 3 holds key 5 with two different rows."""
+    row = lambda e, key, a, b=None: (e, key, a, b, 1, e, "hours")
+    rows = spark.createDataFrame(
+        [row(1, 1, 10), row(1, 2, 20), row(2, 2, 25), row(2, 2, 25), row(3, 5, 7), row(3, 5, None, 7), row(4, 6, 60)],
+        "export_id bigint, _id bigint, a bigint, b bigint, target_export_id bigint, merge_rank bigint, table_name string",
+    )
+    marked = dataset_merge.mark_rows(rows, "_id")
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    rejected = dataset_merge.rejected_tables({"pedometer_hours": marked}, {"pedometer_hours": "_id"})
+    assert {tuple(r) for r in rejected.collect()} == {(2, "hours", 1), (3, "hours", 1)}
+    kept = {p: sorted((r._id, r.export_id) for r in dataset_merge.merged_rows(marked, p, rejected).collect()) for p in ("replace", "ignore", "abort")}
+    assert kept == {
+        "replace": [(1, 1), (2, 2), (5, 3), (6, 4)], "ignore": [(1, 1), (2, 1), (5, 3), (6, 4)], "abort": [(1, 1), (2, 1), (6, 4)],
+    }
