@@ -142,17 +142,22 @@ def migration_merge(spark: SparkSession, root: str, target: str | None = None) -
     inv = _inventory(t)
     write_target(migration.migrated_schema(inv, t.export_batches), os.path.join(target, "schema"))
     members = dataset_merge.table_members(inv, datasets.merge_groups(inv, t.export_batches))
+    # Few layouts serve all exports: a row carries the number of its own.
     layout = cut_lineage(migration.migrated_layout(inv, members))
+    layouts = layout.select("columns", "declared").distinct().withColumn("layout", F.monotonically_increasing_id())
+    layouts = materialised(layouts, "layouts")
+    members = materialised(layout.join(layouts, ["columns", "declared"]).drop("columns", "declared"), "migration-members")
+    width = layouts.agg(F.max(F.size("columns"))).first()[0] or 1
     merged = []
     for stored in ("pedometer_hours", "phone_records", "scale_measurements"):
         rows = dataset_merge.declared_rows(t.get(stored), table_names(stored), members)
         key = STORED_KEYS.get(stored)
         rows = dataset_merge.last_rows(rows, key) if key else rows
-        columns = layout.select("export_id", "table_name", "columns", "declared")
-        merged.append(rows.join(columns, ["export_id", "table_name"]).select(
+        columns = t.get(stored).columns
+        merged.append(rows.join(migration.stored_places(layouts, columns), "layout").select(
             "subject_id", "target_export_id", "table_name",
             (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("record_key"),
-            "export_id", migration.migrated_record(t.get(stored).columns).alias("record"),
+            "export_id", migration.migrated_record(columns, width).alias("record"),
         ))
     return write_target(reduce(DataFrame.unionByName, merged), os.path.join(target, "rows"))
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from healthspark.operators import dataset_merge
+from healthspark.operators import dataset_merge, migration
 from healthspark.plans import dataset_jobs, health_jobs
 
 HOURS = "_id bigint, export_id bigint, subject_id bigint, device_id bigint, date bigint, hour bigint, startSteps bigint, endSteps bigint"
@@ -103,3 +103,13 @@ def test_one_pass_over_a_table_serves_every_policy(spark):
     assert kept == {
         "replace": [(1, 1), (2, 2), (5, 3), (6, 4)], "ignore": [(1, 1), (2, 1), (5, 3), (6, 4)], "abort": [(1, 1), (2, 1), (6, 4)],
     }
+
+
+def test_records_are_built_by_compiled_code(spark):
+    layout = [(1, ["value", "type", "gone"], ["gone", "type"])]
+    layouts = spark.createDataFrame(layout, "layout bigint, columns array<string>, declared array<string>")
+    places = migration.stored_places(layouts, ["record_type", "value"]).collect()
+    rows = spark.createDataFrame(places).selectExpr("*", "'Height' record_type", "1.5D value")
+    records = rows.select(migration.migrated_record(["record_type", "value"], 4).alias("record"))
+    assert [tuple(map(tuple, r.record)) for r in records.collect()] == [(("value", None), ("type", "Height"), ("gone", None))]
+    assert "lambda" not in records._jdf.queryExecution().executedPlan().toString()
