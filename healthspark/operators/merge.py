@@ -14,7 +14,7 @@ export count once.
 Replace and ignore are order statistics per key (``max_by`` / ``min_by``),
 one aggregate with map-side partial aggregation.  Abort is inherently
 sequential; it decides the exports of all subjects in parallel rounds, working
-on key-level rows only and cutting lineage with reliable checkpoints after
+on the sets of exports that share keys and cutting lineage with reliable checkpoints after
 every round.
 """
 
